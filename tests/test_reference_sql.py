@@ -1,0 +1,71 @@
+"""Tabular queries give the same rows as their DuckDB reference statements."""
+
+import os
+
+import pytest
+
+from tests.helpers import assert_same_rows, duckdb_rows
+from zonal import jobs
+from zonal.plans.build import CityBuild
+from zonal.plans.reference_sql import reference_sql
+
+CASES = [
+    ("silver_sales", "cleaned_sales"),
+    ("silver_rents", "cleaned_rents"),
+    ("silver_social_housing", "cleaned_social_housing"),
+    ("silver_income", "cleaned_income"),
+    ("silver_trees", "cleaned_trees"),
+    ("silver_bike_stations", "city_bike_stations"),
+    ("price_evolution", "median_price_by_year_and_district"),
+    ("price_stats", "price_by_district_year_and_type"),
+    ("price_median_by_zone", "median_price_by_district"),
+    ("price_mean_by_year", "mean_price_by_year_district_11"),
+    ("price_trend", "weighted_yearly_price"),
+    ("price_year_detail", "flat_first_price_district_11_2023"),
+    ("sales_summary", "sales_headline_figures"),
+    ("sale_type_counts", "city_sale_types"),
+    ("sales_cleaning_funnel", "sales_cleaning_steps"),
+    ("rent_stats", "mean_rents_by_group"),
+    ("rent_trend", "yearly_rent_district_11"),
+    ("rent_year_detail", "rent_district_11_2024"),
+    ("rents_summary", "median_rent_by_district"),
+    ("gold_prices", "district_prices"),
+    ("gold_rents", "latest_year_rents_by_district"),
+    ("gold_social_housing", "social_dwellings_by_district"),
+    ("gold_income", "block_income_medians_by_district"),
+    ("facility_domain_counts", "city_facility_domains"),
+    ("practitioner_profession_counts", "top_city_professions"),
+    ("top_social_housing_districts", "top_social_housing_district_values"),
+    ("poll_validation", "unusable_polls"),
+]
+
+SILVER = {"silver_sales": "sales", "silver_rents": "rents", "silver_social_housing": "social_housing",
+          "silver_income": "income", "silver_trees": "trees", "silver_bike_stations": "bike_stations"}
+
+
+def _query(spark, data_dir, name):
+    if name in SILVER:  # the plan itself, without storing the table
+        return CityBuild(spark, data_dir).silver(SILVER[name])
+    return getattr(jobs, name)(spark, data_dir)
+
+
+@pytest.mark.parametrize("name,sql", CASES)
+def test_matches_reference_sql(spark, sf001, name, sql):
+    df = _query(spark, sf001, name)
+    names, expected = duckdb_rows(sf001, reference_sql(sql))
+    assert df.columns == names
+    assert_same_rows(df.collect(), expected)
+
+
+@pytest.mark.parametrize("name,sql", CASES)
+def test_matches_reference_sql_on_odd_rows(spark, name, sql):
+    from tests.conftest import data_root
+
+    odd = os.path.join(os.path.dirname(data_root().rstrip("/")), "odd")
+    if not os.path.isdir(odd):
+        odd = os.path.join(data_root(), "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd-rows copy of the tables")
+    df = _query(spark, odd, name)
+    names, expected = duckdb_rows(odd, reference_sql(sql))
+    assert_same_rows(df.collect(), expected)

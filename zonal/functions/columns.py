@@ -80,4 +80,4 @@ def row_mean(cols: Iterable[Column | str]) -> Column:
     """Mean across columns, NULLs skipped; NULL when every value is NULL."""
     arr = F.array_compact(F.array(*[_c(c).cast("double") for c in cols]))
     total = F.aggregate(arr, F.lit(0.0), lambda acc, v: acc + v)
-    return F.when(F.size(arr) > 0, total / F.size(arr))
+    return F.try_divide(total, F.size(arr))

@@ -1,18 +1,15 @@
-"""Decimal rounding of doubles, decided on the exact binary value.
-
-``x * 10**d`` in floating point can land on the wrong side of a ``.5`` tie
-(2.675 * 100 = 267.49999999999997), and casting a double to a decimal uses its
-shortest text form, which hides which side of the tie the stored value is on.
-These functions compute the product together with its rounding error
-(Dekker's error-free product), so each rule below is applied to the exact
-value that the double holds. Everything is plain column arithmetic and stays
-inside whole-stage code generation.
-
-Rules:
-
-* ``half_even``  - ties to the even neighbour (as ``numpy.round`` intends);
-* ``half_away``  - ties away from zero (SQL ``numeric`` rounding);
-* ``half_up``    - ties towards plus infinity (JavaScript ``Math.round``).
+"""The three decimal rounding rules that indicators are published with.
+
+* ``half_even`` - ``rint(x * 10**d) / 10**d``: the product is formed in double
+  precision and ties go to the even neighbour. This is how NumPy and pandas
+  round (``numpy.round``), so 18.85 becomes 18.8 at one decimal.
+* ``half_away`` - the value is first read as a decimal (``decimal(28, 9)``, i.e.
+  its shortest decimal text rounded to 9 places), then rounded half away from
+  zero, like SQL ``numeric`` rounding: 22.525 becomes 22.53.
+* ``half_up`` - ``floor(x * 10**d + 0.5) / 10**d``: ties go towards plus
+  infinity, like JavaScript ``Math.round`` on the scaled value.
+
+All three are built-in expressions and stay inside whole-stage code generation.
 """
 
 from __future__ import annotations
@@ -20,51 +17,30 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SPLITTER = 134217729.0  # 2**27 + 1: splits a double into two 26-bit halves
-_LIMIT = 2.0**52  # beyond this every double is already an integer
-
 MODES = ("half_even", "half_away", "half_up")
+DECIMAL_TYPE = "decimal(28,9)"
 
 
-def _split_const(a: float) -> tuple[float, float]:
-    c = a * _SPLITTER
-    hi = c - (c - a)
-    return hi, a - hi
-
-
-def round_exact(col: Column | str, digits: int, mode: str = "half_even") -> Column:
-    """Round a double column to ``digits`` decimals with the given tie rule."""
-    if mode not in MODES:
-        raise ValueError(f"unknown rounding mode {mode!r}; expected one of {MODES}")
-    x = (F.col(col) if isinstance(col, str) else col).cast("double")
-    k = 10.0**digits
-    kh, kl = _split_const(k)
-    p = x * F.lit(k)
-    c = x * F.lit(_SPLITTER)
-    xh = c - (c - x)
-    xl = x - xh
-    err = xl * F.lit(kl) - (((p - xh * F.lit(kh)) - xl * F.lit(kh)) - xh * F.lit(kl))
-    fl = F.floor(p).cast("double")
-    d = (p - fl) - F.lit(0.5)
-    # position of the exact product relative to the midpoint fl + 0.5
-    cmp = F.when(d > 0, 1).when(d < 0, -1).otherwise(F.signum(err))
-    if mode == "half_even":
-        up = F.when(cmp > 0, 1).when(cmp < 0, 0).otherwise(F.when(F.pmod(fl, F.lit(2.0)) == 0, 0).otherwise(1))
-    elif mode == "half_up":
-        up = F.when(cmp >= 0, 1).otherwise(0)
-    else:
-        up = F.when(x >= 0, F.when(cmp >= 0, 1).otherwise(0)).otherwise(F.when(cmp > 0, 1).otherwise(0))
-    rounded = (fl + up) / F.lit(k)
-    return F.when(F.isnan(x) | (F.abs(p) >= F.lit(_LIMIT)), x).otherwise(rounded)
+def _c(col: Column | str) -> Column:
+    return (F.col(col) if isinstance(col, str) else col).cast("double")
 
 
 def round_half_even(col: Column | str, digits: int = 0) -> Column:
-    return round_exact(col, digits, "half_even")
+    k = F.lit(10.0**digits)
+    return F.rint(_c(col) * k) / k
 
 
 def round_half_away(col: Column | str, digits: int = 0) -> Column:
-    return round_exact(col, digits, "half_away")
+    return F.round(_c(col).try_cast(DECIMAL_TYPE), digits).cast("double")
 
 
 def round_half_up(col: Column | str, digits: int = 0) -> Column:
-    return round_exact(col, digits, "half_up")
+    k = F.lit(10.0**digits)
+    return F.floor(_c(col) * k + F.lit(0.5)).cast("double") / k
+
+
+def round_to(col: Column | str, digits: int, mode: str = "half_even") -> Column:
+    """Round with one of the rules above, chosen by name."""
+    if mode not in MODES:
+        raise ValueError(f"unknown rounding mode {mode!r}; expected one of {MODES}")
+    return {"half_even": round_half_even, "half_away": round_half_away, "half_up": round_half_up}[mode](col, digits)

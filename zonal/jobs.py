@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from zonal.plans import analysis
 from zonal.plans import gold as gold_plans
 from zonal.plans.build import city_build
-from zonal.session import materialize
 from zonal.sources.tables import RawTables
 
 
@@ -146,26 +145,21 @@ def gold_blocks(spark, data_dir):
 
 
 def score_attractiveness(spark, data_dir):
-    b = _b(spark, data_dir)
-    return gold_plans.score_table(materialize(b.gold_amenities), gold_plans.ATTRACTIVENESS_WEIGHTS, "score_iau")
+    return gold_plans.score_table(_b(spark, data_dir).gold_amenities, "score_iau")
 
 
 def score_green_living(spark, data_dir):
-    b = _b(spark, data_dir)
-    return gold_plans.score_table(materialize(b.gold_green), gold_plans.GREEN_LIVING_WEIGHTS, "score_iqv")
+    return gold_plans.score_table(_b(spark, data_dir).gold_green, "score_iqv")
 
 
 def score_mobility(spark, data_dir):
-    b = _b(spark, data_dir)
-    return gold_plans.score_table(materialize(b.gold_mobility), gold_plans.MOBILITY_WEIGHTS, "score_imm")
+    return gold_plans.score_table(_b(spark, data_dir).gold_mobility, "score_imm")
 
 
 def score_tranquillity(spark, data_dir):
     b = _b(spark, data_dir)
-    income = materialize(b.zones.select("arrondissement").join(b.gold_income, "arrondissement", "left"))
-    return gold_plans.score_table(
-        income, gold_plans.TRANQUILLITY_WEIGHTS, "score_ist", invert=gold_plans.TRANQUILLITY_INVERTED
-    )
+    income = b.zones.select("arrondissement").join(b.gold_income, "arrondissement", "left")
+    return gold_plans.score_table(income, "score_ist")
 
 
 # --- district views -------------------------------------------------------------------------
@@ -309,3 +303,136 @@ def block_choropleth(spark, data_dir):
 
 def block_price_summary(spark, data_dir):
     return analysis.block_price_summary(_b(spark, data_dir).gold_blocks)
+
+
+# --- quality and metadata -------------------------------------------------------------------
+def sales_cleaning_funnel(spark, data_dir):
+    from zonal.plans.quality import sales_cleaning_funnel as funnel
+
+    return funnel(RawTables(spark, data_dir).mutations)
+
+
+STAT_TABLES = (
+    "mutations", "districts", "blocks", "rent_refs", "income_blocks", "social_programs", "crime_rates",
+    "facilities", "trees", "practitioners", "opendata_records", "feed_polls",
+)
+
+
+def table_stats(spark, data_dir):
+    from zonal.plans.quality import table_stats as stats
+
+    return stats(spark, data_dir, STAT_TABLES)
+
+
+def data_catalog(spark, data_dir):
+    from zonal.plans.quality import data_catalog as catalog
+
+    return catalog(spark, data_dir)
+
+
+# --- exports --------------------------------------------------------------------------------
+def zone_geojson_export(spark, data_dir):
+    from zonal.plans.publish import zone_geojson_export as export
+
+    return export(spark, data_dir)
+
+
+def serving_export(spark, data_dir):
+    from zonal.plans.publish import serving_export as export
+
+    return export(spark, data_dir)
+
+
+def full_refresh(spark, data_dir):
+    from zonal.plans.publish import full_refresh as refresh
+
+    return refresh(spark, data_dir)
+
+
+# --- live feeds -----------------------------------------------------------------------------
+def _history(spark, data_dir, feed: str):
+    from zonal.plans.publish import output_dir
+    from zonal.streaming.history import run_history
+
+    root = output_dir(spark, data_dir)
+    return run_history(
+        spark, data_dir, feed, f"{root}/history/{feed}", f"{root}/checkpoints/{feed}_history",
+        file_glob="feed_polls.parquet",
+    )
+
+
+def station_history_stream(spark, data_dir):
+    """Station polls read as a stream into an append-only history, one row per poll."""
+    return _history(spark, data_dir, "stations")
+
+
+def counter_history_stream(spark, data_dir):
+    return _history(spark, data_dir, "counters")
+
+
+def air_history_stream(spark, data_dir):
+    return _history(spark, data_dir, "air")
+
+
+def _histories(spark, data_dir):
+    from zonal.streaming.history import FEEDS
+
+    return {feed: _history(spark, data_dir, feed) for feed in FEEDS}
+
+
+def history_audit(spark, data_dir):
+    from zonal.streaming.history import history_audit as audit
+
+    return audit(_histories(spark, data_dir))
+
+
+def history_latest(spark, data_dir):
+    """Newest history documents per feed; also written as a JSON proof file."""
+    from zonal.plans.publish import output_dir
+    from zonal.streaming.history import history_latest as latest
+
+    result = latest(_histories(spark, data_dir))
+    path = f"{output_dir(spark, data_dir)}/history/latest_proof"
+    result.coalesce(1).write.mode("overwrite").json(path)
+    return spark.read.schema(result.schema).json(path)
+
+
+def live_stations(spark, data_dir):
+    from zonal.streaming.feeds import live_stations as live
+
+    return live(RawTables(spark, data_dir).feed_polls)
+
+
+def live_counters(spark, data_dir):
+    from zonal.streaming.feeds import live_counters as live
+
+    return live(RawTables(spark, data_dir).feed_polls)
+
+
+def live_air(spark, data_dir):
+    from zonal.streaming.feeds import live_air as live
+
+    return live(RawTables(spark, data_dir).feed_polls)
+
+
+def station_zone_snapshot(spark, data_dir):
+    """Bikes and docks per district at the newest station poll, stations located by position."""
+    from pyspark.sql import functions as F
+
+    from zonal.streaming.feeds import live_stations as live
+
+    stations = live(RawTables(spark, data_dir).feed_polls).drop("arrondissement")
+    located = _b(spark, data_dir).district_grid.locate_points(stations, "longitude", "latitude", "arrondissement",
+                                                              how="inner")
+    return located.groupBy("arrondissement").agg(
+        F.count(F.lit(1)).alias("nb_stations"),
+        F.coalesce(F.sum("velos_dispo"), F.lit(0)).cast("long").alias("velos_dispo"),
+        F.coalesce(F.sum("places_dispo"), F.lit(0)).cast("long").alias("places_dispo"),
+        F.coalesce(F.sum("capacite"), F.lit(0)).cast("long").alias("capacite"),
+    )
+
+
+def poll_validation(spark, data_dir):
+    from zonal.streaming.feeds import poll_validation as validate
+
+    return validate(RawTables(spark, data_dir).feed_polls)

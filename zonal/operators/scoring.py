@@ -1,59 +1,88 @@
 """Min-max normalisation, weighted 0-100 scores and equal-interval classes.
 
-The statistics are whole-table minima and maxima. They are computed as scalar
-subqueries (one aggregate, merged by Catalyst, whose single value is inlined
-into the projection) rather than with an unpartitioned window, which would
-move every row into one task.
+The statistics are whole-table minima and maxima, computed as scalar
+subqueries: one small aggregate whose value Catalyst inlines into the
+projection, instead of an unpartitioned window that would move every row into
+one task. The table is materialised before each step, so the subqueries read a
+stored table and the rounding expressions refer to plain columns.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonal.functions.rounding import round_half_even
+from zonal.session import materialize
 
 
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def normalized(df: DataFrame, value: Column | str, digits: int = 1) -> Column:
-    """``(x - min) / (max - min) * 100`` over the table, rounded half to even; 50 when constant."""
-    v = _c(value).cast("double")
-    lo = df.select(F.min(v)).scalar()
-    hi = df.select(F.max(v)).scalar()
-    scaled = (v - lo) / (hi - lo) * F.lit(100.0)
-    return F.when(hi == lo, F.lit(50.0)).otherwise(round_half_even(scaled, digits))
-
-
-def normalize_minmax(df: DataFrame, cols: Sequence[str], suffix: str = "_norm", digits: int = 1) -> DataFrame:
-    """Add a 0-100 min-max normalised copy of each column."""
-    return df.select("*", *[normalized(df, c, digits).alias(f"{c}{suffix}") for c in cols])
+def add_normalized(df: DataFrame, specs: Mapping[str, str], digits: int = 1) -> DataFrame:
+    """Add ``name = N(source)`` for each entry: ``(x - min) / (max - min) * 100`` rounded half to even.
 
-
-def weighted_sum(terms: Sequence[tuple[float, Column]], digits: int = 1) -> Column:
+    Minimum and maximum are taken over the whole table; a constant column gives 50.0.
+    """
+    base = materialize(df)
+    cols = base.columns
+    parts = []
+    for name, src in specs.items():
+        v = F.col(src).cast("double")
+        lo = base.select(F.min(v)).scalar()
+        hi = base.select(F.max(v)).scalar()
+        parts += [(F.try_divide(v - lo, hi - lo) * F.lit(100.0)).alias(f"_scaled_{name}"), (hi == lo).alias(f"_flat_{name}")]
+    scaled = materialize(base.select(*cols, *parts))
+    return scaled.select(
+        *[c for c in cols if c not in specs],
+        *[
+            F.when(F.col(f"_flat_{n}"), F.lit(50.0)).otherwise(round_half_even(f"_scaled_{n}", digits)).alias(n)
+            for n in specs
+        ],
+    )
+
+
+def weighted_sum(terms: Sequence[tuple[float, Column | str]], digits: int = 1) -> Column:
     """Sum of weight x term in the listed order, rounded half to even."""
     total = None
     for w, t in terms:
-        part = F.lit(float(w)) * t
+        part = F.lit(float(w)) * _c(t)
         total = part if total is None else total + part
     return round_half_even(total, digits)
 
 
-def weighted_score(
-    df: DataFrame, weights: Sequence[tuple[str, float]], invert: Sequence[str] = (), digits: int = 1
-) -> Column:
-    """Score from normalised columns; an inverted column enters as ``N(100 - N(x))``."""
-    terms = []
-    for col, w in weights:
-        n = normalized(df, col, digits)
-        if col in invert:
-            n = normalized(df, F.lit(100.0) - n, digits)
-        terms.append((w, n))
-    return weighted_sum(terms, digits)
+def add_scores(
+    df: DataFrame,
+    scores: Mapping[str, tuple[Sequence[tuple[str, float]], Sequence[str]]],
+    digits: int = 1,
+) -> DataFrame:
+    """Add weighted scores of normalised columns.
+
+    ``scores`` maps a score name to ``(weights, inverted)``: ``weights`` lists
+    ``(column, weight)`` pairs summed in that order, and an inverted column
+    enters as ``N(100 - N(x))``.
+    """
+    sources = {c for weights, _ in scores.values() for c, _ in weights}
+    specs = {f"_n_{c}": c for c in sorted(sources)}
+    out = add_normalized(df, specs, digits)
+    inverted = sorted({c for _, inv in scores.values() for c in inv})
+    if inverted:
+        out = out.select("*", *[(F.lit(100.0) - F.col(f"_n_{c}")).alias(f"_f_{c}") for c in inverted])
+        out = add_normalized(out, {f"_i_{c}": f"_f_{c}" for c in inverted}, digits)
+
+    def term(c: str, inv: Sequence[str]) -> str:
+        return f"_i_{c}" if c in inv else f"_n_{c}"
+
+    result = out.select(
+        "*",
+        *[weighted_sum([(w, term(c, inv)) for c, w in weights], digits).alias(name)
+          for name, (weights, inv) in scores.items()],
+    )
+    helpers = [c for c in result.columns if c.startswith(("_n_", "_i_", "_f_"))]
+    return result.drop(*helpers)
 
 
 def equal_interval_class(df: DataFrame, value: Column | str, classes: int = 7) -> Column:
@@ -64,5 +93,5 @@ def equal_interval_class(df: DataFrame, value: Column | str, classes: int = 7) -
     v = _c(value).cast("double")
     lo = df.select(F.min(v)).scalar()
     hi = df.select(F.max(v)).scalar()
-    k = F.least(F.floor((v - lo) / (hi - lo) * F.lit(float(classes))), F.lit(classes - 1)).cast("int")
+    k = F.least(F.floor(F.try_divide(v - lo, hi - lo) * F.lit(float(classes))), F.lit(classes - 1)).cast("int")
     return F.when(v.isNull(), F.lit(None).cast("int")).when(hi == lo, F.lit(classes // 2)).otherwise(k)

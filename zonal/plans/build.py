@@ -175,7 +175,6 @@ class CityBuild:
                 self.gold_housing_pressure, self.gold_amenities, self.gold_green, self.gold_mobility,
             ],
         )
-        filled = materialize(filled)
         return materialize(gold.add_scores(filled).select(*gold.GOLD_ZONE_COLUMNS))
 
     @cached_property

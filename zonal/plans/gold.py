@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from zonal.functions.rounding import round_half_even
 from zonal.operators.median import median_by
-from zonal.operators.scoring import weighted_score
+from zonal.operators.scoring import add_scores as add_weighted_scores
 from zonal.operators.spatial import ZoneGrid
 
 ZONE = "arrondissement"
@@ -211,21 +211,23 @@ def assemble_zones(zones: DataFrame, parts: Sequence[DataFrame]) -> DataFrame:
     )
 
 
+SCORES = {
+    "score_iau": (ATTRACTIVENESS_WEIGHTS, ()),
+    "score_iqv": (GREEN_LIVING_WEIGHTS, ()),
+    "score_imm": (MOBILITY_WEIGHTS, ()),
+    "score_ist": (TRANQUILLITY_WEIGHTS, TRANQUILLITY_INVERTED),
+}
+
+
 def add_scores(filled: DataFrame) -> DataFrame:
     """Add the four 0-100 scores to a zero-filled district table."""
-    return filled.select(
-        "*",
-        weighted_score(filled, ATTRACTIVENESS_WEIGHTS).alias("score_iau"),
-        weighted_score(filled, GREEN_LIVING_WEIGHTS).alias("score_iqv"),
-        weighted_score(filled, MOBILITY_WEIGHTS).alias("score_imm"),
-        weighted_score(filled, TRANQUILLITY_WEIGHTS, invert=TRANQUILLITY_INVERTED).alias("score_ist"),
-    )
+    return add_weighted_scores(filled, SCORES)
 
 
-def score_table(component: DataFrame, weights, name: str, invert: Sequence[str] = ()) -> DataFrame:
-    """One score from one zero-filled indicator table."""
-    filled = component.fillna(0)
-    return filled.select(ZONE, weighted_score(filled, weights, invert=invert).alias(name))
+def score_table(component: DataFrame, name: str) -> DataFrame:
+    """One score from one indicator table, its NULLs replaced by 0 first."""
+    weights, inverted = SCORES[name]
+    return add_weighted_scores(component.fillna(0), {name: (weights, inverted)}).select(ZONE, name)
 
 
 def gold_blocks(sales: DataFrame, blocks: DataFrame, grid: ZoneGrid) -> DataFrame:

@@ -48,7 +48,7 @@ def sales_steps(prefix: str = CITY_PREFIX, types=RESIDENTIAL_TYPES, max_area: fl
         ("commune_75", F.col("code_commune").startswith(prefix)),
         ("type_local", F.col("type_local").isin(*types)),
         ("valeurs", price.isNotNull() & area.isNotNull() & (area > 0) & (area <= max_area) & (price > 0)),
-        ("prix_m2", (price / area >= bounds[0]) & (price / area <= bounds[1])),
+        ("prix_m2", F.try_divide(price, area).between(bounds[0], bounds[1])),
     ]
 
 
@@ -74,7 +74,7 @@ def silver_sales(raw: DataFrame, **bounds) -> DataFrame:
         "surface_reelle_bati",
         "nombre_pieces_principales",
         "valeur_fonciere",
-        (F.col("valeur_fonciere") / F.col("surface_reelle_bati")).alias("prix_m2"),
+        F.try_divide("valeur_fonciere", "surface_reelle_bati").alias("prix_m2"),
         "latitude",
         "longitude",
     )
