@@ -30,7 +30,7 @@ def _c(col: Column | str) -> Column:
 
 
 def _vertex(v: Column) -> Column:
-    return F.struct(F.get(v, 0).cast("double").alias("x"), F.get(v, 1).cast("double").alias("y"))
+    return F.named_struct(F.lit("x"), F.get(v, 0).cast("double"), F.lit("y"), F.get(v, 1).cast("double"))
 
 
 def geometry_from_geojson(col: Column | str, srid: int = WGS84) -> Column:
@@ -183,7 +183,7 @@ def reproject_to_wgs84(col: Column | str) -> Column:
 
     def vertex(v: Column) -> Column:
         lon, lat = lambert93_to_wgs84(v["x"], v["y"])
-        return F.struct(lon.alias("x"), lat.alias("y"))
+        return F.named_struct(F.lit("x"), lon, F.lit("y"), lat)
 
     converted = F.struct(
         g["type"].alias("type"),

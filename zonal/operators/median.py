@@ -18,6 +18,13 @@ The median is the mean of the values at 0-based ranks ``(n-1) div 2`` and
 ``n div 2``, the usual interpolation for an even count. NULL values are
 skipped. Both uses of the range-partitioned counts come from one exchange,
 which Spark reuses, so the partition boundaries are the same in both.
+
+``method="auto"`` (or the session setting ``zonal.median.method``) first
+counts the input rows. When there are at most
+``in_memory_limit`` of them, no group can hold more values than that, so the
+built-in exact ``median`` aggregate (which keeps a group's distinct values in
+one task) is safe and saves the extra stages; above the limit the distributed
+selection runs.
 """
 
 from __future__ import annotations
@@ -64,11 +71,20 @@ def _median_long(df: DataFrame, keys: Sequence[str], partitions: int) -> DataFra
     )
 
 
+IN_MEMORY_LIMIT = 5_000_000
+
+
+def _median_builtin(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return df.where(F.col(_V).isNotNull()).groupBy(*keys).agg(F.median(_V).alias("_median"))
+
+
 def median_by(
     df: DataFrame,
     keys: Sequence[str],
     values: Mapping[str, Column | str],
     partitions: int | None = None,
+    method: str | None = None,
+    in_memory_limit: int = IN_MEMORY_LIMIT,
 ) -> DataFrame:
     """Exact medians of several value expressions per group, in one pass.
 
@@ -77,17 +93,29 @@ def median_by(
     The result has ``keys`` plus one double column per entry and one row per group
     with at least one non-null value.
     """
+    if method is None:
+        method = df.sparkSession.conf.get("zonal.median.method", "auto")
+    if method not in ("auto", "distributed", "in_memory"):
+        raise ValueError("method must be 'auto', 'distributed' or 'in_memory'")
     if partitions is None:
         partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if method == "auto":
+        method = "in_memory" if df.count() <= in_memory_limit else "distributed"
+
+    def median_long(long_df: DataFrame, long_keys: Sequence[str]) -> DataFrame:
+        if method == "in_memory":
+            return _median_builtin(long_df, long_keys)
+        return _median_long(long_df, long_keys, partitions)
+
     keys = list(keys)
     names = list(values)
     cols = [F.col(v) if isinstance(v, str) else v for v in values.values()]
     if len(names) == 1:
         long = df.select(*keys, cols[0].cast("double").alias(_V))
-        return _median_long(long, keys, partitions).withColumnRenamed("_median", names[0])
+        return median_long(long, keys).withColumnRenamed("_median", names[0])
     pairs = F.array(*[F.struct(F.lit(n).alias(_M), c.cast("double").alias(_V)) for n, c in zip(names, cols)])
     long = df.select(*keys, F.inline(pairs))
-    med = _median_long(long, [*keys, _M], partitions)
+    med = median_long(long, [*keys, _M])
     return med.groupBy(*keys).agg(
         *[F.max(F.when(F.col(_M) == n, F.col("_median"))).alias(n) for n in names]
     )

@@ -1,10 +1,9 @@
 """Min-max normalisation, weighted 0-100 scores and equal-interval classes.
 
-The statistics are whole-table minima and maxima, computed as scalar
-subqueries: one small aggregate whose value Catalyst inlines into the
-projection, instead of an unpartitioned window that would move every row into
-one task. The table is materialised before each step, so the subqueries read a
-stored table and the rounding expressions refer to plain columns.
+The statistics are whole-table minima and maxima. All of them are computed in
+one aggregate whose single row comes back to the driver and enters the
+projection as literals: one small job, no join, and no unpartitioned window
+(which would move every row of the table into one task).
 """
 
 from __future__ import annotations
@@ -15,34 +14,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonal.functions.rounding import round_half_even
-from zonal.session import materialize
 
 
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def add_normalized(df: DataFrame, specs: Mapping[str, str], digits: int = 1) -> DataFrame:
-    """Add ``name = N(source)`` for each entry: ``(x - min) / (max - min) * 100`` rounded half to even.
+def _min_max(df: DataFrame, cols: Sequence[str]) -> dict[str, tuple[float | None, float | None]]:
+    """Whole-table minimum and maximum of each column, from one aggregate of one row."""
+    row = df.agg(
+        *[F.min(F.col(c).cast("double")).alias(f"lo{i}") for i, c in enumerate(cols)],
+        *[F.max(F.col(c).cast("double")).alias(f"hi{i}") for i, c in enumerate(cols)],
+    ).first()
+    return {c: (row[f"lo{i}"], row[f"hi{i}"]) for i, c in enumerate(cols)}
 
-    Minimum and maximum are taken over the whole table; a constant column gives 50.0.
-    """
-    base = materialize(df)
-    cols = base.columns
-    parts = []
-    for name, src in specs.items():
-        v = F.col(src).cast("double")
-        lo = base.select(F.min(v)).scalar()
-        hi = base.select(F.max(v)).scalar()
-        parts += [(F.try_divide(v - lo, hi - lo) * F.lit(100.0)).alias(f"_scaled_{name}"), (hi == lo).alias(f"_flat_{name}")]
-    scaled = materialize(base.select(*cols, *parts))
-    return scaled.select(
-        *[c for c in cols if c not in specs],
-        *[
-            F.when(F.col(f"_flat_{n}"), F.lit(50.0)).otherwise(round_half_even(f"_scaled_{n}", digits)).alias(n)
-            for n in specs
-        ],
-    )
+
+def normalized_column(value: Column | str, lo: float | None, hi: float | None, digits: int = 1) -> Column:
+    """``(x - lo) / (hi - lo) * 100`` rounded half to even; 50.0 when ``hi == lo``."""
+    v = _c(value).cast("double")
+    if lo is None or hi is None:
+        return F.lit(None).cast("double")
+    if hi == lo:
+        return F.when(v.isNotNull(), F.lit(50.0))
+    return round_half_even((v - F.lit(lo)) / F.lit(hi - lo) * F.lit(100.0), digits)
+
+
+def add_normalized(df: DataFrame, specs: Mapping[str, str], digits: int = 1) -> DataFrame:
+    """Add ``name = N(source)`` for each entry, with minimum and maximum taken over the whole table."""
+    stats = _min_max(df, list(dict.fromkeys(specs.values())))
+    cols = [c for c in df.columns if c not in specs]
+    return df.select(*cols, *[normalized_column(src, *stats[src], digits).alias(n) for n, src in specs.items()])
 
 
 def weighted_sum(terms: Sequence[tuple[float, Column | str]], digits: int = 1) -> Column:
@@ -85,13 +86,16 @@ def add_scores(
     return result.drop(*helpers)
 
 
-def equal_interval_class(df: DataFrame, value: Column | str, classes: int = 7) -> Column:
+def equal_interval_class(df: DataFrame, value: str, classes: int = 7) -> Column:
     """Class ``min(floor((v - lo) / (hi - lo) * classes), classes - 1)``; middle class when constant.
 
     ``lo`` and ``hi`` are the non-null minimum and maximum; a NULL value has no class.
     """
-    v = _c(value).cast("double")
-    lo = df.select(F.min(v)).scalar()
-    hi = df.select(F.max(v)).scalar()
-    k = F.least(F.floor(F.try_divide(v - lo, hi - lo) * F.lit(float(classes))), F.lit(classes - 1)).cast("int")
-    return F.when(v.isNull(), F.lit(None).cast("int")).when(hi == lo, F.lit(classes // 2)).otherwise(k)
+    v = F.col(value).cast("double")
+    lo, hi = _min_max(df, [value])[value]
+    if lo is None:
+        return F.lit(None).cast("int")
+    if hi == lo:
+        return F.when(v.isNotNull(), F.lit(classes // 2))
+    k = F.floor((v - F.lit(lo)) / F.lit(hi - lo) * F.lit(float(classes)))
+    return F.least(k, F.lit(classes - 1)).cast("int")

@@ -29,6 +29,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zonal.session import materialize
+
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 _EDGE_BYTES = 40
 _ROW_BYTES = 64
@@ -42,7 +44,9 @@ def edges_of(geometry: Column) -> Column:
         return F.zip_with(
             F.slice(ring, 1, n - 1),
             F.slice(ring, 2, n - 1),
-            lambda a, b: F.struct(a["x"].alias("x1"), a["y"].alias("y1"), b["x"].alias("x2"), b["y"].alias("y2")),
+            lambda a, b: F.named_struct(
+                F.lit("x1"), a["x"], F.lit("y1"), a["y"], F.lit("x2"), b["x"], F.lit("y2"), b["y"]
+            ),
         )
 
     return F.flatten(F.transform(geometry["parts"], lambda part: F.flatten(F.transform(part, ring_edges))))
@@ -129,19 +133,54 @@ class ZoneGrid:
     def __post_init__(self) -> None:
         g = F.col(self.geometry)
         b = _bbox(g)
-        self._shapes = self.zones.where(g.isNotNull()).select(
-            F.col(self.key).alias("_z_key"),
-            edges_of(g).alias("_z_edges"),
-            vertices_of(g)[0].alias("_z_first"),
-            b["xmin"].alias("_z_xmin"), b["xmax"].alias("_z_xmax"),
-            b["ymin"].alias("_z_ymin"), b["ymax"].alias("_z_ymax"),
+        # the zones are small and fixed: store their edges once, then measure and grid them
+        self._shapes = materialize(
+            self.zones.where(g.isNotNull()).select(
+                F.col(self.key).alias("_z_key"),
+                edges_of(g).alias("_z_edges"),
+                vertices_of(g)[0].alias("_z_first"),
+                b["xmin"].alias("_z_xmin"), b["xmax"].alias("_z_xmax"),
+                b["ymin"].alias("_z_ymin"), b["ymax"].alias("_z_ymax"),
+            )
         )
         if self.cell is None:
             extent = F.greatest(F.col("_z_xmax") - F.col("_z_xmin"), F.col("_z_ymax") - F.col("_z_ymin"))
             median_extent = self._shapes.agg(F.percentile_approx(extent, 0.5)).first()[0]
-            self.cell = (median_extent or 1.0) / 8.0 or 1.0
-        self._point_cells = self._build_point_cells()
-        self._area_cells = self._build_area_cells()
+            self.cell = (median_extent / 8.0) if median_extent else 1.0
+        self._point_cells = self._sized(materialize(self._build_point_cells()), "_z_cell_edges")
+        self._edge_cells_table = None
+
+    @property
+    def _edge_cells(self) -> DataFrame:
+        """Per (zone, cell): the zone edges whose bounding box meets the cell."""
+        if self._edge_cells_table is None:
+            c = self.cell
+            eps = c * 1e-6
+            cells = self._cells(self._shapes)
+            kept = F.filter(
+                "_z_edges",
+                lambda e: (F.greatest(e["y1"], e["y2"]) >= F.col("_z_cy") * F.lit(c) - F.lit(eps))
+                & (F.least(e["y1"], e["y2"]) <= (F.col("_z_cy") + 1) * F.lit(c) + F.lit(eps))
+                & (F.greatest(e["x1"], e["x2"]) >= F.col("_z_cx") * F.lit(c) - F.lit(eps))
+                & (F.least(e["x1"], e["x2"]) <= (F.col("_z_cx") + 1) * F.lit(c) + F.lit(eps)),
+            )
+            table = cells.select("_z_key", "_z_cx", "_z_cy", kept.alias("_z_cell_edges")).where(
+                F.size("_z_cell_edges") > 0
+            )
+            self._edge_cells_table = self._sized(materialize(table), "_z_cell_edges")
+        return self._edge_cells_table
+
+    @property
+    def _anchors(self) -> DataFrame:
+        """First vertex of every zone with its grid cell (one row per zone)."""
+        c = F.lit(self.cell)
+        v = F.col("_z_first")
+        return F.broadcast(
+            self._shapes.select(
+                "_z_key", v["x"].alias("_v_x"), v["y"].alias("_v_y"),
+                F.floor(v["x"] / c).alias("_v_cx"), F.floor(v["y"] / c).alias("_v_cy"),
+            )
+        )
 
     def _cells(self, shapes: DataFrame) -> DataFrame:
         c = F.lit(self.cell)
@@ -165,13 +204,7 @@ class ZoneGrid:
             "_z_key", "_z_cx", "_z_cy", "_z_xmin", "_z_xmax", "_z_ymin", "_z_ymax", kept.alias("_z_cell_edges")
         )
         # a cell without such edges lies outside the zone entirely
-        return self._sized(cells.where(F.size("_z_cell_edges") > 0), "_z_cell_edges")
-
-    def _build_area_cells(self) -> DataFrame:
-        cells = self._cells(self._shapes).select(
-            "_z_key", "_z_cx", "_z_cy", "_z_xmin", "_z_xmax", "_z_ymin", "_z_ymax", "_z_edges", "_z_first"
-        )
-        return self._sized(cells, "_z_edges")
+        return cells.where(F.size("_z_cell_edges") > 0)
 
     def _sized(self, cells: DataFrame, edges: str) -> DataFrame:
         """Broadcast the cell table when its measured size is under the limit."""
@@ -207,34 +240,59 @@ class ZoneGrid:
         return p.join(z, cond, how).select(*[F.col(c_) for c_ in cols], F.col("_z_key").alias(zone_col))
 
     def intersecting_pairs(self, features: DataFrame, fid: str, geometry: str, zone_col: str) -> DataFrame:
-        """``(fid, zone)`` for every feature and zone whose closed shapes share a point."""
-        g = F.col(geometry)
-        b = _bbox(g)
+        """``(fid, zone)`` for every feature and zone whose closed shapes share a point.
+
+        A line or polygon meets a zone exactly when one of three cheap tests holds:
+
+        * one of its segments touches a zone edge - segments are joined on grid
+          cells to the zone edges that pass through the same cell, so each
+          segment meets only the few edges near it;
+        * the first vertex of one of its parts lies strictly inside the zone -
+          with no boundary contact a part is wholly inside or wholly outside;
+        * (polygons only) the zone's first vertex lies strictly inside it, the
+          zone being wholly enclosed.
+        """
         c = F.lit(self.cell)
+        g = F.col(geometry)
         f = features.where(g.isNotNull()).select(
-            F.col(fid).alias("_f_id"),
-            edges_of(g).alias("_f_edges"),
-            vertices_of(g)[0].alias("_f_first"),
-            g["type"].isin("Polygon", "MultiPolygon").alias("_f_area"),
-            b["xmin"].alias("_f_xmin"), b["xmax"].alias("_f_xmax"),
-            b["ymin"].alias("_f_ymin"), b["ymax"].alias("_f_ymax"),
-        )
-        f = f.withColumn(
-            "_f_cx", F.explode(F.sequence(F.floor(F.col("_f_xmin") / c), F.floor(F.col("_f_xmax") / c)))
-        ).withColumn("_f_cy", F.explode(F.sequence(F.floor(F.col("_f_ymin") / c), F.floor(F.col("_f_ymax") / c))))
-        z = self._area_cells
-        overlap = (
-            (F.col("_f_xmin") <= F.col("_z_xmax")) & (F.col("_z_xmin") <= F.col("_f_xmax"))
-            & (F.col("_f_ymin") <= F.col("_z_ymax")) & (F.col("_z_ymin") <= F.col("_f_ymax"))
-        )
-        owner = (F.col("_f_cx") == F.floor(F.greatest(F.col("_f_xmin"), F.col("_z_xmin")) / c)) & (
-            F.col("_f_cy") == F.floor(F.greatest(F.col("_f_ymin"), F.col("_z_ymin")) / c)
+            F.col(fid).alias("_f_id"), g["type"].isin("Polygon", "MultiPolygon").alias("_f_area"), g.alias("_f_g")
         )
-        pairs = f.join(z, (F.col("_f_cx") == F.col("_z_cx")) & (F.col("_f_cy") == F.col("_z_cy")) & overlap & owner)
-        touch = F.exists("_f_edges", lambda a: F.exists("_z_edges", lambda e: segments_touch(a, e)))
-        f_in_z = strictly_inside(F.col("_z_edges"), F.col("_f_first")["x"], F.col("_f_first")["y"])
-        z_in_f = F.col("_f_area") & strictly_inside(F.col("_f_edges"), F.col("_z_first")["x"], F.col("_z_first")["y"])
-        return pairs.where(touch | f_in_z | z_in_f).select(F.col("_f_id").alias(fid), F.col("_z_key").alias(zone_col))
+        # 1. segments against the zone edges of their cells
+        seg = f.select("_f_id", F.explode(edges_of(F.col("_f_g"))).alias("_s"))
+        s = F.col("_s")
+        seg = seg.select(
+            "_f_id", "_s",
+            F.explode(F.sequence(F.floor(F.least(s["x1"], s["x2"]) / c), F.floor(F.greatest(s["x1"], s["x2"]) / c)))
+            .alias("_s_cx"),
+            F.least(s["y1"], s["y2"]).alias("_s_ymin"), F.greatest(s["y1"], s["y2"]).alias("_s_ymax"),
+        ).withColumn("_s_cy", F.explode(F.sequence(F.floor(F.col("_s_ymin") / c), F.floor(F.col("_s_ymax") / c))))
+        z = self._edge_cells
+        touching = seg.join(
+            z,
+            (F.col("_s_cx") == F.col("_z_cx"))
+            & (F.col("_s_cy") == F.col("_z_cy"))
+            & F.exists("_z_cell_edges", lambda e: segments_touch(s, e)),
+        ).select("_f_id", F.col("_z_key"))
+        # 2. first vertex of every part strictly inside a zone
+        firsts = f.select("_f_id", F.explode(F.transform(F.col("_f_g")["parts"], lambda p: p[0][0])).alias("_v"))
+        firsts = firsts.select("_f_id", F.col("_v")["x"].alias("_vx"), F.col("_v")["y"].alias("_vy"))
+        inside = self.locate_points(firsts, "_vx", "_vy", "_z_key", how="inner").select("_f_id", "_z_key")
+        # 3. zones enclosed by a polygon feature: the zone's first vertex is inside it
+        b = _bbox(F.col("_f_g"))
+        areas = f.where("_f_area").select(
+            "_f_id", edges_of(F.col("_f_g")).alias("_f_edges"),
+            F.explode(F.sequence(F.floor(b["xmin"] / c), F.floor(b["xmax"] / c))).alias("_a_cx"),
+            b["ymin"].alias("_a_ymin"), b["ymax"].alias("_a_ymax"),
+        ).withColumn("_a_cy", F.explode(F.sequence(F.floor(F.col("_a_ymin") / c), F.floor(F.col("_a_ymax") / c))))
+        anchors = self._anchors
+        enclosed = areas.join(
+            anchors,
+            (F.col("_a_cx") == F.col("_v_cx"))
+            & (F.col("_a_cy") == F.col("_v_cy"))
+            & strictly_inside(F.col("_f_edges"), F.col("_v_x"), F.col("_v_y")),
+        ).select("_f_id", "_z_key")
+        pairs = touching.unionByName(inside).unionByName(enclosed).distinct()
+        return pairs.select(F.col("_f_id").alias(fid), F.col("_z_key").alias(zone_col))
 
     def join_intersecting(
         self, features: DataFrame, fid: str, geometry: str, zone_col: str

@@ -43,7 +43,10 @@ class CityBuild:
 
     @cached_property
     def zones(self) -> DataFrame:
-        return self._stored("zones") or silver.silver_zones(self.raw.districts)
+        """District polygons, stored once: every located layer and the gold table reads them."""
+        from zonal.session import materialize
+
+        return self._stored("zones") or materialize(silver.silver_zones(self.raw.districts))
 
     @cached_property
     def district_grid(self) -> ZoneGrid:

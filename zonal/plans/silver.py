@@ -23,8 +23,6 @@ from zonal.functions.geometry import (
     LAMBERT93,
     geometry_from_geojson,
     lambert93_to_wgs84,
-    point_x,
-    point_y,
     reproject_to_wgs84,
 )
 from zonal.operators.spatial import ZoneGrid
@@ -180,8 +178,17 @@ def silver_green_spaces(raw: DataFrame, zones: ZoneGrid) -> DataFrame:
 
 
 def _points(raw: DataFrame) -> DataFrame:
-    g = geometry_from_geojson("geometry")
-    return raw.select("*", point_x(g).alias("longitude"), point_y(g).alias("latitude"))
+    """Longitude and latitude of GeoJSON Point geometries (NULL for other types or junk).
+
+    The text is parsed once into a column, then both coordinates are read from it.
+    """
+    parsed = raw.select("*", F.from_json("geometry", "type string, coordinates array<double>").alias("_pt"))
+    is_point = F.col("_pt.type") == "Point"
+    return parsed.select(
+        *raw.columns,
+        F.when(is_point, F.get(F.col("_pt.coordinates"), 0)).alias("longitude"),
+        F.when(is_point, F.get(F.col("_pt.coordinates"), 1)).alias("latitude"),
+    )
 
 
 def silver_transit_stations(raw: DataFrame, zones: ZoneGrid) -> DataFrame:
