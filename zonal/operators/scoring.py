@@ -98,4 +98,5 @@ def equal_interval_class(df: DataFrame, value: str, classes: int = 7) -> Column:
     if hi == lo:
         return F.when(v.isNotNull(), F.lit(classes // 2))
     k = F.floor((v - F.lit(lo)) / F.lit(hi - lo) * F.lit(float(classes)))
-    return F.least(k, F.lit(classes - 1)).cast("int")
+    # least() skips NULLs, so a missing value is kept out explicitly
+    return F.when(v.isNotNull(), F.least(k, F.lit(classes - 1)).cast("int"))
