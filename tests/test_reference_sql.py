@@ -16,6 +16,7 @@ CASES = [
     ("silver_income", "cleaned_income"),
     ("silver_trees", "cleaned_trees"),
     ("silver_bike_stations", "city_bike_stations"),
+    ("silver_crime", "crime_rates_by_year"),
     ("price_evolution", "median_price_by_year_and_district"),
     ("price_stats", "price_by_district_year_and_type"),
     ("price_median_by_zone", "median_price_by_district"),
@@ -40,7 +41,8 @@ CASES = [
 ]
 
 SILVER = {"silver_sales": "sales", "silver_rents": "rents", "silver_social_housing": "social_housing",
-          "silver_income": "income", "silver_trees": "trees", "silver_bike_stations": "bike_stations"}
+          "silver_income": "income", "silver_trees": "trees", "silver_bike_stations": "bike_stations",
+          "silver_crime": "crime"}
 
 
 def _query(spark, data_dir, name):

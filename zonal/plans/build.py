@@ -125,11 +125,12 @@ class CityBuild:
         stored = self._stored("crime")
         if stored is not None:
             return stored
-        names = [
+        # the distinct indicator names (a handful) fix the columns of the pivot
+        found = [
             r["indicator"]
             for r in silver.crime_indicators(self.raw.crime_rates).orderBy("first_line", "indicator").collect()
         ]
-        return silver.silver_crime(self.raw.crime_rates, names)
+        return silver.silver_crime(self.raw.crime_rates, silver.crime_column_order(found))
 
     # -- gold -------------------------------------------------------------------------------
     @cached_property

@@ -325,6 +325,25 @@ def silver_trees(raw: DataFrame) -> DataFrame:
     )
 
 
+# Indicator columns of the crime table, in their published order; indicators
+# that are not listed here follow, in order of first appearance in the file.
+CRIME_COLUMNS = [
+    "coups_et_blessures_volontaires",
+    "vols_sans_violence_contre_des_personnes",
+    "cambriolages_de_logement",
+    "vols_de_vehicules",
+    "destructions_et_degradations_volontaires",
+    "escroqueries_et_fraudes_aux_moyens_de_paiement",
+    "usage_de_stupefiants",
+    "violences_sexuelles",
+]
+
+
+def crime_column_order(found: list[str]) -> list[str]:
+    """Published order first, then any new indicator in the order given."""
+    return [c for c in CRIME_COLUMNS if c in found] + [c for c in found if c not in CRIME_COLUMNS]
+
+
 def crime_indicators(raw: DataFrame, department: str = CITY_PREFIX) -> DataFrame:
     """Column names of the department's indicators, in order of first appearance in the file."""
     return (
