@@ -33,21 +33,11 @@ def _vertex(v: Column) -> Column:
     return F.named_struct(F.lit("x"), F.get(v, 0).cast("double"), F.lit("y"), F.get(v, 1).cast("double"))
 
 
-def geometry_from_geojson(col: Column | str, srid: int = WGS84) -> Column:
-    """Parse GeoJSON geometry text into the geometry struct; junk or NULL gives NULL.
-
-    The text is parsed once into a variant; the coordinates are then read with
-    the nesting depth that the geometry type implies.
-    """
-    v = F.try_parse_json(_c(col))
-    t = F.try_variant_get(v, "$.type", "string")
+_DEPTH = {"Point": 1, "LineString": 2, "MultiPoint": 2, "Polygon": 3, "MultiLineString": 3, "MultiPolygon": 4}
 
-    def coords(ddl: str) -> Column:
-        return F.try_variant_get(v, "$.coordinates", ddl)
 
-    d1, d2 = coords("array<double>"), coords("array<array<double>>")
-    d3, d4 = coords("array<array<array<double>>>"), coords("array<array<array<array<double>>>>")
-    parts = (
+def _parts_of(t: Column, d1: Column, d2: Column, d3: Column, d4: Column) -> Column:
+    return (
         F.when(t == "Point", F.array(F.array(F.array(_vertex(d1)))))
         .when(t == "LineString", F.array(F.array(F.transform(d2, _vertex))))
         .when(t == "MultiPoint", F.transform(d2, lambda p: F.array(F.array(_vertex(p)))))
@@ -58,6 +48,40 @@ def geometry_from_geojson(col: Column | str, srid: int = WGS84) -> Column:
             F.transform(d4, lambda poly: F.transform(poly, lambda r: F.transform(r, _vertex))),
         )
     )
+
+
+def geometry_from_geojson(col: Column | str, srid: int = WGS84, expected: str | None = None) -> Column:
+    """Parse GeoJSON geometry text into the geometry struct; junk or NULL gives NULL.
+
+    With ``expected`` (the geometry type a layer is published with) the text is
+    read once with that type's fixed schema, and only rows of another type take
+    the general path. The general path parses the text once into a variant and
+    reads the coordinates with the nesting depth that the type implies.
+    """
+    general = _geometry_from_variant(col, srid)
+    if expected is None:
+        return general
+    depth = _DEPTH[expected]
+    ddl = "array<" * depth + "double" + ">" * depth
+    fast = F.from_json(_c(col), f"type string, coordinates {ddl}")
+    coords = fast["coordinates"]
+    nulls = [F.lit(None).cast("array<" * k + "double" + ">" * k) for k in range(1, 5)]
+    nulls[depth - 1] = coords
+    parts = _parts_of(F.lit(expected), *nulls)
+    typed = F.struct(F.lit(expected).alias("type"), F.lit(srid).alias("srid"), parts.alias("parts"))
+    return F.when((fast["type"] == expected) & coords.isNotNull(), typed).otherwise(general)
+
+
+def _geometry_from_variant(col: Column | str, srid: int) -> Column:
+    v = F.try_parse_json(_c(col))
+    t = F.try_variant_get(v, "$.type", "string")
+
+    def coords(ddl: str) -> Column:
+        return F.try_variant_get(v, "$.coordinates", ddl)
+
+    d1, d2 = coords("array<double>"), coords("array<array<double>>")
+    d3, d4 = coords("array<array<array<double>>>"), coords("array<array<array<array<double>>>>")
+    parts = _parts_of(t, d1, d2, d3, d4)
     return F.when(parts.isNotNull(), F.struct(t.alias("type"), F.lit(srid).alias("srid"), parts.alias("parts")))
 
 

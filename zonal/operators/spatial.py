@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from zonal.session import materialize
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+_EDGE_DDL = "struct<x1:double,y1:double,x2:double,y2:double>"
 _EDGE_BYTES = 40
 _ROW_BYTES = 64
 
@@ -148,15 +149,19 @@ class ZoneGrid:
             median_extent = self._shapes.agg(F.percentile_approx(extent, 0.5)).first()[0]
             self.cell = (median_extent / 8.0) if median_extent else 1.0
         self._point_cells = self._sized(materialize(self._build_point_cells()), "_z_cell_edges")
-        self._edge_cells_table = None
+        self._targets_table = None
 
     @property
-    def _edge_cells(self) -> DataFrame:
-        """Per (zone, cell): the zone edges whose bounding box meets the cell."""
-        if self._edge_cells_table is None:
+    def _probe_targets(self) -> DataFrame:
+        """Zone side of the intersection join, tagged by test and keyed by grid cell.
+
+        ``seg`` rows hold the zone edges whose bounding box meets the cell,
+        ``vtx`` rows the edges needed for the point test (as for points), and
+        ``area`` rows the zone's first vertex in the cell that holds it.
+        """
+        if self._targets_table is None:
             c = self.cell
             eps = c * 1e-6
-            cells = self._cells(self._shapes)
             kept = F.filter(
                 "_z_edges",
                 lambda e: (F.greatest(e["y1"], e["y2"]) >= F.col("_z_cy") * F.lit(c) - F.lit(eps))
@@ -164,23 +169,25 @@ class ZoneGrid:
                 & (F.greatest(e["x1"], e["x2"]) >= F.col("_z_cx") * F.lit(c) - F.lit(eps))
                 & (F.least(e["x1"], e["x2"]) <= (F.col("_z_cx") + 1) * F.lit(c) + F.lit(eps)),
             )
-            table = cells.select("_z_key", "_z_cx", "_z_cy", kept.alias("_z_cell_edges")).where(
-                F.size("_z_cell_edges") > 0
+            none = F.lit(None).cast("double")
+            seg = self._cells(self._shapes).select(
+                F.lit("seg").alias("_z_kind"), "_z_key", "_z_cx", "_z_cy", kept.alias("_z_edges"),
+                "_z_xmin", "_z_xmax", "_z_ymin", "_z_ymax", none.alias("_z_vx"), none.alias("_z_vy"),
+            ).where(F.size("_z_edges") > 0)
+            vtx = self._point_cells.select(
+                F.lit("vtx").alias("_z_kind"), "_z_key", "_z_cx", "_z_cy", F.col("_z_cell_edges").alias("_z_edges"),
+                "_z_xmin", "_z_xmax", "_z_ymin", "_z_ymax", none.alias("_z_vx"), none.alias("_z_vy"),
             )
-            self._edge_cells_table = self._sized(materialize(table), "_z_cell_edges")
-        return self._edge_cells_table
-
-    @property
-    def _anchors(self) -> DataFrame:
-        """First vertex of every zone with its grid cell (one row per zone)."""
-        c = F.lit(self.cell)
-        v = F.col("_z_first")
-        return F.broadcast(
-            self._shapes.select(
-                "_z_key", v["x"].alias("_v_x"), v["y"].alias("_v_y"),
-                F.floor(v["x"] / c).alias("_v_cx"), F.floor(v["y"] / c).alias("_v_cy"),
+            v = F.col("_z_first")
+            area = self._shapes.select(
+                F.lit("area").alias("_z_kind"), "_z_key",
+                F.floor(v["x"] / F.lit(c)).alias("_z_cx"), F.floor(v["y"] / F.lit(c)).alias("_z_cy"),
+                F.lit(None).cast(f"array<{_EDGE_DDL}>").alias("_z_edges"),
+                "_z_xmin", "_z_xmax", "_z_ymin", "_z_ymax", v["x"].alias("_z_vx"), v["y"].alias("_z_vy"),
             )
-        )
+            table = seg.unionByName(vtx).unionByName(area)
+            self._targets_table = self._sized(materialize(table), "_z_edges")
+        return self._targets_table
 
     def _cells(self, shapes: DataFrame) -> DataFrame:
         c = F.lit(self.cell)
@@ -244,55 +251,82 @@ class ZoneGrid:
 
         A line or polygon meets a zone exactly when one of three cheap tests holds:
 
-        * one of its segments touches a zone edge - segments are joined on grid
-          cells to the zone edges that pass through the same cell, so each
-          segment meets only the few edges near it;
-        * the first vertex of one of its parts lies strictly inside the zone -
-          with no boundary contact a part is wholly inside or wholly outside;
-        * (polygons only) the zone's first vertex lies strictly inside it, the
-          zone being wholly enclosed.
+        * ``seg``: one of its segments touches a zone edge - each segment meets
+          only the zone edges that pass through the grid cells it crosses;
+        * ``vtx``: the first vertex of one of its parts lies strictly inside the
+          zone - with no boundary contact a part is wholly inside or outside;
+        * ``area`` (polygons only): the zone's first vertex lies strictly inside
+          the feature, the zone being wholly enclosed.
+
+        The feature table is read once: every feature is turned into tagged
+        probe rows, one per (test, grid cell), and all probes meet the tagged
+        zone table in a single equi-join on ``(test, cx, cy)``.
         """
         c = F.lit(self.cell)
         g = F.col(geometry)
-        f = features.where(g.isNotNull()).select(
-            F.col(fid).alias("_f_id"), g["type"].isin("Polygon", "MultiPolygon").alias("_f_area"), g.alias("_f_g")
+
+        def cells_x(lo: Column, hi: Column) -> Column:
+            return F.sequence(F.floor(lo / c), F.floor(hi / c))
+
+        edges = edges_of(g)
+        b = _bbox(g)
+        seg_probes = F.transform(
+            edges,
+            lambda e: F.named_struct(
+                F.lit("kind"), F.lit("seg"), F.lit("seg"), e,
+                F.lit("xs"), cells_x(F.least(e["x1"], e["x2"]), F.greatest(e["x1"], e["x2"])),
+                F.lit("ys"), cells_x(F.least(e["y1"], e["y2"]), F.greatest(e["y1"], e["y2"])),
+                F.lit("vx"), F.lit(None).cast("double"), F.lit("vy"), F.lit(None).cast("double"),
+            ),
+        )
+        vtx_probes = F.transform(
+            g["parts"],
+            lambda part: F.named_struct(
+                F.lit("kind"), F.lit("vtx"), F.lit("seg"), F.lit(None).cast(_EDGE_DDL),
+                F.lit("xs"), cells_x(part[0][0]["x"], part[0][0]["x"]),
+                F.lit("ys"), cells_x(part[0][0]["y"], part[0][0]["y"]),
+                F.lit("vx"), part[0][0]["x"], F.lit("vy"), part[0][0]["y"],
+            ),
         )
-        # 1. segments against the zone edges of their cells
-        seg = f.select("_f_id", F.explode(edges_of(F.col("_f_g"))).alias("_s"))
-        s = F.col("_s")
-        seg = seg.select(
-            "_f_id", "_s",
-            F.explode(F.sequence(F.floor(F.least(s["x1"], s["x2"]) / c), F.floor(F.greatest(s["x1"], s["x2"]) / c)))
-            .alias("_s_cx"),
-            F.least(s["y1"], s["y2"]).alias("_s_ymin"), F.greatest(s["y1"], s["y2"]).alias("_s_ymax"),
-        ).withColumn("_s_cy", F.explode(F.sequence(F.floor(F.col("_s_ymin") / c), F.floor(F.col("_s_ymax") / c))))
-        z = self._edge_cells
-        touching = seg.join(
+        area_probe = F.when(
+            g["type"].isin("Polygon", "MultiPolygon"),
+            F.array(
+                F.named_struct(
+                    F.lit("kind"), F.lit("area"), F.lit("seg"), F.lit(None).cast(_EDGE_DDL),
+                    F.lit("xs"), cells_x(b["xmin"], b["xmax"]), F.lit("ys"), cells_x(b["ymin"], b["ymax"]),
+                    F.lit("vx"), F.lit(None).cast("double"), F.lit("vy"), F.lit(None).cast("double"),
+                )
+            ),
+        ).otherwise(F.array())
+        probes = (
+            features.where(g.isNotNull())
+            .select(
+                F.col(fid).alias("_f_id"),
+                F.when(g["type"].isin("Polygon", "MultiPolygon"), edges).alias("_f_edges"),
+                F.explode(F.concat(seg_probes, vtx_probes, area_probe)).alias("_p"),
+            )
+            .select("_f_id", "_f_edges", "_p.kind", "_p.seg", "_p.vx", "_p.vy",
+                    F.explode("_p.xs").alias("_q_cx"), "_p.ys")
+            .select("*", F.explode("ys").alias("_q_cy"))
+            .drop("ys")
+        )
+        z = self._probe_targets
+        test = (
+            F.when(F.col("kind") == "seg", F.exists("_z_edges", lambda e: segments_touch(F.col("seg"), e)))
+            .when(
+                F.col("kind") == "vtx",
+                (F.col("vx") > F.col("_z_xmin")) & (F.col("vx") < F.col("_z_xmax"))
+                & (F.col("vy") > F.col("_z_ymin")) & (F.col("vy") < F.col("_z_ymax"))
+                & strictly_inside(F.col("_z_edges"), F.col("vx"), F.col("vy")),
+            )
+            .otherwise(strictly_inside(F.col("_f_edges"), F.col("_z_vx"), F.col("_z_vy")))
+        )
+        hits = probes.join(
             z,
-            (F.col("_s_cx") == F.col("_z_cx"))
-            & (F.col("_s_cy") == F.col("_z_cy"))
-            & F.exists("_z_cell_edges", lambda e: segments_touch(s, e)),
-        ).select("_f_id", F.col("_z_key"))
-        # 2. first vertex of every part strictly inside a zone
-        firsts = f.select("_f_id", F.explode(F.transform(F.col("_f_g")["parts"], lambda p: p[0][0])).alias("_v"))
-        firsts = firsts.select("_f_id", F.col("_v")["x"].alias("_vx"), F.col("_v")["y"].alias("_vy"))
-        inside = self.locate_points(firsts, "_vx", "_vy", "_z_key", how="inner").select("_f_id", "_z_key")
-        # 3. zones enclosed by a polygon feature: the zone's first vertex is inside it
-        b = _bbox(F.col("_f_g"))
-        areas = f.where("_f_area").select(
-            "_f_id", edges_of(F.col("_f_g")).alias("_f_edges"),
-            F.explode(F.sequence(F.floor(b["xmin"] / c), F.floor(b["xmax"] / c))).alias("_a_cx"),
-            b["ymin"].alias("_a_ymin"), b["ymax"].alias("_a_ymax"),
-        ).withColumn("_a_cy", F.explode(F.sequence(F.floor(F.col("_a_ymin") / c), F.floor(F.col("_a_ymax") / c))))
-        anchors = self._anchors
-        enclosed = areas.join(
-            anchors,
-            (F.col("_a_cx") == F.col("_v_cx"))
-            & (F.col("_a_cy") == F.col("_v_cy"))
-            & strictly_inside(F.col("_f_edges"), F.col("_v_x"), F.col("_v_y")),
-        ).select("_f_id", "_z_key")
-        pairs = touching.unionByName(inside).unionByName(enclosed).distinct()
-        return pairs.select(F.col("_f_id").alias(fid), F.col("_z_key").alias(zone_col))
+            (F.col("kind") == F.col("_z_kind")) & (F.col("_q_cx") == F.col("_z_cx")) & (F.col("_q_cy") == F.col("_z_cy"))
+            & test,
+        )
+        return hits.select(F.col("_f_id").alias(fid), F.col("_z_key").alias(zone_col)).distinct()
 
     def join_intersecting(
         self, features: DataFrame, fid: str, geometry: str, zone_col: str

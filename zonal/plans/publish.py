@@ -32,10 +32,29 @@ def store_silver(spark: SparkSession, data_dir: str, name: str, out_dir: str | N
     return spark.read.parquet(path)
 
 
-def store_all_silver(spark: SparkSession, data_dir: str, names=SILVER_TABLES, out_dir: str | None = None) -> str:
-    """Write the given silver tables; returns the silver folder."""
-    for name in names:
-        store_silver(spark, data_dir, name, out_dir)
+SPATIAL_SILVER = ("green_spaces", "transit_stations", "facilities", "monuments", "restaurants", "health",
+                  "cycle_lanes")
+
+
+def store_all_silver(
+    spark: SparkSession, data_dir: str, names=SILVER_TABLES, out_dir: str | None = None, parallel: int = 4
+) -> str:
+    """Write the given silver tables; returns the silver folder.
+
+    The tables are independent, so their jobs are submitted from a few threads
+    at once and the scheduler overlaps them; the shared zone grid is built
+    first, once.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    build = city_build(spark, data_dir)
+    if any(n in SPATIAL_SILVER for n in names):
+        grid = build.district_grid  # built once, before the threads share it
+        del grid
+    for n in names:
+        build.silver(n)  # plans are made in this thread; only the writes run in parallel
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        list(pool.map(lambda n: store_silver(spark, data_dir, n, out_dir), names))
     return f"{output_dir(spark, data_dir, out_dir)}/silver"
 
 

@@ -139,7 +139,7 @@ def silver_zones(raw: DataFrame) -> DataFrame:
         F.col("c_arinsee").alias("code_insee"),
         F.col("l_ar").alias("nom_arrondissement"),
         F.col("surface").alias("surface_m2"),
-        geometry_from_geojson("geometry").alias("geometry"),
+        geometry_from_geojson("geometry", expected="Polygon").alias("geometry"),
     )
 
 
@@ -147,7 +147,7 @@ def silver_blocks(raw: DataFrame, prefix: str = CITY_PREFIX) -> DataFrame:
     """City census blocks, polygons converted from Lambert-93 to WGS84."""
     return raw.where(F.col("insee_com").startswith(prefix)).select(
         "code_iris", "nom_iris", "insee_com", "nom_com",
-        reproject_to_wgs84(geometry_from_geojson("geometry", srid=LAMBERT93)).alias("geometry"),
+        reproject_to_wgs84(geometry_from_geojson("geometry", srid=LAMBERT93, expected="Polygon")).alias("geometry"),
     )
 
 
@@ -170,7 +170,7 @@ def silver_green_spaces(raw: DataFrame, zones: ZoneGrid) -> DataFrame:
         f["categorie"].alias("categorie"),
         f["surface_totale_reelle"].alias("surface_m2"),
         f["ouvert_ferme"].alias("ouvert"),
-        geometry_from_geojson("geometry").alias("geometry"),
+        geometry_from_geojson("geometry", expected="Polygon").alias("geometry"),
     )
     return zones.join_intersecting(spaces, "record_id", "geometry", "arrondissement").select(
         "record_id", "id_ev", "nom", "type", "categorie", "surface_m2", "ouvert", "arrondissement", "geometry"
@@ -302,7 +302,7 @@ def silver_cycle_lanes(raw: DataFrame, zones: ZoneGrid) -> DataFrame:
     """Each cycle-lane segment once per district its line touches; the source's district is ignored."""
     f = _fields(", ".join(f"{k} string" for k in LANE_FIELDS))
     lanes = raw.select("record_id", *[f[k].alias(k) for k in LANE_FIELDS],
-                       geometry_from_geojson("geometry").alias("geometry"))
+                       geometry_from_geojson("geometry", expected="LineString").alias("geometry"))
     return zones.join_intersecting(lanes, "record_id", "geometry", "arrondissement").select(
         "record_id", "arrondissement", *LANE_FIELDS, "geometry"
     )
