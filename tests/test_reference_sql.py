@@ -30,6 +30,7 @@ CASES = [
     ("rent_trend", "yearly_rent_district_11"),
     ("rent_year_detail", "rent_district_11_2024"),
     ("rents_summary", "median_rent_by_district"),
+    ("price_by_rooms", "median_price_by_district_and_rooms"),
     ("gold_prices", "district_prices"),
     ("gold_rents", "latest_year_rents_by_district"),
     ("gold_social_housing", "social_dwellings_by_district"),

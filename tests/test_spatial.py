@@ -182,3 +182,49 @@ def test_intersections_match_brute_force(spark, sf001, layer):
             got[r.record_id].add(r.arrondissement)
     assert got == expected
     assert table.count() == sum(max(1, len(v)) for v in expected.values())
+
+
+def test_station_daily_availability_matches_brute_force(spark, sf001):
+    import duckdb
+
+    from zonal.sources.tables import read_table
+    from zonal.streaming.feeds import station_daily_availability
+
+    districts = _district_rows(sf001)
+    con = duckdb.connect()
+    polls = con.execute(
+        f"SELECT DISTINCT poll_id, polled_at, payload FROM '{sf001}/feed_polls.parquet' WHERE feed = 'stations'"
+    ).fetchall()
+    per_poll = {}
+    for pid, ts, payload in polls:
+        try:
+            doc = json.loads(payload)
+        except ValueError:
+            continue
+        recs = doc.get("results") if isinstance(doc, dict) else None
+        if not isinstance(recs, list):
+            continue
+        for r in recs:
+            geo = r.get("coordonnees_geo") or {}
+            x, y = geo.get("lon"), geo.get("lat")
+            if x is None or y is None:
+                continue
+            zone = [a for a, rings in districts if _strictly_inside(rings, x, y)]
+            if not zone:
+                continue
+            key = (zone[0], ts.date(), pid)
+            s = per_poll.setdefault(key, [0, 0, 0])
+            s[0] += 1
+            s[1] += r.get("numbikesavailable") or 0
+            s[2] += r.get("numdocksavailable") or 0
+    daily = {}
+    for (z, day, _), (n, bikes, docks) in per_poll.items():
+        daily.setdefault((z, day), []).append((n, bikes, docks))
+    grid = CityBuild(spark, sf001).district_grid
+    got = station_daily_availability(read_table(spark, sf001, "feed_polls"), grid).collect()
+    assert len(got) == len(daily)
+    for r in got:
+        vals = daily[(r.arrondissement, r.jour)]
+        assert r.nb_polls == len(vals)
+        assert r.velos_moyen == pytest.approx(sum(v[1] for v in vals) / len(vals))
+        assert r.places_moyen == pytest.approx(sum(v[2] for v in vals) / len(vals))

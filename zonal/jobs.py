@@ -436,3 +436,15 @@ def poll_validation(spark, data_dir):
     from zonal.streaming.feeds import poll_validation as validate
 
     return validate(RawTables(spark, data_dir).feed_polls)
+
+
+def price_by_rooms(spark, data_dir):
+    """Median price per m² and sales by district and number of main rooms."""
+    return analysis.price_by_rooms(_b(spark, data_dir).sales)
+
+
+def station_daily_availability(spark, data_dir):
+    """Mean bikes and docks available per district and day, from all station polls."""
+    from zonal.streaming.feeds import station_daily_availability as daily
+
+    return daily(RawTables(spark, data_dir).feed_polls, _b(spark, data_dir).district_grid)
