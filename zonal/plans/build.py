@@ -189,12 +189,12 @@ class CityBuild:
         return self.gold_zones.join(self.zones.select("arrondissement", "geometry"), "arrondissement", "left")
 
 
-_BUILDS: dict[tuple[int, str], CityBuild] = {}
+_BUILDS: dict[tuple[int, str, str], CityBuild] = {}
 
 
 def city_build(spark: SparkSession, data_dir: str) -> CityBuild:
     """Shared lazy build per session and data folder, so zone grids and gold tables are made once."""
-    key = (id(spark), data_dir)
+    key = (id(spark), spark.sparkContext.applicationId, data_dir)
     if key not in _BUILDS:
         _BUILDS[key] = CityBuild(spark, data_dir)
     return _BUILDS[key]
