@@ -25,11 +25,17 @@ SILVER_TABLES = (
 
 
 class CityBuild:
-    def __init__(self, spark: SparkSession, data_dir: str, silver_dir: str | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, silver_dir: str | None = None,
+                 like: "CityBuild | None" = None):
+        """``like`` shares the zone table and grids another build of the same folder has already made."""
         self.spark = spark
         self.data_dir = data_dir
         self.silver_dir = silver_dir
         self.raw = RawTables(spark, data_dir)
+        if like is not None:
+            for name in ("zones", "district_grid", "blocks", "block_grid"):
+                if name in like.__dict__:
+                    self.__dict__[name] = like.__dict__[name]
 
     # -- silver -----------------------------------------------------------------------------
     def _stored(self, name: str) -> DataFrame | None:

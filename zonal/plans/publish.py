@@ -7,6 +7,8 @@ replaces the previous output.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from zonal.plans.build import SILVER_TABLES, CityBuild, city_build
 from zonal.session import data_key, work_dir
 from zonal.sources.sinks import FolderStore, feature_column, write_csv, write_documents, write_geojson_features, write_parquet
 
+_log = logging.getLogger(__name__)
+
 GOLD_ZONE_INPUTS = (
     "zones", "sales", "rents", "social_housing", "income", "facilities", "restaurants", "monuments",
     "green_spaces", "trees", "health", "transit_stations", "bike_stations", "cycle_lanes",
@@ -37,7 +41,7 @@ SPATIAL_SILVER = ("green_spaces", "transit_stations", "facilities", "monuments",
 
 
 def store_all_silver(
-    spark: SparkSession, data_dir: str, names=SILVER_TABLES, out_dir: str | None = None, parallel: int = 4
+    spark: SparkSession, data_dir: str, names=SILVER_TABLES, out_dir: str | None = None, parallel: int = 8
 ) -> str:
     """Write the given silver tables; returns the silver folder.
 
@@ -71,7 +75,7 @@ def publish_gold_zones(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     root = output_dir(spark, data_dir, out_dir)
     silver_dir = store_all_silver(spark, data_dir, GOLD_ZONE_INPUTS, out_dir)
-    build = CityBuild(spark, data_dir, silver_dir=silver_dir)
+    build = CityBuild(spark, data_dir, silver_dir=silver_dir, like=city_build(spark, data_dir))
     gold = build.gold_zones
     with_geometry = build.zones_with_geometry()
     write_geojson_features(with_geometry, f"{root}/gold/zones_geojson")
@@ -84,15 +88,18 @@ def publish_gold_zones(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def publish_gold_blocks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Per-block price table, loaded with block polygons into the serving store; returns it without geometry."""
+    """Per-block price table, loaded with block polygons into the serving store; returns it without geometry.
+
+    Logs how many blocks have sales.
+    """
     root = output_dir(spark, data_dir, out_dir)
-    silver_dir = store_all_silver(spark, data_dir, ("sales", "blocks"), out_dir)
-    build = CityBuild(spark, data_dir, silver_dir=silver_dir)
-    blocks = build.gold_blocks
-    write_parquet(blocks, f"{root}/gold/blocks")
+    build = city_build(spark, data_dir)
+    write_parquet(build.gold_blocks, f"{root}/gold/blocks")
     stored = spark.read.parquet(f"{root}/gold/blocks")
     served = stored.join(build.blocks.select("code_iris", "geometry"), "code_iris", "left")
     serving_store(spark, data_dir, out_dir).replace("gold_iris", served)
+    with_sales = blocks_with_sales(stored).first()[0]
+    _log.info("block table: %d of %d blocks have sales", with_sales, stored.count())
     return stored
 
 
@@ -134,7 +141,7 @@ def serving_export(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     gold = publish_gold_zones(spark, data_dir, out_dir)
     blocks = publish_gold_blocks(spark, data_dir, out_dir)
     silver_dir = f"{output_dir(spark, data_dir, out_dir)}/silver"
-    build = CityBuild(spark, data_dir, silver_dir=silver_dir)
+    build = city_build(spark, data_dir)
     entries = [
         ("serving", "gold_arrondissements", store.table_path("gold_arrondissements")),
         ("serving", "arrondissements", store.table_path("arrondissements")),
@@ -161,7 +168,7 @@ def full_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     entries = [("silver", n, f"{silver_dir}/{n}") for n in SILVER_TABLES]
     serving_export(spark, data_dir, out_dir)
     entries += [("gold", "zones", f"{root}/gold/zones"), ("gold", "blocks", f"{root}/gold/blocks")]
-    build = CityBuild(spark, data_dir, silver_dir=silver_dir)
+    build = CityBuild(spark, data_dir, silver_dir=silver_dir, like=city_build(spark, data_dir))
     profiles = analysis.zone_profiles(build.gold_zones)
     write_documents(profiles, f"{root}/export/zone_profiles", "arrondissement")
     write_parquet(profiles, f"{root}/export/zone_profiles_parquet")
