@@ -448,3 +448,9 @@ def station_daily_availability(spark, data_dir):
     from zonal.streaming.feeds import station_daily_availability as daily
 
     return daily(RawTables(spark, data_dir).feed_polls, _b(spark, data_dir).district_grid)
+
+
+def block_price_to_income(spark, data_dir):
+    """Block-level housing pressure: median price of 40 m² over the block's median income."""
+    b = _b(spark, data_dir)
+    return analysis.block_price_to_income(b.gold_blocks, b.income)
