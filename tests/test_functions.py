@@ -3,7 +3,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from zonal.functions.columns import column_slug, decimal_comma_number, first_int, lat_lon, plain_number, row_mean
 from zonal.functions.geometry import (

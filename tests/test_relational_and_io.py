@@ -1,7 +1,6 @@
 """Generic table operators, readers and writers, on rows and files built by the test."""
 
 import json
-import os
 
 import pytest
 from pyspark.sql import functions as F

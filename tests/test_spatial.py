@@ -1,10 +1,8 @@
 """Grid spatial joins against hand-made shapes and a brute-force check over the tables."""
 
 import json
-import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from zonal.functions.geometry import geometry_from_geojson
 from zonal.operators.spatial import ZoneGrid

@@ -2,17 +2,15 @@
 
 import json
 import os
-import tempfile
 from datetime import datetime, timezone
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from zonal.sources.tables import read_table
 from zonal.streaming import feeds
-from zonal.streaming.history import history_audit, history_latest, read_history, run_history
+from zonal.streaming.history import history_audit, history_latest, run_history
 
 
 def _station(code, bikes="missing", ebike=1, docks=3):
