@@ -121,8 +121,9 @@ class ZoneGrid:
     """Zones laid on a grid, ready for point and intersection joins.
 
     ``zones`` needs a key column and a polygon geometry column. ``cell`` is the
-    grid step in the zones' units; by default an eighth of the median zone
-    extent, so a point meets a handful of candidate zones.
+    grid step in the zones' units; by default the median zone extent divided
+    by ``cells_per_zone``, so a point meets a handful of candidate zones and
+    most points fall in cells wholly inside one zone, which need no edge test.
     """
 
     zones: DataFrame
@@ -130,6 +131,7 @@ class ZoneGrid:
     geometry: str = "geometry"
     cell: float | None = None
     broadcast_limit: int = BROADCAST_LIMIT_BYTES
+    cells_per_zone: int = 8
 
     def __post_init__(self) -> None:
         g = F.col(self.geometry)
@@ -147,7 +149,7 @@ class ZoneGrid:
         if self.cell is None:
             extent = F.greatest(F.col("_z_xmax") - F.col("_z_xmin"), F.col("_z_ymax") - F.col("_z_ymin"))
             median_extent = self._shapes.agg(F.percentile_approx(extent, 0.5)).first()[0]
-            self.cell = (median_extent / 8.0) if median_extent else 1.0
+            self.cell = (median_extent / self.cells_per_zone) if median_extent else 1.0
         self._point_cells = self._sized(materialize(self._build_point_cells()), "_z_cell_edges")
         self._targets_table = None
 
@@ -173,10 +175,11 @@ class ZoneGrid:
             seg = self._cells(self._shapes).select(
                 F.lit("seg").alias("_z_kind"), "_z_key", "_z_cx", "_z_cy", kept.alias("_z_edges"),
                 "_z_xmin", "_z_xmax", "_z_ymin", "_z_ymax", none.alias("_z_vx"), none.alias("_z_vy"),
+                F.lit(False).alias("_z_full"),
             ).where(F.size("_z_edges") > 0)
             vtx = self._point_cells.select(
                 F.lit("vtx").alias("_z_kind"), "_z_key", "_z_cx", "_z_cy", F.col("_z_cell_edges").alias("_z_edges"),
-                "_z_xmin", "_z_xmax", "_z_ymin", "_z_ymax", none.alias("_z_vx"), none.alias("_z_vy"),
+                "_z_xmin", "_z_xmax", "_z_ymin", "_z_ymax", none.alias("_z_vx"), none.alias("_z_vy"), "_z_full",
             )
             v = F.col("_z_first")
             area = self._shapes.select(
@@ -184,6 +187,7 @@ class ZoneGrid:
                 F.floor(v["x"] / F.lit(c)).alias("_z_cx"), F.floor(v["y"] / F.lit(c)).alias("_z_cy"),
                 F.lit(None).cast(f"array<{_EDGE_DDL}>").alias("_z_edges"),
                 "_z_xmin", "_z_xmax", "_z_ymin", "_z_ymax", v["x"].alias("_z_vx"), v["y"].alias("_z_vy"),
+                F.lit(False).alias("_z_full"),
             )
             table = seg.unionByName(vtx).unionByName(area)
             self._targets_table = self._sized(materialize(table), "_z_edges")
@@ -198,20 +202,41 @@ class ZoneGrid:
     def _build_point_cells(self) -> DataFrame:
         c = self.cell
         eps = c * 1e-6
-        lo_y = F.col("_z_cy") * F.lit(c) - F.lit(eps)
-        hi_y = (F.col("_z_cy") + 1) * F.lit(c) + F.lit(eps)
-        lo_x = F.col("_z_cx") * F.lit(c) - F.lit(eps)
+        x0, y0 = F.col("_z_cx") * F.lit(c), F.col("_z_cy") * F.lit(c)
+        x1, y1 = (F.col("_z_cx") + 1) * F.lit(c), (F.col("_z_cy") + 1) * F.lit(c)
         kept = F.filter(
             "_z_edges",
-            lambda e: (F.greatest(e["y1"], e["y2"]) >= lo_y)
-            & (F.least(e["y1"], e["y2"]) <= hi_y)
-            & (F.greatest(e["x1"], e["x2"]) >= lo_x),
+            lambda e: (F.greatest(e["y1"], e["y2"]) >= y0 - F.lit(eps))
+            & (F.least(e["y1"], e["y2"]) <= y1 + F.lit(eps))
+            & (F.greatest(e["x1"], e["x2"]) >= x0 - F.lit(eps)),
+        )
+        # edges whose bounding box meets the cell: with none, the cell is wholly inside or outside
+        crossing = F.exists(
+            "_z_edges",
+            lambda e: (F.greatest(e["y1"], e["y2"]) >= y0 - F.lit(eps))
+            & (F.least(e["y1"], e["y2"]) <= y1 + F.lit(eps))
+            & (F.greatest(e["x1"], e["x2"]) >= x0 - F.lit(eps))
+            & (F.least(e["x1"], e["x2"]) <= x1 + F.lit(eps)),
         )
         cells = self._cells(self._shapes).select(
-            "_z_key", "_z_cx", "_z_cy", "_z_xmin", "_z_xmax", "_z_ymin", "_z_ymax", kept.alias("_z_cell_edges")
+            "_z_key", "_z_cx", "_z_cy", "_z_xmin", "_z_xmax", "_z_ymin", "_z_ymax", kept.alias("_z_cell_edges"),
+            crossing.alias("_z_crossed"),
+            ((x0 + x1) / 2).alias("_z_mx"), ((y0 + y1) / 2).alias("_z_my"),
+        ).where(F.size("_z_cell_edges") > 0)
+        # a cell without such edges lies outside the zone entirely; a cell that no edge meets and whose
+        # centre is inside lies wholly inside, and then no other zone can hold any of its points
+        cells = cells.withColumn(
+            "_z_full",
+            ~F.col("_z_crossed") & strictly_inside(F.col("_z_cell_edges"), F.col("_z_mx"), F.col("_z_my")),
+        )
+        owned = cells.groupBy(F.col("_z_cx").alias("_o_cx"), F.col("_z_cy").alias("_o_cy")).agg(
+            F.max(F.col("_z_full").cast("int")).alias("_o_full")
+        )
+        return (
+            cells.join(owned, (F.col("_z_cx") == F.col("_o_cx")) & (F.col("_z_cy") == F.col("_o_cy")))
+            .where(F.col("_z_full") | (F.col("_o_full") == 0))
+            .drop("_o_cx", "_o_cy", "_o_full", "_z_crossed", "_z_mx", "_z_my")
         )
-        # a cell without such edges lies outside the zone entirely
-        return cells.where(F.size("_z_cell_edges") > 0)
 
     def _sized(self, cells: DataFrame, edges: str) -> DataFrame:
         """Broadcast the cell table when its measured size is under the limit."""
@@ -237,13 +262,13 @@ class ZoneGrid:
         p = p.withColumn("_p_cx", F.floor(F.col("_p_x") / c)).withColumn("_p_cy", F.floor(F.col("_p_y") / c))
         z = self._point_cells
         px, py = F.col("_p_x"), F.col("_p_y")
-        cond = (
-            (F.col("_p_cx") == F.col("_z_cx"))
-            & (F.col("_p_cy") == F.col("_z_cy"))
-            & (px > F.col("_z_xmin")) & (px < F.col("_z_xmax"))
+        exact = (
+            (px > F.col("_z_xmin")) & (px < F.col("_z_xmax"))
             & (py > F.col("_z_ymin")) & (py < F.col("_z_ymax"))
             & strictly_inside(F.col("_z_cell_edges"), px, py)
         )
+        # points in a cell wholly inside a zone need no edge test
+        cond = (F.col("_p_cx") == F.col("_z_cx")) & (F.col("_p_cy") == F.col("_z_cy")) & (F.col("_z_full") | exact)
         return p.join(z, cond, how).select(*[F.col(c_) for c_ in cols], F.col("_z_key").alias(zone_col))
 
     def intersecting_pairs(self, features: DataFrame, fid: str, geometry: str, zone_col: str) -> DataFrame:
@@ -315,9 +340,10 @@ class ZoneGrid:
             F.when(F.col("kind") == "seg", F.exists("_z_edges", lambda e: segments_touch(F.col("seg"), e)))
             .when(
                 F.col("kind") == "vtx",
-                (F.col("vx") > F.col("_z_xmin")) & (F.col("vx") < F.col("_z_xmax"))
-                & (F.col("vy") > F.col("_z_ymin")) & (F.col("vy") < F.col("_z_ymax"))
-                & strictly_inside(F.col("_z_edges"), F.col("vx"), F.col("vy")),
+                F.col("_z_full")
+                | ((F.col("vx") > F.col("_z_xmin")) & (F.col("vx") < F.col("_z_xmax"))
+                   & (F.col("vy") > F.col("_z_ymin")) & (F.col("vy") < F.col("_z_ymax"))
+                   & strictly_inside(F.col("_z_edges"), F.col("vx"), F.col("vy"))),
             )
             .otherwise(strictly_inside(F.col("_f_edges"), F.col("_z_vx"), F.col("_z_vy")))
         )

@@ -55,7 +55,7 @@ class CityBuild:
 
     @cached_property
     def district_grid(self) -> ZoneGrid:
-        return ZoneGrid(self.zones, "arrondissement")
+        return ZoneGrid(self.zones, "arrondissement", cells_per_zone=16)
 
     @cached_property
     def blocks(self) -> DataFrame:
