@@ -29,11 +29,26 @@ def output_dir(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     return out_dir.rstrip("/") if out_dir else work_dir(spark, "zonal", data_key(data_dir))
 
 
+# Silver tables stored in folders per value of a column, so that filters on it
+# skip whole folders; rows are clustered by the next column inside each file,
+# which tightens the Parquet min/max statistics used by pushed filters.
+SILVER_LAYOUT = {"sales": ("annee", "arrondissement"), "rents": ("annee", "arrondissement")}
+
+
 def store_silver(spark: SparkSession, data_dir: str, name: str, out_dir: str | None = None) -> DataFrame:
-    """Write one silver table (replacing it) and return the stored table."""
+    """Write one silver table (replacing it) and return the stored table, columns in their usual order.
+
+    Partitioned tables are sorted within each task before writing, not
+    shuffled: every task writes its own rows, one file per partition value.
+    """
     path = f"{output_dir(spark, data_dir, out_dir)}/silver/{name}"
-    write_parquet(city_build(spark, data_dir).silver(name), path)
-    return spark.read.parquet(path)
+    table = city_build(spark, data_dir).silver(name)
+    layout = SILVER_LAYOUT.get(name)
+    if layout:
+        write_parquet(table.sortWithinPartitions(*layout), path, partition_by=layout[:1])
+    else:
+        write_parquet(table, path)
+    return spark.read.schema(table.schema).parquet(path).select(*table.columns)
 
 
 SPATIAL_SILVER = ("green_spaces", "transit_stations", "facilities", "monuments", "restaurants", "health",
@@ -78,9 +93,10 @@ def publish_gold_zones(spark: SparkSession, data_dir: str, out_dir: str | None =
     build = CityBuild(spark, data_dir, silver_dir=silver_dir, like=city_build(spark, data_dir))
     gold = build.gold_zones
     with_geometry = build.zones_with_geometry()
-    write_geojson_features(with_geometry, f"{root}/gold/zones_geojson")
-    write_parquet(gold, f"{root}/gold/zones")
-    write_csv(gold, f"{root}/gold/zones_csv")
+    # one file each: the table has one row per district
+    write_geojson_features(with_geometry.coalesce(1), f"{root}/gold/zones_geojson")
+    write_parquet(gold.coalesce(1), f"{root}/gold/zones")
+    write_csv(gold.coalesce(1), f"{root}/gold/zones_csv")
     store = serving_store(spark, data_dir, out_dir)
     store.replace("gold_arrondissements", gold)
     store.replace("arrondissements", build.zones)
