@@ -59,7 +59,10 @@ class CityBuild:
 
     @cached_property
     def blocks(self) -> DataFrame:
-        return self._stored("blocks") or silver.silver_blocks(self.raw.blocks)
+        """Census-block polygons in WGS84, stored once (about a thousand rows, fixed)."""
+        from zonal.session import materialize
+
+        return self._stored("blocks") or materialize(silver.silver_blocks(self.raw.blocks))
 
     @cached_property
     def block_grid(self) -> ZoneGrid:
