@@ -226,3 +226,25 @@ def test_station_daily_availability_matches_brute_force(spark, sf001):
         assert r.nb_polls == len(vals)
         assert r.velos_moyen == pytest.approx(sum(v[1] for v in vals) / len(vals))
         assert r.places_moyen == pytest.approx(sum(v[2] for v in vals) / len(vals))
+
+
+def test_large_zone_side_is_shuffled_not_broadcast(spark):
+    zones = spark.createDataFrame(
+        [(1, json.dumps(SQUARE_WITH_HOLE)), (2, json.dumps(RIGHT_SQUARE)), (3, json.dumps(TRIANGLE))],
+        "zone int, g string",
+    ).select("zone", geometry_from_geojson("g").alias("geometry"))
+    small = ZoneGrid(zones, "zone", cell=3.0)
+    big = ZoneGrid(zones, "zone", cell=3.0, broadcast_limit=0)  # measured size is over the limit
+    pts = spark.createDataFrame([(i, float(x), float(y)) for i, (x, y) in enumerate(
+        [(1, 1), (15, 5), (10, 15), (5, 5), (10, 5), (3, 9.5)])], "id int, x double, y double")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = big.locate_points(pts, "x", "y", "zone")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" not in plan and "BroadcastNestedLoop" not in plan
+        got = sorted((r.id, r.zone) for r in joined.collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+    assert got == sorted((r.id, r.zone) for r in small.locate_points(pts, "x", "y", "zone").collect())
