@@ -34,10 +34,6 @@ PRICE_M2_BOUNDS = (500.0, 50000.0)
 
 
 # --- sales ---------------------------------------------------------------------------------
-def sales_is_city(raw: DataFrame, prefix: str = CITY_PREFIX):
-    return F.col("code_commune").startswith(prefix)
-
-
 def sales_steps(prefix: str = CITY_PREFIX, types=RESIDENTIAL_TYPES, max_area: float = MAX_AREA_M2,
                 bounds: tuple[float, float] = PRICE_M2_BOUNDS):
     """The cumulative cleaning filters of the sales, as ``(label, condition)`` pairs."""
