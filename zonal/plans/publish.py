@@ -29,23 +29,27 @@ def output_dir(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     return out_dir.rstrip("/") if out_dir else work_dir(spark, "zonal", data_key(data_dir))
 
 
-# Silver tables stored in folders per value of a column, so that filters on it
-# skip whole folders; rows are clustered by the next column inside each file,
-# which tightens the Parquet min/max statistics used by pushed filters.
-SILVER_LAYOUT = {"sales": ("annee", "arrondissement"), "rents": ("annee", "arrondissement")}
+# Silver tables stored in one folder per year, rows clustered by district inside
+# each file (tight Parquet min/max statistics for pushed filters). The large,
+# growing sales table is first range-partitioned on (year, district, sale id):
+# each task then writes one or two year folders instead of one file per year,
+# and the sale id lets a district-year holding a third of all lines spread over
+# many tasks.
+SILVER_LAYOUT = {
+    "sales": (("annee", "arrondissement"), ("annee", "arrondissement", "id_mutation")),
+    "rents": (("annee", "arrondissement"), None),
+}
 
 
 def store_silver(spark: SparkSession, data_dir: str, name: str, out_dir: str | None = None) -> DataFrame:
-    """Write one silver table (replacing it) and return the stored table, columns in their usual order.
-
-    Partitioned tables are sorted within each task before writing, not
-    shuffled: every task writes its own rows, one file per partition value.
-    """
+    """Write one silver table (replacing it) and return the stored table, columns in their usual order."""
     path = f"{output_dir(spark, data_dir, out_dir)}/silver/{name}"
     table = city_build(spark, data_dir).silver(name)
     layout = SILVER_LAYOUT.get(name)
     if layout:
-        write_parquet(table.sortWithinPartitions(*layout), path, partition_by=layout[:1])
+        cluster, ranges = layout
+        laid_out = table.repartitionByRange(*ranges) if ranges else table
+        write_parquet(laid_out.sortWithinPartitions(*cluster), path, partition_by=cluster[:1])
     else:
         write_parquet(table, path)
     return spark.read.schema(table.schema).parquet(path).select(*table.columns)
