@@ -140,10 +140,20 @@ def silver_zones(raw: DataFrame) -> DataFrame:
 
 
 def silver_blocks(raw: DataFrame, prefix: str = CITY_PREFIX) -> DataFrame:
-    """City census blocks, polygons converted from Lambert-93 to WGS84."""
+    """City census blocks, polygons converted from Lambert-93 to WGS84.
+
+    ``raw`` holds GeoJSON text in Lambert-93, or a geometry struct as read by
+    the shapefile source.
+    """
+    from pyspark.sql.types import StructType
+
+    if isinstance(raw.schema["geometry"].dataType, StructType):
+        geometry = F.col("geometry")
+    else:
+        geometry = geometry_from_geojson("geometry", srid=LAMBERT93, expected="Polygon")
     return raw.where(F.col("insee_com").startswith(prefix)).select(
-        "code_iris", "nom_iris", "insee_com", "nom_com",
-        reproject_to_wgs84(geometry_from_geojson("geometry", srid=LAMBERT93, expected="Polygon")).alias("geometry"),
+        *[F.col(c).alias(c) for c in ("code_iris", "nom_iris", "insee_com", "nom_com")],
+        reproject_to_wgs84(geometry).alias("geometry"),
     )
 
 
