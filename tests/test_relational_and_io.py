@@ -67,6 +67,7 @@ def test_flatten_records(spark):
 
 def test_csv_round_trip(spark, tmp_path):
     src = tmp_path / "in.csv"
+    # a small semicolon file made up for the test: a quoted separator and a decimal comma
     src.write_text('code;name;value\n01234;"a; b";1,5\n75101;c;2\n', encoding="utf-8")
     df = scan_csv(spark, str(src), sep=";")
     assert [tuple(r) for r in df.collect()] == [("01234", "a; b", "1,5"), ("75101", "c", "2")]
@@ -77,6 +78,7 @@ def test_csv_round_trip(spark, tmp_path):
 
 
 def test_geojson_round_trip(spark, tmp_path):
+    # two features made up for the test
     coll = {"type": "FeatureCollection", "features": [
         {"type": "Feature", "properties": {"c_ar": 1, "l_ar": "1er"},
          "geometry": {"type": "Polygon", "coordinates": [[[0, 0], [1, 0], [1, 1], [0, 0]]]}},

@@ -1,4 +1,4 @@
-"""Tabular queries give the same rows as their DuckDB reference statements."""
+"""Tabular queries give the same rows as their DuckDB statements."""
 
 import os
 
@@ -7,7 +7,7 @@ import pytest
 from tests.helpers import assert_same_rows, duckdb_rows
 from zonal import jobs
 from zonal.plans.build import CityBuild
-from zonal.plans.reference_sql import reference_sql
+from zonal.plans.sql_statements import sql_statement
 
 CASES = [
     ("silver_sales", "cleaned_sales"),
@@ -53,15 +53,15 @@ def _query(spark, data_dir, name):
 
 
 @pytest.mark.parametrize("name,sql", CASES)
-def test_matches_reference_sql(spark, sf001, name, sql):
+def test_matches_sql_statement(spark, sf001, name, sql):
     df = _query(spark, sf001, name)
-    names, expected = duckdb_rows(sf001, reference_sql(sql))
+    names, expected = duckdb_rows(sf001, sql_statement(sql))
     assert df.columns == names
     assert_same_rows(df.collect(), expected)
 
 
 @pytest.mark.parametrize("name,sql", CASES)
-def test_matches_reference_sql_on_odd_rows(spark, name, sql):
+def test_matches_sql_statement_on_odd_rows(spark, name, sql):
     from tests.conftest import data_root
 
     odd = os.path.join(os.path.dirname(data_root().rstrip("/")), "odd")
@@ -70,5 +70,5 @@ def test_matches_reference_sql_on_odd_rows(spark, name, sql):
     if not os.path.isdir(odd):
         pytest.skip("no odd-rows copy of the tables")
     df = _query(spark, odd, name)
-    names, expected = duckdb_rows(odd, reference_sql(sql))
+    names, expected = duckdb_rows(odd, sql_statement(sql))
     assert_same_rows(df.collect(), expected)

@@ -1,9 +1,9 @@
-"""Reference SQL of the tabular queries, for checking them against another engine.
+"""SQL statements that state the results of the tabular queries, for checking them in another engine.
 
 The ``sql/`` folder holds one DuckDB statement per result, named for what it
 computes, over views named like the raw tables (``mutations``, ``rent_refs``,
 ...). A file whose first line reads ``-- needs: a, b`` uses the cleaned tables
-defined by the files ``a.sql`` and ``b.sql``; :func:`reference_sql` prefixes
+defined by the files ``a.sql`` and ``b.sql``; :func:`sql_statement` prefixes
 them as common table expressions.
 """
 
@@ -25,7 +25,7 @@ def _needs(text: str) -> list[str]:
     return []
 
 
-def reference_sql(name: str) -> str:
+def sql_statement(name: str) -> str:
     """Standalone statement for ``name``, with the cleaned tables it needs inlined."""
     text = _read(name)
     ctes, seen = [], set()
