@@ -528,3 +528,9 @@ def block_price_to_income(spark, data_dir):
     """Block-level housing pressure: median price of 40 m² over the block's median income."""
     b = _b(spark, data_dir)
     return analysis.block_price_to_income(b.gold_blocks, b.income)
+
+
+def rent_to_income(spark, data_dir):
+    """Yearly rent of a 40 m² flat as a share of the district's median income."""
+    b = _b(spark, data_dir)
+    return analysis.rent_to_income(b.rents, b.gold_income)
