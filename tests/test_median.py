@@ -62,3 +62,18 @@ def test_distributed_plan_has_no_percentile(spark):
     df = spark.createDataFrame([(1, 1.0)], "k int, v double")
     plan = median_by(df, ["k"], {"m": "v"}, method="distributed")._jdf.queryExecution().optimizedPlan().toString()
     assert "percentile" not in plan.lower()
+
+
+def test_distributed_equals_in_memory_on_sales(spark, sf001):
+    from zonal.plans.build import CityBuild
+
+    sales = CityBuild(spark, sf001).sales
+    spec = {"prix": F.col("prix_m2"), "surface": F.col("surface_reelle_bati")}
+    keys = ["arrondissement", "annee"]
+    a = {(r.arrondissement, r.annee): (r.prix, r.surface)
+         for r in median_by(sales, keys, spec, method="distributed", partitions=16).collect()}
+    b = {(r.arrondissement, r.annee): (r.prix, r.surface)
+         for r in median_by(sales, keys, spec, method="in_memory").collect()}
+    assert a.keys() == b.keys() and len(a) > 100
+    for k in a:
+        assert a[k] == pytest.approx(b[k], rel=1e-12)
