@@ -78,6 +78,17 @@ def _median_builtin(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.where(F.col(_V).isNotNull()).groupBy(*keys).agg(F.median(_V).alias("_median"))
 
 
+def choose_method(df: DataFrame, method: str | None = None, in_memory_limit: int = IN_MEMORY_LIMIT) -> str:
+    """``in_memory`` or ``distributed``: the given method, the session setting, or a row count against the limit."""
+    if method is None:
+        method = df.sparkSession.conf.get("zonal.median.method", "auto")
+    if method not in ("auto", "distributed", "in_memory"):
+        raise ValueError("method must be 'auto', 'distributed' or 'in_memory'")
+    if method == "auto":
+        method = "in_memory" if df.count() <= in_memory_limit else "distributed"
+    return method
+
+
 def median_by(
     df: DataFrame,
     keys: Sequence[str],
@@ -93,14 +104,9 @@ def median_by(
     The result has ``keys`` plus one double column per entry and one row per group
     with at least one non-null value.
     """
-    if method is None:
-        method = df.sparkSession.conf.get("zonal.median.method", "auto")
-    if method not in ("auto", "distributed", "in_memory"):
-        raise ValueError("method must be 'auto', 'distributed' or 'in_memory'")
+    method = choose_method(df, method, in_memory_limit)
     if partitions is None:
         partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if method == "auto":
-        method = "in_memory" if df.count() <= in_memory_limit else "distributed"
 
     def median_long(long_df: DataFrame, long_keys: Sequence[str]) -> DataFrame:
         if method == "in_memory":
