@@ -68,16 +68,13 @@ def store_all_silver(
     at once and the scheduler overlaps them; the shared zone grid is built
     first, once.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
     build = city_build(spark, data_dir)
     if any(n in SPATIAL_SILVER for n in names):
         grid = build.district_grid  # built once, before the threads share it
         del grid
     for n in names:
         build.silver(n)  # plans are made in this thread; only the writes run in parallel
-    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        list(pool.map(lambda n: store_silver(spark, data_dir, n, out_dir), names))
+    _run_together([lambda n=n: store_silver(spark, data_dir, n, out_dir) for n in names], parallel)
     return f"{output_dir(spark, data_dir, out_dir)}/silver"
 
 
@@ -97,16 +94,27 @@ def publish_gold_zones(spark: SparkSession, data_dir: str, out_dir: str | None =
     build = CityBuild(spark, data_dir, silver_dir=silver_dir, like=city_build(spark, data_dir))
     gold = build.gold_zones
     with_geometry = build.zones_with_geometry()
-    # one file each: the table has one row per district
-    write_geojson_features(with_geometry.coalesce(1), f"{root}/gold/zones_geojson")
-    write_parquet(gold.coalesce(1), f"{root}/gold/zones")
-    write_csv(gold.coalesce(1), f"{root}/gold/zones_csv")
     store = serving_store(spark, data_dir, out_dir)
-    store.replace("gold_arrondissements", gold)
-    store.replace("arrondissements", build.zones)
+    # independent writes of a stored 20-row table, one file each, submitted together
+    _run_together([
+        lambda: write_geojson_features(with_geometry.coalesce(1), f"{root}/gold/zones_geojson"),
+        lambda: write_parquet(gold.coalesce(1), f"{root}/gold/zones"),
+        lambda: write_csv(gold.coalesce(1), f"{root}/gold/zones_csv"),
+        lambda: store.replace("gold_arrondissements", gold.coalesce(1)),
+        lambda: store.replace("arrondissements", build.zones.coalesce(1)),
+    ])
     return spark.read.parquet(f"{root}/gold/zones")
 
 
+def _run_together(tasks, parallel: int = 8) -> None:
+    """Run independent Spark writes from a few threads so that the scheduler overlaps them."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(tasks)))) as pool:
+        for future in [pool.submit(t) for t in tasks]:
+            future.result()
+
+
 def publish_gold_blocks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-block price table, loaded with block polygons into the serving store; returns it without geometry.
 
