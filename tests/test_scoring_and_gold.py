@@ -128,3 +128,37 @@ def test_noise_and_air_exposure(spark):
     r = silver.silver_air_exposure(air).first().asDict()
     assert r["arr_11_nb_personnes_no2"] == 1200.0 and r["arr_12_nb_personnes_no2"] == 30.0
     assert r["pm25_parisiens_depasse_vr"] == 5000.0 and r["no2_parisiens_depasse_vr"] == 7000.0
+
+
+def test_green_counts_named_spaces_but_adds_all_area(spark):
+    zones = spark.createDataFrame([(1,), (2,), (3,)], "arrondissement int")
+    # green-space rows made up for the test: one unnamed, one touching two districts
+    green = spark.createDataFrame(
+        [(1, "Parc", 100.0), (1, None, 50.0), (2, "Parc", 100.0), (None, "Loin", 7.0), (3, None, None)],
+        "arrondissement int, nom string, surface_m2 double",
+    )
+    trees = spark.createDataFrame([(1,), (1,), (None,)], "arrondissement int")
+    health = spark.createDataFrame([(2,)], "arrondissement int")
+    got = {r.arrondissement: r for r in gold.gold_green(zones, green, trees, health).collect()}
+    assert (got[1].nb_espaces_verts, got[1].surface_verte_m2, got[1].nb_arbres) == (1, 150.0, 2)
+    assert (got[2].nb_espaces_verts, got[2].surface_verte_m2, got[2].nb_arbres, got[2].nb_pros_sante) == (1, 100.0,
+                                                                                                       None, 1)
+    assert (got[3].nb_espaces_verts, got[3].surface_verte_m2) == (0, 0.0)
+
+
+def test_amenity_counts_are_null_when_absent(spark):
+    zones = spark.createDataFrame([(1,), (2,)], "arrondissement int")
+    fac = spark.createDataFrame([(1, "Commerces"), (1, "Commerces"), (2, "Enseignement"), (None, "Commerces")],
+                                "arrondissement int, domaine string")
+    empty = spark.createDataFrame([], "arrondissement int")
+    got = {r.arrondissement: r for r in gold.gold_amenities(zones, fac, empty, empty).collect()}
+    assert (got[1].nb_commerces, got[1].nb_scolaire, got[1].nb_restos_bars) == (2, None, None)
+    assert (got[2].nb_commerces, got[2].nb_scolaire) == (None, 1)
+
+
+def test_top_k_ties_keep_smaller_key(spark):
+    from zonal.operators.ranking import top_k
+
+    df = spark.createDataFrame([(3, 5), (1, 5), (2, 7), (4, 1)], "k int, n int")
+    out = top_k(df, [F.desc("n"), F.asc("k")], 3).collect()
+    assert [(r.rang, r.k) for r in out] == [(1, 2), (2, 1), (3, 3)]
