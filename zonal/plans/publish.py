@@ -125,15 +125,20 @@ def publish_gold_blocks(spark: SparkSession, data_dir: str, out_dir: str | None
     write_parquet(build.gold_blocks, f"{root}/gold/blocks")
     stored = spark.read.parquet(f"{root}/gold/blocks")
     served = stored.join(build.blocks.select("code_iris", "geometry"), "code_iris", "left")
-    serving_store(spark, data_dir, out_dir).replace("gold_iris", served)
-    with_sales = blocks_with_sales(stored).first()[0]
-    _log.info("block table: %d of %d blocks have sales", with_sales, stored.count())
+    counts = {}
+    _run_together([
+        lambda: serving_store(spark, data_dir, out_dir).replace("gold_iris", served),
+        lambda: counts.update(blocks_with_sales(stored).first().asDict()),
+    ])
+    _log.info("block table: %d of %d blocks have sales", counts["nb_blocks_with_sales"], counts["nb_blocks"])
     return stored
 
 
 def blocks_with_sales(gold_blocks: DataFrame) -> DataFrame:
-    """Number of blocks that have sales, reported after a block build."""
-    return gold_blocks.agg(F.count("prix_m2_median").alias("nb_blocks_with_sales"))
+    """Blocks loaded and blocks that have sales, reported after a block build."""
+    return gold_blocks.agg(
+        F.count(F.lit(1)).alias("nb_blocks"), F.count("prix_m2_median").alias("nb_blocks_with_sales")
+    )
 
 
 def zone_geojson_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
