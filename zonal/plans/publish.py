@@ -199,11 +199,11 @@ def full_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     root = output_dir(spark, data_dir, out_dir)
     silver_dir = store_all_silver(spark, data_dir, SILVER_TABLES, out_dir)
     entries = [("silver", n, f"{silver_dir}/{n}") for n in SILVER_TABLES]
-    serving_export(spark, data_dir, out_dir)
+    served = serving_export(spark, data_dir, out_dir)
     entries += [("gold", "zones", f"{root}/gold/zones"), ("gold", "blocks", f"{root}/gold/blocks")]
     build = CityBuild(spark, data_dir, silver_dir=silver_dir, like=city_build(spark, data_dir))
     profiles = analysis.zone_profiles(build.gold_zones)
     write_documents(profiles, f"{root}/export/zone_profiles", "arrondissement")
     write_parquet(profiles, f"{root}/export/zone_profiles_parquet")
     entries.append(("export", "zone_profiles", f"{root}/export/zone_profiles_parquet"))
-    return _manifest(spark, entries)
+    return _manifest(spark, entries).unionByName(served)
