@@ -534,3 +534,9 @@ def rent_to_income(spark, data_dir):
     """Yearly rent of a 40 m² flat as a share of the district's median income."""
     b = _b(spark, data_dir)
     return analysis.rent_to_income(b.rents, b.gold_income)
+
+
+def price_to_rent(spark, data_dir):
+    """Years of rent that buy a flat, per district and year."""
+    b = _b(spark, data_dir)
+    return analysis.price_to_rent(b.sales, b.rents)
