@@ -33,6 +33,7 @@ CASES = [
     ("price_by_rooms", "median_price_by_district_and_rooms"),
     ("rent_to_income", "rent_effort_by_district_and_year"),
     ("price_to_rent", "years_of_rent_by_district_and_year"),
+    ("social_housing_share", "social_dwellings_per_area_and_sales"),
     ("gold_prices", "district_prices"),
     ("gold_rents", "latest_year_rents_by_district"),
     ("gold_social_housing", "social_dwellings_by_district"),

@@ -540,3 +540,9 @@ def price_to_rent(spark, data_dir):
     """Years of rent that buy a flat, per district and year."""
     b = _b(spark, data_dir)
     return analysis.price_to_rent(b.sales, b.rents)
+
+
+def social_housing_share(spark, data_dir):
+    """Financed social dwellings per district, per km² and per thousand sale lines."""
+    b = _b(spark, data_dir)
+    return analysis.social_housing_share(b.zones, b.social_housing, b.sales)
