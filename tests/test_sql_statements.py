@@ -94,3 +94,12 @@ def test_distributed_medians_match_sql_statement(spark, sf001, name, sql):
         spark.conf.unset("zonal.median.method")
     _, expected = duckdb_rows(sf001, sql_statement(sql))
     assert_same_rows(rows, expected)
+
+
+@pytest.mark.parametrize("name,sql", [("silver_sales", "cleaned_sales"), ("silver_rents", "cleaned_rents"),
+                                      ("silver_crime", "crime_rates_by_year")])
+def test_stored_silver_tables_match_sql_statement(spark, sf001, name, sql):
+    stored = getattr(jobs, name)(spark, sf001)  # written (year-partitioned where laid out) and read back
+    names, expected = duckdb_rows(sf001, sql_statement(sql))
+    assert stored.columns == names
+    assert_same_rows(stored.collect(), expected)
