@@ -21,59 +21,61 @@ BROADCAST_LINES = 1_000_000
 
 
 def word_frequencies(docs: DataFrame, text: str) -> Column:
-    """An array that holds, for each hash bucket, a step from 0 to 127 for how often its words occur in all texts."""
-    bucket = F.pmod(F.xxhash64("word"), F.lit(BUCKETS)).cast("int").alias("bucket")
+    """An array that holds, for each hash bucket, a step from 0 to 127 for how often its words occur in all texts.
+
+    Steps are stored in the upper bits of a long number.
+    """
+    bucket = F.hash("word").bitwiseAND(F.lit(BUCKETS - 1)).alias("bucket")
     counts = docs.select(F.explode(words(F.lower(text))).alias("word")).groupBy(bucket).agg(F.count("*").alias("n"))
     steps = ["0"] * BUCKETS
     for r in counts.select("bucket", F.least(F.lit(127), F.floor(4 * F.log2("n"))).alias("step")).collect():
-        steps[r["bucket"]] = str(r["step"])
-    return F.split(F.lit(",".join(steps)), ",").cast("array<int>")
+        steps[r["bucket"]] = str(r["step"] << 56)
+    return F.split(F.lit(",".join(steps)), ",").cast("array<long>")
 
 
-def line_sets(docs: DataFrame, key: str, text: str, frequencies: Column, least_words: int) -> DataFrame:
+def split_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """Lines of all documents with a key as rows (doc, line, body), in lower case."""
+    return docs.where(F.col(key).isNotNull()).select(
+        F.col(key).alias("doc"), F.posexplode(F.split(F.lower(text), "\n")).alias("line", "body"))
+
+
+def line_sets(lines: DataFrame, frequencies: Column, least_words: int) -> DataFrame:
     """Lines (doc, line) with at least ``least_words`` different words, as ``tokens``.
 
     A token is a word's hash below its frequency step, so that sorted tokens run from rare to frequent.
     """
-    def token(word: Column) -> Column:
-        h = F.xxhash64(word)
-        step = F.get(frequencies, F.pmod(h, F.lit(BUCKETS)).cast("int")).cast("long")
-        return F.shiftleft(step, 56).bitwiseOR(h.bitwiseAND(F.lit((1 << 56) - 1)))
-
-    split = docs.where(F.col(key).isNotNull()).select(
-        F.col(key).alias("doc"), F.posexplode(F.split(F.lower(text), "\n")).alias("line", "body"))
-    return split.select("doc", "line", words(F.col("body")).alias("_words")).where(F.size("_words") >= least_words).select(
+    step = lambda w: F.get(frequencies, F.hash(w).bitwiseAND(F.lit(BUCKETS - 1)))
+    token = lambda w: step(w).bitwiseOR(F.shiftrightunsigned(F.xxhash64(w), 8))
+    return lines.select("doc", "line", words(F.col("body")).alias("_words")).where(F.size("_words") >= least_words).select(
         "doc", "line", F.sort_array(F.array_distinct(F.transform("_words", token))).alias("tokens")).where(
         F.size("tokens") >= least_words)
 
 
-def _earlier(a: str, b: str) -> Column:
-    return F.struct(f"{a}.doc", f"{a}.line") < F.struct(f"{b}.doc", f"{b}.line")
-
-
 def _may_match(a: str, b: str, similarity: float) -> Column:
-    """What a pair that meets at a prefix word must fulfil to reach the similarity: order, length, position, parity map."""
+    """Whether lines may reach the similarity by their numbers of words and the parity maps of these."""
     n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
-    shared = F.ceil(similarity / (1 + similarity) * (n + m) - 1e-9)
-    return (
-        _earlier(a, b) & (n >= similarity * m - 1e-9) & (m >= similarity * n - 1e-9)
-        & (1 + F.least(n - F.col(f"{a}.at"), m - F.col(f"{b}.at")) - 1 >= shared)
-        & (F.bit_count(F.col(f"{a}.parity").bitwiseXOR(F.col(f"{b}.parity"))) <= n + m - 2 * shared))
+    apart = F.bit_count(F.col(f"{a}.parity").bitwiseXOR(F.col(f"{b}.parity")))
+    return (n >= similarity * m - 1e-9) & (m >= similarity * n - 1e-9) & (apart <= n + m - 2 * _shared(n, m, similarity))
+
+
+def _shared(n: Column, m: Column, similarity: float) -> Column:
+    """Least number of common words of sets of n and m words with the given similarity."""
+    return F.ceil(similarity / (1 + similarity) * (n + m) - 1e-9)
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, key: str, text: str, frequencies: Column, least: int, similarity: float) -> DataFrame:
-    """Lines (doc, line) of ``pairs`` (a, b) whose earlier line a is similar enough to them by their full word sets."""
+    """Lines (struct ``id``) whose partner in ``pairs`` (early, late) is similar enough by the full word sets."""
     pairs = stored(pairs, "line-pairs")
-    ids = stored(pairs.select("a.*").union(pairs.select("b.*")).distinct(), "pair-lines")
-    few = ids.count() <= BROADCAST_LINES
-    hint = F.broadcast if few else lambda df: df
+    ids = stored(pairs.select("early.*").union(pairs.select("late.*")).distinct(), "pair-lines")
+    hint = F.broadcast if ids.count() <= BROADCAST_LINES else lambda df: df
     own = docs.join(hint(ids.select(F.col("doc").alias(key)).distinct()), key, "left_semi")
-    sets = stored(line_sets(own, key, text, frequencies, least).join(hint(ids), ["doc", "line"], "left_semi").select(
-        F.struct("doc", "line").alias("id"), "tokens"), "pair-sets")
-    both = pairs.join(sets.select(F.col("id").alias("a"), F.col("tokens").alias("ta")), "a").join(
-        sets.select(F.col("id").alias("b"), F.col("tokens").alias("tb")), "b")
-    common = F.size(F.array_intersect("ta", "tb"))
-    return both.where(common >= similarity * (F.size("ta") + F.size("tb") - common) - 1e-9).select("b.*").distinct()
+    lines = split_lines(own, key, text).join(hint(ids), ["doc", "line"], "left_semi")
+    sets = stored(line_sets(lines, frequencies, least).select(F.struct("doc", "line").alias("id"), "tokens"), "pair-sets")
+    both = pairs.join(sets.select(F.col("id").alias("early"), F.col("tokens").alias("a")), "early").join(
+        sets.select(F.col("id").alias("late"), F.col("tokens").alias("b")), "late")
+    common = F.size(F.array_intersect("a", "b"))
+    return both.where(common >= similarity * (F.size("a") + F.size("b") - common) - 1e-9).select(
+        F.col("late").alias("id")).distinct()
 
 
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = 0.8, least_words: int = 5) -> DataFrame:
@@ -86,29 +88,42 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", sim
     frequencies = word_frequencies(docs, text)
     tokens, n = F.col("tokens"), F.size("tokens")
     parity = F.aggregate(tokens, F.lit(0).cast("long"), lambda s, t: s.bitwiseXOR(F.call_function(
-        "shiftleft", F.lit(1).cast("long"), F.pmod(t, F.lit(64)).cast("int"))))
-    lines = stored(line_sets(docs, key, text, frequencies, least_words).select(
+        "shiftleft", F.lit(1).cast("long"), t.bitwiseAND(F.lit(63)).cast("int"))))
+    prefix = F.slice(tokens, F.lit(1), (n - F.ceil(similarity * n - 1e-9) + 1).cast("int"))
+    lines = stored(line_sets(split_lines(docs, key, text), frequencies, least_words).select(
         "doc", "line", n.alias("n"), F.xxhash64("tokens").alias("set"), parity.alias("parity"),
-        F.slice(tokens, F.lit(1), (n - F.ceil(similarity * n - 1e-9) + 1).cast("int")).alias("prefix")), "lines")
+        F.transform(prefix, lambda t: F.shiftright(t, 32).cast("int")).alias("prefix")), "lines")
 
     same = ["set", "n", "parity"]  # equal word sets; their first line stands for all
     sets = stored(lines.groupBy(*same).agg(
         F.min(F.struct("doc", "line")).alias("id"), F.first("prefix").alias("prefix")), "line-sets")
-    meets = sets.select("id.doc", "id.line", "n", "parity", F.posexplode("prefix").alias("at", "token"))
-
-    # Most near copies resemble the first line that has the same rare word. Matching those first
-    # keeps the join of the rest from pairing all lines of a large group with each other.
-    leaders = meets.groupBy("token").agg(F.min(F.struct("doc", "line", "n", "parity", "at")).alias("first")).select("token", "first.*")
-    pair = F.struct("a.doc", "a.line").alias("a"), F.struct("b.doc", "b.line").alias("b")
     check = lambda pairs: _verified(pairs, docs, key, text, frequencies, least_words, similarity)
-    led = leaders.alias("a").join(meets.alias("b"), (F.col("a.token") == F.col("b.token")) & _may_match("a", "b", similarity))
-    found = stored(check(led.select(*pair).distinct()), "led-lines")
-    rest = meets.join(found, ["doc", "line"], "left_anti")
-    other = meets.alias("a").join(rest.alias("b"), (F.col("a.token") == F.col("b.token")) & _may_match("a", "b", similarity))
-    found = found.union(check(other.select(*pair).distinct()))
-
-    late = sets.join(found.select(F.struct("doc", "line").alias("id"), F.lit(True).alias("late")), "id", "left")
-    return lines.join(late.select(*same, "id", "late"), same).where(
+
+    # Most near copies resemble the first line that shares a pair of their rarest words. Finding those first
+    # keeps the full join from pairing all lines of a large group with each other.
+    rare = F.array(*(F.xxhash64(F.lit(i), F.get("prefix", F.lit(i)), F.get("prefix", F.lit(i + 1))) for i in (0, 2, 4)))
+    keyed = sets.select("id", "n", "parity", F.explode(rare).alias("pair"))
+    leaders = keyed.groupBy("pair").agg(F.min(F.struct("id", "n", "parity")).alias("first"), F.count("*").alias("many")).where(
+        "many > 1").select("pair", "first.*")
+    led = leaders.alias("a").join(keyed.alias("b"), (F.col("a.pair") == F.col("b.pair")) & (F.col("a.id") < F.col("b.id")) & _may_match("a", "b", similarity))
+    found = stored(check(led.select(F.col("a.id").alias("early"), F.col("b.id").alias("late")).distinct()), "led-lines")
+
+    # The longer line of a pair shares one of its whole prefix; the shorter one, one of a prefix that
+    # is as short as two lines of its own length would need.
+    meets = sets.join(found.withColumn("done", F.lit(True)), "id", "left").select(
+        "id", "n", "parity", F.coalesce("done", F.lit(False)).alias("done"), F.posexplode("prefix").alias("at", "token"))
+    n, m = F.col("a.n"), F.col("b.n")
+    first_is_early = F.col("a.id") < F.col("b.id")
+    short = meets.where(F.col("at") <= F.col("n") - _shared(F.col("n"), F.col("n"), similarity))
+    joined = meets.alias("a").join(short.alias("b"), (
+        (F.col("a.token") == F.col("b.token")) & ((n > m) | ((n == m) & first_is_early)) & _may_match("a", "b", similarity)
+        & (F.least(n - F.col("a.at"), m - F.col("b.at")) >= _shared(n, m, similarity))
+        & ~F.when(first_is_early, F.col("b.done")).otherwise(F.col("a.done"))))
+    other = joined.select(F.least("a.id", "b.id").alias("early"), F.greatest("a.id", "b.id").alias("late")).distinct()
+    found = found.union(check(other)).withColumn("late", F.lit(True))
+
+    late = sets.select(*same, "id").join(found, "id", "left")
+    return lines.select("doc", "line", *same).join(late, same).where(
         F.col("late") | (F.struct("doc", "line") != F.col("id"))).select("doc", "line")
 
 

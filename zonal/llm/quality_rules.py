@@ -22,6 +22,8 @@ from zonal.llm.common import stored, words
 #: and one repeated line would reject a document.
 SPREAD_FLOOR = {"x_words": 0.5, "x_word_length": 0.1, "x_symbols": 0.02, "x_dup_lines": 0.5, "x_repeats": 0.1}
 AXES = tuple(SPREAD_FLOOR)
+#: Largest number of groups whose estimates are broadcast; more are joined by shuffle.
+BROADCAST_GROUPS = 100_000
 
 
 def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -146,14 +148,16 @@ def judge_documents(
     pairs = passed.groupBy("_pair").agg(F.count("*").alias("_n"))
     alone = F.col("_n") >= min_group
     langs = pairs.where(~alone).groupBy(F.col("_pair.a").alias("_a")).agg(F.sum("_n").alias("_in_lang"))
+    few = pairs.count() <= BROADCAST_GROUPS
+    small = F.broadcast if few else lambda df: df  # keeps a large group's rows where they are
     groups = pairs.join(langs, F.col("_pair.a").eqNullSafe(F.col("_a")), "left").select(
         F.xxhash64("_pair").alias("_key"),
         F.when(alone, F.to_json("_pair")).when(F.col("_in_lang") >= min_group, F.to_json(F.struct("_pair.a")))
         .otherwise("rest").alias("_group"))
-    points = passed.select(F.xxhash64("_pair").alias("_key"), *AXES).join(groups, "_key").drop("_key")
+    points = passed.select(F.xxhash64("_pair").alias("_key"), *AXES).join(small(groups), "_key").drop("_key")
 
     middle = points.groupBy("_group").agg(*(F.percentile_approx(x, 0.5, 1000).alias(f"m_{x}") for x in AXES))
-    spread = points.join(middle, "_group").groupBy("_group").agg(
+    spread = points.join(small(middle), "_group").groupBy("_group").agg(
         *(F.first(f"m_{x}").alias(f"m_{x}") for x in AXES),
         *((1.4826 * F.percentile_approx(F.abs(F.col(x) - F.col(f"m_{x}")), 0.5, 1000)).alias(f"s_{x}") for x in AXES))
     estimate = spread.select(
@@ -162,16 +166,16 @@ def judge_documents(
           for i, x in enumerate(AXES) for j in range(i + 1)))
     for _ in range(steps):
         estimate = stored(estimate, "estimate")
-        near = _with_distance(points, estimate)
+        near = _with_distance(points, small(estimate))
         bound = near.groupBy("_group").agg(F.percentile_approx("_d2", core_share, 1000).alias("_bound"))
-        estimate = _estimate(near.join(bound, "_group").where(F.col("_d2") <= F.col("_bound")))
+        estimate = _estimate(near.join(small(bound), "_group").where(F.col("_d2") <= F.col("_bound")))
     estimate = stored(estimate, "estimate")
 
     # The core of a normal population has a smaller spread than the whole; this factor makes up for it.
     p = len(AXES)
     shrunk = _share_below(chi_squared_quantile(core_share, p), p + 2) / core_share
     judged = _with_distance(
-        passed.select("*", F.xxhash64("_pair").alias("_key")).join(groups, "_key").drop("_key"), estimate)
+        passed.select("*", F.xxhash64("_pair").alias("_key")).join(small(groups), "_key").drop("_key"), small(estimate))
     limit = chi_squared_quantile(1 - tail, p)
     distance = F.sqrt(F.col("_d2") * shrunk)
     out = [c for c in table.columns if c not in {"_pair", *AXES}]
