@@ -16,8 +16,8 @@ from zonal.llm.common import stored, words
 
 #: Word counts are kept for this many hash buckets, a table of fixed size whatever the vocabulary.
 BUCKETS = 1 << 16
-#: Largest number of line ids that are broadcast; more are joined by shuffle.
-BROADCAST_LINES = 1_000_000
+#: Largest number of ids of lines or documents that are broadcast; more are joined by shuffle.
+BROADCAST_ROWS = 1_000_000
 
 
 def word_frequencies(docs: DataFrame, text: str) -> Column:
@@ -39,23 +39,26 @@ def split_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
         F.col(key).alias("doc"), F.posexplode(F.split(F.lower(text), "\n")).alias("line", "body"))
 
 
-def line_sets(lines: DataFrame, frequencies: Column, least_words: int) -> DataFrame:
-    """Lines (doc, line) with at least ``least_words`` different words, as ``tokens``.
+def line_sets(lines: DataFrame, frequencies: Column) -> DataFrame:
+    """The set of words of each line (doc, line), as ``tokens``.
 
     A token is a word's hash below its frequency step, so that sorted tokens run from rare to frequent.
     """
     step = lambda w: F.get(frequencies, F.hash(w).bitwiseAND(F.lit(BUCKETS - 1)))
     token = lambda w: step(w).bitwiseOR(F.shiftrightunsigned(F.xxhash64(w), 8))
-    return lines.select("doc", "line", words(F.col("body")).alias("_words")).where(F.size("_words") >= least_words).select(
-        "doc", "line", F.sort_array(F.array_distinct(F.transform("_words", token))).alias("tokens")).where(
-        F.size("tokens") >= least_words)
+    return lines.select("doc", "line", F.sort_array(F.array_distinct(
+        F.transform(words(F.col("body")), lambda w: token(w)))).alias("tokens"))
 
 
 def _may_match(a: str, b: str, similarity: float) -> Column:
     """Whether lines may reach the similarity by their numbers of words and the parity maps of these."""
     n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
-    apart = F.bit_count(F.col(f"{a}.parity").bitwiseXOR(F.col(f"{b}.parity")))
-    return (n >= similarity * m - 1e-9) & (m >= similarity * n - 1e-9) & (apart <= n + m - 2 * _shared(n, m, similarity))
+    return (n >= similarity * m - 1e-9) & (m >= similarity * n - 1e-9) & (_apart(a, b) <= n + m - 2 * _shared(n, m, similarity))
+
+
+def _apart(a: str, b: str) -> Column:
+    """Number of differing bits of the parity maps; sets differ in at least as many words."""
+    return F.bit_count(F.col(f"{a}.parity").bitwiseXOR(F.col(f"{b}.parity")))
 
 
 def _shared(n: Column, m: Column, similarity: float) -> Column:
@@ -63,19 +66,28 @@ def _shared(n: Column, m: Column, similarity: float) -> Column:
     return F.ceil(similarity / (1 + similarity) * (n + m) - 1e-9)
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, key: str, text: str, frequencies: Column, least: int, similarity: float) -> DataFrame:
-    """Lines (struct ``id``) whose partner in ``pairs`` (early, late) is similar enough by the full word sets."""
-    pairs = stored(pairs, "line-pairs")
+def _verified(pairs: DataFrame, docs: DataFrame, key: str, text: str, frequencies: Column, similarity: float) -> DataFrame:
+    """Lines (struct ``id``) with a partner in ``pairs`` (early, late, apart) that is similar enough by the full word sets.
+
+    Each line is first compared with the partner whose parity map is nearest, and only if that fails with the others.
+    """
+    pairs = stored(pairs.groupBy("early", "late").agg(F.min("apart").alias("apart")), "line-pairs")
     ids = stored(pairs.select("early.*").union(pairs.select("late.*")).distinct(), "pair-lines")
-    hint = F.broadcast if ids.count() <= BROADCAST_LINES else lambda df: df
+    hint = F.broadcast if ids.count() <= BROADCAST_ROWS else lambda df: df
     own = docs.join(hint(ids.select(F.col("doc").alias(key)).distinct()), key, "left_semi")
     lines = split_lines(own, key, text).join(hint(ids), ["doc", "line"], "left_semi")
-    sets = stored(line_sets(lines, frequencies, least).select(F.struct("doc", "line").alias("id"), "tokens"), "pair-sets")
-    both = pairs.join(sets.select(F.col("id").alias("early"), F.col("tokens").alias("a")), "early").join(
-        sets.select(F.col("id").alias("late"), F.col("tokens").alias("b")), "late")
-    common = F.size(F.array_intersect("a", "b"))
-    return both.where(common >= similarity * (F.size("a") + F.size("b") - common) - 1e-9).select(
-        F.col("late").alias("id")).distinct()
+    sets = stored(line_sets(lines, frequencies).select(F.struct("doc", "line").alias("id"), "tokens"), "pair-sets")
+
+    def similar(some: DataFrame) -> DataFrame:
+        both = some.join(sets.select(F.col("id").alias("early"), F.col("tokens").alias("a")), "early").join(
+            sets.select(F.col("id").alias("late"), F.col("tokens").alias("b")), "late")
+        common = F.size(F.array_intersect("a", "b"))
+        return both.where(common >= similarity * (F.size("a") + F.size("b") - common) - 1e-9).select("late").distinct()
+
+    nearest = pairs.groupBy("late").agg(F.min(F.struct("apart", "early")).alias("best")).select("late", "best.early")
+    found = stored(similar(nearest), "nearest")
+    others = pairs.select("early", "late").join(found, "late", "left_anti").join(nearest, ["late", "early"], "left_anti")
+    return found.union(similar(others)).withColumnRenamed("late", "id")
 
 
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = 0.8, least_words: int = 5) -> DataFrame:
@@ -90,23 +102,23 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", sim
     parity = F.aggregate(tokens, F.lit(0).cast("long"), lambda s, t: s.bitwiseXOR(F.call_function(
         "shiftleft", F.lit(1).cast("long"), t.bitwiseAND(F.lit(63)).cast("int"))))
     prefix = F.slice(tokens, F.lit(1), (n - F.ceil(similarity * n - 1e-9) + 1).cast("int"))
-    lines = stored(line_sets(split_lines(docs, key, text), frequencies, least_words).select(
+    lines = stored(line_sets(split_lines(docs, key, text), frequencies).select(
         "doc", "line", n.alias("n"), F.xxhash64("tokens").alias("set"), parity.alias("parity"),
-        F.transform(prefix, lambda t: F.shiftright(t, 32).cast("int")).alias("prefix")), "lines")
+        F.transform(prefix, lambda t: F.shiftright(t, 32).cast("int")).alias("prefix")), "lines").where(F.col("n") >= least_words)
 
     same = ["set", "n", "parity"]  # equal word sets; their first line stands for all
     sets = stored(lines.groupBy(*same).agg(
         F.min(F.struct("doc", "line")).alias("id"), F.first("prefix").alias("prefix")), "line-sets")
-    check = lambda pairs: _verified(pairs, docs, key, text, frequencies, least_words, similarity)
+    check = lambda pairs: _verified(pairs, docs, key, text, frequencies, similarity)
 
     # Most near copies resemble the first line that shares a pair of their rarest words. Finding those first
     # keeps the full join from pairing all lines of a large group with each other.
-    rare = F.array(*(F.xxhash64(F.lit(i), F.get("prefix", F.lit(i)), F.get("prefix", F.lit(i + 1))) for i in (0, 2, 4)))
+    rare = F.array(*(F.xxhash64(F.get("prefix", F.lit(i)), F.get("prefix", F.lit(i + 1))) for i in range(4)))
     keyed = sets.select("id", "n", "parity", F.explode(rare).alias("pair"))
     leaders = keyed.groupBy("pair").agg(F.min(F.struct("id", "n", "parity")).alias("first"), F.count("*").alias("many")).where(
         "many > 1").select("pair", "first.*")
     led = leaders.alias("a").join(keyed.alias("b"), (F.col("a.pair") == F.col("b.pair")) & (F.col("a.id") < F.col("b.id")) & _may_match("a", "b", similarity))
-    found = stored(check(led.select(F.col("a.id").alias("early"), F.col("b.id").alias("late")).distinct()), "led-lines")
+    found = stored(check(led.select(F.col("a.id").alias("early"), F.col("b.id").alias("late"), _apart("a", "b").alias("apart"))), "led-lines")
 
     # The longer line of a pair shares one of its whole prefix; the shorter one, one of a prefix that
     # is as short as two lines of its own length would need.
@@ -119,7 +131,7 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", sim
         (F.col("a.token") == F.col("b.token")) & ((n > m) | ((n == m) & first_is_early)) & _may_match("a", "b", similarity)
         & (F.least(n - F.col("a.at"), m - F.col("b.at")) >= _shared(n, m, similarity))
         & ~F.when(first_is_early, F.col("b.done")).otherwise(F.col("a.done"))))
-    other = joined.select(F.least("a.id", "b.id").alias("early"), F.greatest("a.id", "b.id").alias("late")).distinct()
+    other = joined.select(F.least("a.id", "b.id").alias("early"), F.greatest("a.id", "b.id").alias("late"), _apart("a", "b").alias("apart"))
     found = found.union(check(other)).withColumn("late", F.lit(True))
 
     late = sets.select(*same, "id").join(found, "id", "left")
@@ -136,8 +148,10 @@ def remove_repeated_lines(
     with a null key are left alone; rows that share a key lose the lines that any of them loses. A column named
     ``removed_lines`` is replaced.
     """
-    removed = repeated_lines(docs, key, text, similarity, least_words).groupBy(F.col("doc").alias("_doc")).agg(
-        F.sort_array(F.collect_set("line")).alias("removed_lines"))
+    removed = stored(repeated_lines(docs, key, text, similarity, least_words).groupBy(F.col("doc").alias("_doc")).agg(
+        F.sort_array(F.collect_set("line")).alias("removed_lines")), "removed-lines")
+    few = removed.agg(F.sum(F.size("removed_lines") + 1)).first()[0] or 0
+    removed = F.broadcast(removed) if few <= BROADCAST_ROWS else removed
     joined = docs.drop("removed_lines").join(removed, F.col(key) == F.col("_doc"), "left").drop("_doc")
     kept = F.filter(F.split(text, "\n"), lambda x, i: ~F.array_contains("removed_lines", i))
     return joined.withColumn(text, F.when(F.col("removed_lines").isNull(), F.col(text)).otherwise(
