@@ -17,8 +17,8 @@ def _python_medians(rows):
     return {k: statistics.median(vs) for k, vs in groups.items()}
 
 
-@pytest.mark.parametrize("method", ["distributed", "in_memory"])
-def test_median_matches_python(spark, method):
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_median_matches_python(spark, reuse):
     rnd = random.Random(7)
     rows = []
     for k in [None, 1, 2, 3, 4]:
@@ -28,7 +28,11 @@ def test_median_matches_python(spark, method):
     rows += [(2, None), (5, None)]  # a group with only NULL values has no median
     rows += [(3, 7.0)] * 400  # a hot repeated value
     df = spark.createDataFrame(rows, "k int, v double")
-    got = {r.k: r.m for r in median_by(df, ["k"], {"m": "v"}, method=method, partitions=6).collect()}
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        got = {r.k: r.m for r in median_by(df, ["k"], {"m": "v"}).collect()}
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
     expected = _python_medians(rows)
     assert set(got) == set(expected)
     for k, m in expected.items():
@@ -37,15 +41,14 @@ def test_median_matches_python(spark, method):
 
 def test_median_of_1_2_3_10_interpolates(spark):
     df = spark.createDataFrame([(1, x) for x in (1.0, 2.0, 3.0, 10.0)], "k int, v double")
-    for method in ("distributed", "in_memory"):
-        assert median_by(df, ["k"], {"m": "v"}, method=method).first().m == 2.5
+    assert median_by(df, ["k"], {"m": "v"}).first().m == 2.5
 
 
 def test_several_medians_and_filters_in_one_pass(spark):
     rows = [(k, y, float(v)) for k in (1, 2) for y in (2021, 2024) for v in range(k * 10 + y % 7)]
     df = spark.createDataFrame(rows, "k int, y int, v double")
     spec = {"all": F.col("v"), "y21": F.when(F.col("y") == 2021, F.col("v")), "double": F.col("v") * 2}
-    got = {r.k: r for r in median_by(df, ["k"], spec, method="distributed", partitions=3).collect()}
+    got = {r.k: r for r in median_by(df, ["k"], spec).collect()}
     for k in (1, 2):
         vals = [v for kk, _, v in rows if kk == k]
         assert got[k]["all"] == statistics.median(vals)
@@ -55,25 +58,12 @@ def test_several_medians_and_filters_in_one_pass(spark):
 
 def test_global_median(spark):
     df = spark.createDataFrame([(float(x),) for x in range(1, 102)], "v double")
-    assert median_by(df, [], {"m": "v"}, method="distributed", partitions=4).first().m == 51.0
+    assert median_by(df, [], {"m": "v"}).first().m == 51.0
 
 
-def test_distributed_plan_has_no_percentile(spark):
-    df = spark.createDataFrame([(1, 1.0)], "k int, v double")
-    plan = median_by(df, ["k"], {"m": "v"}, method="distributed")._jdf.queryExecution().optimizedPlan().toString()
-    assert "percentile" not in plan.lower()
-
-
-def test_distributed_equals_in_memory_on_sales(spark, sf001):
-    from zonal.plans.build import CityBuild
-
-    sales = CityBuild(spark, sf001).sales
-    spec = {"prix": F.col("prix_m2"), "surface": F.col("surface_reelle_bati")}
-    keys = ["arrondissement", "annee"]
-    a = {(r.arrondissement, r.annee): (r.prix, r.surface)
-         for r in median_by(sales, keys, spec, method="distributed", partitions=16).collect()}
-    b = {(r.arrondissement, r.annee): (r.prix, r.surface)
-         for r in median_by(sales, keys, spec, method="in_memory").collect()}
-    assert a.keys() == b.keys() and len(a) > 100
-    for k in a:
-        assert a[k] == pytest.approx(b[k], rel=1e-12)
+def test_median_of_many_values_equals_the_built_in_aggregate(spark):
+    wide = spark.range(400_000).select((F.col("id") % 3).alias("k"), F.rand(5).alias("v"))
+    skewed = wide.select(F.lit(9).cast("long").alias("k"), F.floor(F.col("v") * 4).cast("double").alias("v"))
+    df = wide.union(skewed)
+    got = {r.k: r.m for r in median_by(df, ["k"], {"m": "v"}).collect()}
+    assert got == {r.k: r.m for r in df.groupBy("k").agg(F.median("v").alias("m")).collect()}

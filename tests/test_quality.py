@@ -17,11 +17,13 @@ def test_table_stats(spark, sf001):
     assert sizes == sorted(sizes, reverse=True)
 
 
-def test_catalogue_counts(spark, sf001):
-    rows = {r.id: r for r in jobs.data_catalog(spark, sf001).collect()}
-    assert len(rows) == len(SOURCES)
+def test_catalogue_counts_and_tags(spark, sf001):
+    rows = {r.source: r for r in jobs.data_catalog(spark, sf001).collect()}
+    assert set(rows) == set(SOURCES)
     con = duckdb.connect()
-    for sid, _, _, _, _, _, _, table, layer in SOURCES:
+    for name in SOURCES:
+        table, _, layer = name.partition("/")
         where = f" WHERE dataset = '{layer}'" if layer else ""
         n = con.execute(f"SELECT count(*) FROM '{sf001}/{table}.parquet'{where}").fetchone()[0]
-        assert rows[sid].nb_lignes == n
+        assert rows[name].rows == n
+    assert "valeur_fonciere" in rows["mutations"].tags and "capacity" in rows["opendata_records/bike_stations"].tags

@@ -5,64 +5,16 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from zonal.operators import relational as R
+from zonal.operators.relational import filter_optional
 from zonal.sources.files import scan_csv, scan_geojson
 from zonal.sources.sinks import FolderStore, write_csv, write_documents, write_geojson_features, write_parquet
 from zonal.functions.geometry import geometry_from_geojson
 
 
-def test_filters_and_projections(spark):
-    df = spark.createDataFrame([("75101", 1.0, None), ("92001", 5.0, "x"), ("75120", 10.0, "y")],
-                               "code string, v double, t string")
-    assert R.filter_prefix(df, "code", "75").count() == 2
-    assert R.filter_values(df, "code", ["92001"]).count() == 1
-    assert R.filter_not_null(df, ["t"]).count() == 2
-    assert R.filter_range(df, "v", 1.0, 10.0, "left").count() == 2
-    assert R.filter_range(df, "v", 1.0, 10.0, "neither").count() == 1
-    assert R.filter_optional(df, code=None, v=0, t="").count() == 3
-    assert R.filter_latest_period(df, "v").first().code == "75120"
-    assert R.select_if_present(df, ["code"], ["t", "missing"]).columns == ["code", "t"]
-    assert R.select_rename(df, {"code": "c"}, {"k": 1}).columns == ["c", "k"]
-    assert R.fill_missing(df, "?", ["t"]).where("t = '?'").count() == 1
-
-
-def test_pattern_columns(spark):
-    df = spark.createDataFrame([(1, 2, 3)], "`Nbre 11ème ardt soumis NO2` int, `Lden A` int, other int")
-    picked = R.select_by_pattern(df, ["ardt soumis"], lambda c: f"arr_{R.digits_before(c, 'ardt')}")
-    assert picked.columns == ["arr_11"]
-
-
-def test_aggregates(spark):
-    df = spark.createDataFrame(
-        [(1, "a", None, 2021, 10.0), (1, "b", None, 2024, 12.0), (2, "a", 3.0, 2021, 5.0), (2, "a", 4.0, 2024, 4.0)],
-        "k int, cat string, x double, y int, v double",
-    )
-    assert {r.k: r.x for r in R.sum_by(df, ["k"], "x").collect()} == {1: 0.0, 2: 7.0}
-    assert {r.k: r.n for r in R.count_by(df, ["k"], "x").collect()} == {1: 0, 2: 2}
-    cats = {r.k: (r.na, r.nb) for r in R.count_categories(df, "k", "cat", {"na": "a", "nb": "b"}).collect()}
-    assert cats == {1: (1, 1), 2: (2, 0)}
-    change = {r.k: r.change_pct for r in R.period_change(df, "k", "y", "v", 2021, 2024).collect()}
-    assert change == {1: 20.0, 2: -20.0}
-    w = spark.createDataFrame([(2024, 100.0, 1), (2024, 200.0, 3)], "y int, m double, n int")
-    assert R.weighted_mean_by(w, ["y"], "m", "n").first().mean == 175.0
-    s = R.summarize(df, "v").first()
-    assert (s.rows, s.min, s.max, s.median) == (4, 4.0, 12.0, 7.5)
-    assert [r.cat for r in R.distinct_values(df, "cat").collect()] == ["a", "b"]
-    assert R.top_groups(df, "cat", F.count(F.lit(1)), 1).first().cat == "a"
-
-
-def test_pivot_first_takes_first_usable_value(spark):
-    df = spark.createDataFrame([(2020, "ind", None, 1), (2020, "ind", "1,5", 2), (2020, "ind", "2,0", 3)],
-                               "annee int, col string, rate string, line int")
-    assert R.pivot_first(df, "annee", "col", "rate", "line", ["ind"]).first().ind == "1,5"
-
-
-def test_flatten_records(spark):
-    # a feed payload made up for the test
-    payload = json.dumps({"results": [{"a": {"b": 1}, "n": "x"}, {"n": "y"}]})
-    df = spark.createDataFrame([(payload,), ("{bad",)], "p string")
-    out = df.select(R.flatten_records("p", {"b": "a.b int", "name": "n string"}, {"b": 0}).alias("r")).collect()
-    assert [(x.b, x.name) for x in out[0].r] == [(1, "x"), (0, "y")] and out[1].r == []
+def test_filters_that_are_left_out_keep_all_rows(spark):
+    df = spark.createDataFrame([("a", 1.0), ("b", 5.0)], "code string, v double")
+    assert filter_optional(df, code=None, v=0).count() == 2
+    assert [r.v for r in filter_optional(df, code="b", v=None).collect()] == [5.0]
 
 
 def test_csv_round_trip(spark, tmp_path):

@@ -121,12 +121,13 @@ def test_noise_and_air_exposure(spark):
     got = silver.silver_noise(noise.withColumnRenamed("niveau Ln moyen", "mesure Ln nuit")).collect()
     assert [(r.annee, r.lden_moyen) for r in got] == [(2020, 65.0)]
     air = spark.createDataFrame(
-        [(2019, "1200", "30", "5000", "7000")],
-        "annee int, `Nbre 11ème ardt soumis NO2` string, `12ardt soumis NO2 (pers)` string, "
+        [(2019, "1200", "30", "8", "5000", "7000")],
+        "annee int, `Nbre 11ème ardt soumis NO2` string, `12ardt soumis NO2 (pers)` string, `5ème ardt soumis NO2` string, "
         "`Nbre Parisiens soumis à dépassement VR PM2.5` string, `Nbre Parisiens soumis à dépassement VR NO2` string",
     )
     r = silver.silver_air_exposure(air).first().asDict()
     assert r["arr_11_nb_personnes_no2"] == 1200.0 and r["arr_12_nb_personnes_no2"] == 30.0
+    assert r["arr_05_nb_personnes_no2"] == 8.0
     assert r["pm25_parisiens_depasse_vr"] == 5000.0 and r["no2_parisiens_depasse_vr"] == 7000.0
 
 

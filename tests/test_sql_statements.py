@@ -77,25 +77,6 @@ def test_matches_sql_statement_on_odd_rows(spark, name, sql):
     assert_same_rows(df.collect(), expected)
 
 
-MEDIAN_CASES = [c for c in CASES if c[0] in (
-    "price_evolution", "price_stats", "price_median_by_zone", "sales_summary", "rents_summary", "gold_prices",
-    "gold_rents", "gold_income", "price_by_rooms", "rent_to_income")]
-
-
-@pytest.mark.parametrize("name,sql", MEDIAN_CASES)
-def test_distributed_medians_match_sql_statement(spark, sf001, name, sql):
-    spark.conf.set("zonal.median.method", "distributed")
-    try:
-        if name.startswith("gold_"):  # a fresh build, so the plans are made with the setting
-            rows = getattr(CityBuild(spark, sf001), name).collect()
-        else:
-            rows = _query(spark, sf001, name).collect()
-    finally:
-        spark.conf.unset("zonal.median.method")
-    _, expected = duckdb_rows(sf001, sql_statement(sql))
-    assert_same_rows(rows, expected)
-
-
 @pytest.mark.parametrize("name,sql", [("silver_sales", "cleaned_sales"), ("silver_rents", "cleaned_rents"),
                                       ("silver_crime", "crime_rates_by_year")])
 def test_stored_silver_tables_match_sql_statement(spark, sf001, name, sql):

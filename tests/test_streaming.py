@@ -10,6 +10,7 @@ import pytest
 
 from zonal.sources.tables import read_table
 from zonal.streaming import feeds
+from zonal import jobs
 from zonal.streaming.history import history_audit, history_latest, run_history
 
 
@@ -119,7 +120,34 @@ def test_live_views_and_validation(spark, landed):
 
 
 def test_history_on_tables(spark, sf0001, tmp_path):
-    hist = run_history(spark, sf0001, "stations", str(tmp_path / "h"), str(tmp_path / "c"),
-                       file_glob="feed_polls.parquet")
+    hist = run_history(spark, f"{sf0001}/feed_polls.parquet", "stations", str(tmp_path / "h"), str(tmp_path / "c"))
     polls = read_table(spark, sf0001, "feed_polls")
     assert hist.count() == feeds.station_snapshots(polls).count()
+
+
+def test_history_job_reads_every_part_file_and_refuses_rewritten_ones(spark, sf0001, tmp_path):
+    polls = spark.read.parquet(f"{sf0001}/feed_polls.parquet").where("feed = 'stations'")
+    early, late = polls.where("hash(poll_id) % 2 = 0"), polls.where("hash(poll_id) % 2 <> 0")
+    table = f"{tmp_path}/feed_polls.parquet"
+    early.write.parquet(table)
+    first = jobs.station_history_stream(spark, str(tmp_path)).count()
+    late.write.mode("append").parquet(table)
+    both = {r.poll_id for r in jobs.station_history_stream(spark, str(tmp_path)).collect()}
+    whole = jobs.station_history_stream(spark, sf0001)  # a table of a single file
+    assert 0 < first < len(both) and both == {r.poll_id for r in whole.collect()} and whole.count() == len(both)
+
+    source = f"{tmp_path}/one.parquet"
+    early.toPandas().to_parquet(source, coerce_timestamps="us")
+    run = lambda: run_history(spark, source, "stations", f"{tmp_path}/h", f"{tmp_path}/c")
+    assert run().count() == first
+    polls.toPandas().to_parquet(source, coerce_timestamps="us")
+    with pytest.raises(ValueError, match="written again"):
+        run()
+
+
+def test_jobs_read_files_that_arrive_between_runs(spark, sf0001, tmp_path):
+    sales = spark.read.parquet(f"{sf0001}/mutations.parquet")
+    sales.write.parquet(f"{tmp_path}/mutations.parquet")
+    before = jobs.silver_sales(spark, str(tmp_path)).count()
+    sales.write.mode("append").parquet(f"{tmp_path}/mutations.parquet")
+    assert jobs.silver_sales(spark, str(tmp_path)).count() == 2 * before > 0

@@ -17,12 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from zonal.plans import analysis
 from zonal.plans import gold as gold_plans
-from zonal.plans.build import city_build
+from zonal.plans.build import CityBuild
 from zonal.sources.tables import RawTables
 
 
 def _b(spark: SparkSession, data_dir: str):
-    return city_build(spark, data_dir)
+    return CityBuild(spark, data_dir)  # new on every call, so that each run reads the current files
 
 
 # --- silver ---------------------------------------------------------------------------------
@@ -70,27 +70,27 @@ def silver_green_spaces(spark, data_dir):
 
 def silver_transit_stations(spark, data_dir):
     """Transit stations strictly inside a district, tagged with it; stored."""
-    return _silver(spark, data_dir, "transit_stations")
+    return _silver(spark, data_dir, "transit_stations", drop_geometry=True)
 
 
 def silver_bike_stations(spark, data_dir):
     """Bike-share stations of the city's communes with capacity and position; stored."""
-    return _silver(spark, data_dir, "bike_stations")
+    return _silver(spark, data_dir, "bike_stations", drop_geometry=True)
 
 
 def silver_facilities(spark, data_dir):
     """City facilities reprojected to WGS84 and tagged with the district that contains them; stored."""
-    return _silver(spark, data_dir, "facilities")
+    return _silver(spark, data_dir, "facilities", drop_geometry=True)
 
 
 def silver_monuments(spark, data_dir):
     """Listed monuments with a position, tagged with their district; stored."""
-    return _silver(spark, data_dir, "monuments")
+    return _silver(spark, data_dir, "monuments", drop_geometry=True)
 
 
 def silver_restaurants(spark, data_dir):
     """Restaurants and bars strictly inside a district, with name and cuisine; stored."""
-    return _silver(spark, data_dir, "restaurants")
+    return _silver(spark, data_dir, "restaurants", drop_geometry=True)
 
 
 def silver_crime(spark, data_dir):
@@ -105,7 +105,7 @@ def silver_trees(spark, data_dir):
 
 def silver_health(spark, data_dir):
     """Health practitioners with a usable position, tagged with their district; stored."""
-    return _silver(spark, data_dir, "health")
+    return _silver(spark, data_dir, "health", drop_geometry=True)
 
 
 def silver_cycle_lanes(spark, data_dir):
@@ -423,9 +423,7 @@ def _history(spark, data_dir, feed: str):
 
     root = output_dir(spark, data_dir)
     return run_history(
-        spark, data_dir, feed, f"{root}/history/{feed}", f"{root}/checkpoints/{feed}_history",
-        file_glob="feed_polls.parquet",
-    )
+        spark, f"{data_dir}/feed_polls.parquet", feed, f"{root}/history/{feed}", f"{root}/checkpoints/{feed}_history")
 
 
 def station_history_stream(spark, data_dir):

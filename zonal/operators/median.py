@@ -1,30 +1,10 @@
 """Exact, interpolated medians that scale past memory and survive hot groups.
 
-``percentile``/``median`` aggregates hold every distinct value of a group in one
-task, so a group holding a third of a 100 TB table would not fit. Here the median
-is an order statistic found by distributed selection:
-
-1. count the rows per ``(group, value)`` - a map-side combined aggregate that
-   collapses repeated values;
-2. range-partition those counts on ``(group, value)``: Spark samples the keys and
-   cuts them into ranges of equal size, so one large group is spread over many
-   tasks and every task holds a contiguous slice of one or more groups;
-3. total each (partition, group) slice - a table with at most ``partitions +
-   groups`` rows - and turn the totals into the rank at which each slice starts;
-4. keep only the slices that hold the two middle ranks of their group and find
-   the values there with a running count inside the slice.
-
-The median is the mean of the values at 0-based ranks ``(n-1) div 2`` and
-``n div 2``, the usual interpolation for an even count. NULL values are
-skipped. Both uses of the range-partitioned counts come from one exchange,
-which Spark reuses, so the partition boundaries are the same in both.
-
-``method="auto"`` (or the session setting ``zonal.median.method``) first
-counts the input rows. When there are at most
-``in_memory_limit`` of them, no group can hold more values than that, so the
-built-in exact ``median`` aggregate (which keeps a group's distinct values in
-one task) is safe and saves the extra stages; above the limit the distributed
-selection runs.
+The built-in ``median`` keeps every distinct value of a group in one task. Here a
+first pass brackets the middle of each group between two approximate quantiles,
+whose error is bounded, and a second pass counts the rows below the bracket and
+the values inside it. Only those few values are put in order to find the middle
+ranks. The method is the same for every input size, and NULL values are skipped.
 """
 
 from __future__ import annotations
@@ -34,99 +14,51 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_V, _C, _PID, _SEG, _OFF, _N, _LO, _HI, _M = (
-    "_med_v", "_med_c", "_med_pid", "_med_seg", "_med_off", "_med_n", "_med_lo", "_med_hi", "_med_metric",
-)
-
-
-def _median_long(df: DataFrame, keys: Sequence[str], partitions: int) -> DataFrame:
-    """Median of column ``_med_v`` per ``keys``; one row per group with a non-null value."""
-    counts = df.where(F.col(_V).isNotNull()).groupBy(*keys, _V).agg(F.count(F.lit(1)).alias(_C))
-    ranged = counts.repartitionByRange(partitions, *[F.col(k) for k in keys], F.col(_V)).withColumn(
-        _PID, F.spark_partition_id()
-    )
-    by_group = Window.partitionBy(*keys)
-    slices = (
-        ranged.groupBy(_PID, *keys)
-        .agg(F.sum(_C).alias(_SEG))
-        .withColumn(_N, F.sum(_SEG).over(by_group))
-        .withColumn(_OFF, F.sum(_SEG).over(by_group.orderBy(_PID)) - F.col(_SEG))
-        .withColumn(_LO, F.floor((F.col(_N) - 1) / 2))
-        .withColumn(_HI, F.floor(F.col(_N) / 2))
-    )
-
-    def holds(rank: str) -> Column:
-        return (F.col(rank) >= F.col(_OFF)) & (F.col(rank) < F.col(_OFF) + F.col(_SEG))
+#: The approximate quantiles are off by at most one rank in this many.
+ACCURACY = 10_000
 
-    targets = slices.where(holds(_LO) | holds(_HI)).select(
-        F.col(_PID).alias("_med_tpid"), *[F.col(k).alias(f"_med_t{i}") for i, k in enumerate(keys)], _OFF, _LO, _HI
-    )
-    # NULL is a group of its own, so keys are matched null-safely
-    on = [F.col(_PID) == F.col("_med_tpid")] + [F.col(k).eqNullSafe(F.col(f"_med_t{i}")) for i, k in enumerate(keys)]
-    running = Window.partitionBy(_PID, *keys).orderBy(_V).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    located = ranged.join(targets, on).withColumn("_med_end", F.col(_OFF) + F.sum(_C).over(running))
-    return located.groupBy(*keys).agg(
-        ((F.min(F.when(F.col("_med_end") > F.col(_LO), F.col(_V)))
-          + F.min(F.when(F.col("_med_end") > F.col(_HI), F.col(_V)))) / 2).alias("_median")
-    )
+_V, _M = "_med_v", "_med_metric"
 
 
-IN_MEMORY_LIMIT = 5_000_000
+def _median_long(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Median of column ``_med_v`` per ``keys`` as ``_median``; one row per group with a non-null value."""
+    known = df.where(F.col(_V).isNotNull())
+    margin = 2 / ACCURACY
+    named = [F.col(k).alias(f"_med_k{i}") for i, k in enumerate(keys)]  # NULL is a group of its own
+    brackets = known.groupBy(*named).agg(
+        F.count(F.lit(1)).alias("_med_n"),
+        F.percentile_approx(_V, [0.5 - margin, 0.5 + margin], ACCURACY).alias("_med_b"))
+    on = [F.col(k).eqNullSafe(F.col(f"_med_k{i}")) for i, k in enumerate(keys)]
+    low, high = F.get("_med_b", F.lit(0)), F.get("_med_b", F.lit(1))
+    if keys:
+        joined = known.join(brackets, on)
+    else:  # one bracket for all rows
+        joined = known.select(_V, *(brackets.select(c).scalar().alias(c) for c in ("_med_n", "_med_b")))
+    near = joined.where(F.col(_V) <= high).groupBy(
+        *keys, "_med_n", F.when(F.col(_V) >= low, F.col(_V)).alias("_med_w")).agg(F.count(F.lit(1)).alias("_med_c"))
+    up_to = Window.partitionBy(*keys).orderBy(F.asc_nulls_first("_med_w")).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = near.withColumn("_med_end", F.sum("_med_c").over(up_to))
 
+    def at(rank: Column) -> Column:
+        return F.min_by("_med_w", F.when(F.col("_med_end") > rank, F.col("_med_end")))
 
-def _median_builtin(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return df.where(F.col(_V).isNotNull()).groupBy(*keys).agg(F.median(_V).alias("_median"))
+    middle = (at(F.floor((F.col("_med_n") - 1) / 2)) + at(F.floor(F.col("_med_n") / 2))) / 2
+    return ranked.groupBy(*keys).agg(middle.alias("_median")).withColumn("_median", F.coalesce(
+        "_median", F.raise_error(F.lit("the middle of a group lies outside its bracket")).cast("double")))
 
 
-def choose_method(df: DataFrame, method: str | None = None, in_memory_limit: int = IN_MEMORY_LIMIT) -> str:
-    """``in_memory`` or ``distributed``: the given method, the session setting, or a row count against the limit."""
-    if method is None:
-        method = df.sparkSession.conf.get("zonal.median.method", "auto")
-    if method not in ("auto", "distributed", "in_memory"):
-        raise ValueError("method must be 'auto', 'distributed' or 'in_memory'")
-    if method == "auto":
-        method = "in_memory" if df.count() <= in_memory_limit else "distributed"
-    return method
-
-
-def median_by(
-    df: DataFrame,
-    keys: Sequence[str],
-    values: Mapping[str, Column | str],
-    partitions: int | None = None,
-    method: str | None = None,
-    in_memory_limit: int = IN_MEMORY_LIMIT,
-) -> DataFrame:
-    """Exact medians of several value expressions per group, in one pass.
+def median_by(df: DataFrame, keys: Sequence[str], values: Mapping[str, Column | str]) -> DataFrame:
+    """Exact medians of several value expressions per group.
 
     ``values`` maps output names to columns; a row contributes to a median only
     where its value is not NULL, so ``F.when(cond, value)`` gives a filtered median.
     The result has ``keys`` plus one double column per entry and one row per group
     with at least one non-null value.
     """
-    method = choose_method(df, method, in_memory_limit)
-    if partitions is None:
-        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    def median_long(long_df: DataFrame, long_keys: Sequence[str]) -> DataFrame:
-        if method == "in_memory":
-            return _median_builtin(long_df, long_keys)
-        return _median_long(long_df, long_keys, partitions)
-
-    keys = list(keys)
-    names = list(values)
+    keys, names = list(keys), list(values)
     cols = [F.col(v) if isinstance(v, str) else v for v in values.values()]
     if len(names) == 1:
-        long = df.select(*keys, cols[0].cast("double").alias(_V))
-        return median_long(long, keys).withColumnRenamed("_median", names[0])
+        return _median_long(df.select(*keys, cols[0].cast("double").alias(_V)), keys).withColumnRenamed("_median", names[0])
     pairs = F.array(*[F.struct(F.lit(n).alias(_M), c.cast("double").alias(_V)) for n, c in zip(names, cols)])
-    long = df.select(*keys, F.inline(pairs))
-    med = median_long(long, [*keys, _M])
-    return med.groupBy(*keys).agg(
-        *[F.max(F.when(F.col(_M) == n, F.col("_median"))).alias(n) for n in names]
-    )
-
-
-def median_column_by(df: DataFrame, keys: Sequence[str], value: Column | str, name: str = "median") -> DataFrame:
-    """Exact median of one column per group."""
-    return median_by(df, keys, {name: value})
+    med = _median_long(df.select(*keys, F.inline(pairs)), [*keys, _M])
+    return med.groupBy(*keys).agg(*[F.max(F.when(F.col(_M) == n, F.col("_median"))).alias(n) for n in names])

@@ -289,9 +289,19 @@ class ZoneGrid:
         """
         c = F.lit(self.cell)
         g = F.col(geometry)
+        first_x, last_x, first_y, last_y = self._probe_targets.agg(
+            F.min("_z_cx"), F.max("_z_cx"), F.min("_z_cy"), F.max("_z_cy")).first()
+
+        def cells(lo: Column, hi: Column, first: int | None, last: int | None) -> Column:
+            """Cells from lo to hi, of those only the ones between the zones' first and last."""
+            a, b = F.greatest(F.floor(lo / c), F.lit(first or 0)), F.least(F.floor(hi / c), F.lit(last or 0))
+            return F.when(a <= b, F.sequence(a, b)).otherwise(F.array().cast("array<bigint>"))
 
         def cells_x(lo: Column, hi: Column) -> Column:
-            return F.sequence(F.floor(lo / c), F.floor(hi / c))
+            return cells(lo, hi, first_x, last_x)
+
+        def cells_y(lo: Column, hi: Column) -> Column:
+            return cells(lo, hi, first_y, last_y)
 
         edges = edges_of(g)
         b = _bbox(g)
@@ -300,8 +310,9 @@ class ZoneGrid:
             lambda e: F.named_struct(
                 F.lit("kind"), F.lit("seg"), F.lit("seg"), e,
                 F.lit("xs"), cells_x(F.least(e["x1"], e["x2"]), F.greatest(e["x1"], e["x2"])),
-                F.lit("ys"), cells_x(F.least(e["y1"], e["y2"]), F.greatest(e["y1"], e["y2"])),
+                F.lit("ys"), cells_y(F.least(e["y1"], e["y2"]), F.greatest(e["y1"], e["y2"])),
                 F.lit("vx"), F.lit(None).cast("double"), F.lit("vy"), F.lit(None).cast("double"),
+                F.lit("edges"), F.lit(None).cast(f"array<{_EDGE_DDL}>"),
             ),
         )
         vtx_probes = F.transform(
@@ -309,8 +320,9 @@ class ZoneGrid:
             lambda part: F.named_struct(
                 F.lit("kind"), F.lit("vtx"), F.lit("seg"), F.lit(None).cast(_EDGE_DDL),
                 F.lit("xs"), cells_x(part[0][0]["x"], part[0][0]["x"]),
-                F.lit("ys"), cells_x(part[0][0]["y"], part[0][0]["y"]),
+                F.lit("ys"), cells_y(part[0][0]["y"], part[0][0]["y"]),
                 F.lit("vx"), part[0][0]["x"], F.lit("vy"), part[0][0]["y"],
+                F.lit("edges"), F.lit(None).cast(f"array<{_EDGE_DDL}>"),
             ),
         )
         area_probe = F.when(
@@ -318,8 +330,9 @@ class ZoneGrid:
             F.array(
                 F.named_struct(
                     F.lit("kind"), F.lit("area"), F.lit("seg"), F.lit(None).cast(_EDGE_DDL),
-                    F.lit("xs"), cells_x(b["xmin"], b["xmax"]), F.lit("ys"), cells_x(b["ymin"], b["ymax"]),
+                    F.lit("xs"), cells_x(b["xmin"], b["xmax"]), F.lit("ys"), cells_y(b["ymin"], b["ymax"]),
                     F.lit("vx"), F.lit(None).cast("double"), F.lit("vy"), F.lit(None).cast("double"),
+                    F.lit("edges"), edges,
                 )
             ),
         ).otherwise(F.array())
@@ -327,10 +340,9 @@ class ZoneGrid:
             features.where(g.isNotNull())
             .select(
                 F.col(fid).alias("_f_id"),
-                F.when(g["type"].isin("Polygon", "MultiPolygon"), edges).alias("_f_edges"),
                 F.explode(F.concat(seg_probes, vtx_probes, area_probe)).alias("_p"),
             )
-            .select("_f_id", "_f_edges", "_p.kind", "_p.seg", "_p.vx", "_p.vy",
+            .select("_f_id", F.col("_p.edges").alias("_f_edges"), "_p.kind", "_p.seg", "_p.vx", "_p.vy",
                     F.explode("_p.xs").alias("_q_cx"), "_p.ys")
             .select("*", F.explode("ys").alias("_q_cy"))
             .drop("ys")

@@ -180,13 +180,13 @@ class CityBuild:
         """The 20-row district table with scores, materialised once in the checkpoint folder."""
         from zonal.session import materialize
 
-        filled = gold.assemble_zones(
+        filled = materialize(gold.assemble_zones(
             self.zones,
             [
                 self.gold_prices, self.gold_rents, self.gold_social_housing, self.gold_income,
                 self.gold_housing_pressure, self.gold_amenities, self.gold_green, self.gold_mobility,
             ],
-        )
+        ))  # stored before the scores, whose minima and maxima read it again
         return materialize(gold.add_scores(filled).select(*gold.GOLD_ZONE_COLUMNS))
 
     @cached_property
@@ -195,15 +195,3 @@ class CityBuild:
 
     def zones_with_geometry(self) -> DataFrame:
         return self.gold_zones.join(self.zones.select("arrondissement", "geometry"), "arrondissement", "left")
-
-
-_BUILDS: dict[tuple[int, str, str], CityBuild] = {}
-
-
-def city_build(spark: SparkSession, data_dir: str) -> CityBuild:
-    """Shared lazy build per session and data folder, so zone grids and gold tables are made once."""
-    key = (id(spark), spark.sparkContext.applicationId, data_dir)
-    if key not in _BUILDS:
-        _BUILDS[key] = CityBuild(spark, data_dir)
-    return _BUILDS[key]
-

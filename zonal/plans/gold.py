@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonal.functions.rounding import round_half_even
-from zonal.operators.median import choose_method, median_by
+from zonal.operators.median import median_by
 from zonal.operators.scoring import add_scores as add_weighted_scores
 from zonal.operators.spatial import ZoneGrid
+from zonal.session import materialize
 
 ZONE = "arrondissement"
 CHANGE_YEARS = (2021, 2024)
@@ -54,12 +55,8 @@ def grouped_with_medians(
     if drop_null_keys:
         for k in keys:
             kept = kept.where(F.col(k).isNotNull())
-    if choose_method(kept) == "in_memory":
-        # bounded input: the exact median aggregates run beside the others in one pass
-        cols = {n: (F.col(v) if isinstance(v, str) else v) for n, v in medians.items()}
-        return kept.groupBy(*keys).agg(*aggs, *[F.median(c.cast("double")).alias(n) for n, c in cols.items()])
     groups = kept.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"), *aggs)
-    med = median_by(kept, keys, medians, method="distributed")
+    med = median_by(kept, keys, medians)
     med = med.select(*[F.col(k).alias(f"_m_{k}") for k in keys], *[F.col(n) for n in medians])
     on = [F.col(k).eqNullSafe(F.col(f"_m_{k}")) for k in keys]
     return groups.join(med, on, "left").drop("_rows", *[f"_m_{k}" for k in keys])
@@ -241,7 +238,7 @@ def gold_blocks(sales: DataFrame, blocks: DataFrame, grid: ZoneGrid) -> DataFram
     )
     located = grid.locate_points(positioned, "longitude", "latitude", "code_iris", how="inner")
     stats = grouped_with_medians(
-        located,
+        materialize(located),  # several passes read the placed sales
         ["code_iris"],
         {"_med": F.col("prix_m2"), "_surf": F.col("surface_reelle_bati")},
         [

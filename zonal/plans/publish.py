@@ -12,8 +12,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonal.functions.geometry import make_point
 from zonal.plans import analysis
-from zonal.plans.build import SILVER_TABLES, CityBuild, city_build
+from zonal.plans.build import SILVER_TABLES, CityBuild
 from zonal.session import data_key, work_dir
 from zonal.sources.sinks import FolderStore, feature_column, write_csv, write_documents, write_geojson_features, write_parquet
 
@@ -41,10 +42,18 @@ SILVER_LAYOUT = {
 }
 
 
-def store_silver(spark: SparkSession, data_dir: str, name: str, out_dir: str | None = None) -> DataFrame:
+#: Located tables that are stored with a point geometry beside their coordinates.
+POINT_TABLES = ("transit_stations", "bike_stations", "facilities", "monuments", "restaurants", "health")
+
+
+def store_silver(
+    spark: SparkSession, data_dir: str, name: str, out_dir: str | None = None, build: CityBuild | None = None
+) -> DataFrame:
     """Write one silver table (replacing it) and return the stored table, columns in their usual order."""
     path = f"{output_dir(spark, data_dir, out_dir)}/silver/{name}"
-    table = city_build(spark, data_dir).silver(name)
+    table = (build or CityBuild(spark, data_dir)).silver(name)
+    if name in POINT_TABLES:
+        table = table.withColumn("geometry", make_point("longitude", "latitude"))
     layout = SILVER_LAYOUT.get(name)
     if layout:
         cluster, ranges = layout
@@ -60,7 +69,8 @@ SPATIAL_SILVER = ("green_spaces", "transit_stations", "facilities", "monuments",
 
 
 def store_all_silver(
-    spark: SparkSession, data_dir: str, names=SILVER_TABLES, out_dir: str | None = None, parallel: int = 8
+    spark: SparkSession, data_dir: str, names=SILVER_TABLES, out_dir: str | None = None, parallel: int = 8,
+    build: CityBuild | None = None,
 ) -> str:
     """Write the given silver tables; returns the silver folder.
 
@@ -68,13 +78,13 @@ def store_all_silver(
     at once and the scheduler overlaps them; the shared zone grid is built
     first, once.
     """
-    build = city_build(spark, data_dir)
+    build = build or CityBuild(spark, data_dir)
     if any(n in SPATIAL_SILVER for n in names):
         grid = build.district_grid  # built once, before the threads share it
         del grid
     for n in names:
         build.silver(n)  # plans are made in this thread; only the writes run in parallel
-    _run_together([lambda n=n: store_silver(spark, data_dir, n, out_dir) for n in names], parallel)
+    _run_together([lambda n=n: store_silver(spark, data_dir, n, out_dir, build) for n in names], parallel)
     return f"{output_dir(spark, data_dir, out_dir)}/silver"
 
 
@@ -82,7 +92,15 @@ def serving_store(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return FolderStore(f"{output_dir(spark, data_dir, out_dir)}/serving")
 
 
-def publish_gold_zones(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stored_build(spark: SparkSession, data_dir: str, names, out_dir: str | None = None) -> CityBuild:
+    """Write the given silver tables from the raw ones, once, and return a build that starts from them."""
+    fresh = CityBuild(spark, data_dir)
+    return CityBuild(spark, data_dir, store_all_silver(spark, data_dir, names, out_dir, build=fresh), like=fresh)
+
+
+def publish_gold_zones(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, build: CityBuild | None = None
+) -> DataFrame:
     """Silver first, then the scored district table from the stored silver, then its published forms.
 
     Writes the table with geometry as GeoJSON features, without geometry as
@@ -90,8 +108,7 @@ def publish_gold_zones(spark: SparkSession, data_dir: str, out_dir: str | None =
     into the serving store. Returns the stored table.
     """
     root = output_dir(spark, data_dir, out_dir)
-    silver_dir = store_all_silver(spark, data_dir, GOLD_ZONE_INPUTS, out_dir)
-    build = CityBuild(spark, data_dir, silver_dir=silver_dir, like=city_build(spark, data_dir))
+    build = build or stored_build(spark, data_dir, GOLD_ZONE_INPUTS, out_dir)
     gold = build.gold_zones
     with_geometry = build.zones_with_geometry()
     store = serving_store(spark, data_dir, out_dir)
@@ -103,7 +120,7 @@ def publish_gold_zones(spark: SparkSession, data_dir: str, out_dir: str | None =
         lambda: store.replace("gold_arrondissements", gold.coalesce(1)),
         lambda: store.replace("arrondissements", build.zones.coalesce(1)),
     ])
-    return spark.read.parquet(f"{root}/gold/zones")
+    return spark.read.parquet(f"{root}/gold/zones").orderBy("arrondissement")
 
 
 def _run_together(tasks, parallel: int = 8) -> None:
@@ -115,13 +132,15 @@ def _run_together(tasks, parallel: int = 8) -> None:
             future.result()
 
 
-def publish_gold_blocks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def publish_gold_blocks(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, build: CityBuild | None = None
+) -> DataFrame:
     """Per-block price table, loaded with block polygons into the serving store; returns it without geometry.
 
     Logs how many blocks have sales.
     """
     root = output_dir(spark, data_dir, out_dir)
-    build = city_build(spark, data_dir)
+    build = build or CityBuild(spark, data_dir)
     write_parquet(build.gold_blocks, f"{root}/gold/blocks")
     stored = spark.read.parquet(f"{root}/gold/blocks")
     served = stored.join(build.blocks.select("code_iris", "geometry"), "code_iris", "left")
@@ -143,7 +162,7 @@ def blocks_with_sales(gold_blocks: DataFrame) -> DataFrame:
 
 def zone_geojson_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One GeoJSON Feature per district with every indicator; also written one feature per line."""
-    build = city_build(spark, data_dir)
+    build = CityBuild(spark, data_dir)
     with_geometry = build.zones_with_geometry()
     features = with_geometry.select("arrondissement", feature_column(with_geometry).alias("feature"))
     path = f"{output_dir(spark, data_dir, out_dir)}/export/zones_features"
@@ -168,13 +187,14 @@ def _manifest(spark: SparkSession, entries: list[tuple[str, str, str]]) -> DataF
 SERVED_SILVER = {"sales": "dvf", "rents": "loyers", "social_housing": "logements_sociaux", "income": "revenus_iris"}
 
 
-def serving_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def serving_export(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, build: CityBuild | None = None
+) -> DataFrame:
     """Replace the serving store's tables with the current build; returns each table's row count."""
     store = serving_store(spark, data_dir, out_dir)
-    gold = publish_gold_zones(spark, data_dir, out_dir)
-    blocks = publish_gold_blocks(spark, data_dir, out_dir)
-    silver_dir = f"{output_dir(spark, data_dir, out_dir)}/silver"
-    build = city_build(spark, data_dir)
+    build = build or stored_build(spark, data_dir, (*GOLD_ZONE_INPUTS, "blocks"), out_dir)
+    publish_gold_zones(spark, data_dir, out_dir, build)
+    publish_gold_blocks(spark, data_dir, out_dir, build)
     entries = [
         ("serving", "gold_arrondissements", store.table_path("gold_arrondissements")),
         ("serving", "arrondissements", store.table_path("arrondissements")),
@@ -183,11 +203,8 @@ def serving_export(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     store.replace("iris", build.blocks)
     entries.append(("serving", "iris", store.table_path("iris")))
     for name, table in SERVED_SILVER.items():
-        if name != "sales":
-            store_silver(spark, data_dir, name, out_dir)
-        store.replace(table, spark.read.parquet(f"{silver_dir}/{name}"))
+        store.replace(table, build.silver(name))
         entries.append(("serving", table, store.table_path(table)))
-    del gold, blocks
     return _manifest(spark, entries)
 
 
@@ -197,11 +214,10 @@ def full_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     Returns one row per written table with its row count.
     """
     root = output_dir(spark, data_dir, out_dir)
-    silver_dir = store_all_silver(spark, data_dir, SILVER_TABLES, out_dir)
-    entries = [("silver", n, f"{silver_dir}/{n}") for n in SILVER_TABLES]
-    served = serving_export(spark, data_dir, out_dir)
+    build = stored_build(spark, data_dir, SILVER_TABLES, out_dir)
+    entries = [("silver", n, f"{root}/silver/{n}") for n in SILVER_TABLES]
+    served = serving_export(spark, data_dir, out_dir, build)
     entries += [("gold", "zones", f"{root}/gold/zones"), ("gold", "blocks", f"{root}/gold/blocks")]
-    build = CityBuild(spark, data_dir, silver_dir=silver_dir, like=city_build(spark, data_dir))
     profiles = analysis.zone_profiles(build.gold_zones)
     write_documents(profiles, f"{root}/export/zone_profiles", "arrondissement")
     write_parquet(profiles, f"{root}/export/zone_profiles_parquet")

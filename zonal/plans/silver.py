@@ -410,7 +410,7 @@ def silver_air_exposure(raw: DataFrame, year_col: str = "annee") -> DataFrame:
     for c in raw.columns:
         if "ardt soumis" in c and "NO2" in c:
             digits = "".join(re.findall(r"[0-9]", c.split("ardt")[0]))
-            renamed.append(plain_number(F.col(f"`{c}`").cast("string")).alias(f"arr_{digits}_nb_personnes_no2"))
+            renamed.append(plain_number(F.col(f"`{c}`").cast("string")).alias(f"arr_{digits.zfill(2)}_nb_personnes_no2"))
     totals = {
         "Nbre Parisiens soumis à dépassement VR PM2.5": "pm25_parisiens_depasse_vr",
         "Nbre Parisiens soumis à dépassement VR NO2": "no2_parisiens_depasse_vr",
