@@ -3,7 +3,7 @@
 An exact similarity join finds the pairs. Words are ordered by rarity; two lines
 whose word sets have a Jaccard similarity of at least t must share one of their
 rarest words, so lines only meet at the words of such a prefix. Length, position in
-the prefix and a 64-bit parity map of the words rule out most of what meets there;
+the prefix and a 128-bit parity map of the words rule out most of what meets there;
 the rest is verified on the full sets.
 """
 
@@ -16,6 +16,8 @@ from zonal.llm.common import stored, words
 
 #: Word counts are kept for this many hash buckets, a table of fixed size whatever the vocabulary.
 BUCKETS = 1 << 16
+#: Columns of the parity map: two halves of 64 bits.
+PARITY = ("even", "odd")
 #: Largest number of ids of lines or documents that are broadcast; more are joined by shuffle.
 BROADCAST_ROWS = 1_000_000
 
@@ -56,9 +58,19 @@ def _may_match(a: str, b: str, similarity: float) -> Column:
     return (n >= similarity * m - 1e-9) & (m >= similarity * n - 1e-9) & (_apart(a, b) <= n + m - 2 * _shared(n, m, similarity))
 
 
+def _parity(tokens: Column, half: int) -> Column:
+    """64 bits, each set if an odd number of the tokens of this half of all possible ones falls on it."""
+    def flip(bits: Column, t: Column) -> Column:
+        own = F.shiftrightunsigned(t, 6).bitwiseAND(F.lit(1))
+        own = own if half else F.lit(1).cast("long") - own
+        return bits.bitwiseXOR(F.call_function("shiftleft", own, t.bitwiseAND(F.lit(63)).cast("int")))
+
+    return F.aggregate(tokens, F.lit(0).cast("long"), flip)
+
+
 def _apart(a: str, b: str) -> Column:
     """Number of differing bits of the parity maps; sets differ in at least as many words."""
-    return F.bit_count(F.col(f"{a}.parity").bitwiseXOR(F.col(f"{b}.parity")))
+    return sum(F.bit_count(F.col(f"{a}.{half}").bitwiseXOR(F.col(f"{b}.{half}"))) for half in PARITY)
 
 
 def _shared(n: Column, m: Column, similarity: float) -> Column:
@@ -99,14 +111,13 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", sim
     docs = docs.select(key, text)
     frequencies = word_frequencies(docs, text)
     tokens, n = F.col("tokens"), F.size("tokens")
-    parity = F.aggregate(tokens, F.lit(0).cast("long"), lambda s, t: s.bitwiseXOR(F.call_function(
-        "shiftleft", F.lit(1).cast("long"), t.bitwiseAND(F.lit(63)).cast("int"))))
     prefix = F.slice(tokens, F.lit(1), (n - F.ceil(similarity * n - 1e-9) + 1).cast("int"))
     lines = stored(line_sets(split_lines(docs, key, text), frequencies).select(
-        "doc", "line", n.alias("n"), F.xxhash64("tokens").alias("set"), parity.alias("parity"),
+        "doc", "line", n.alias("n"), F.xxhash64("tokens").alias("set"),
+        *(_parity(tokens, i).alias(half) for i, half in enumerate(PARITY)),
         F.transform(prefix, lambda t: F.shiftright(t, 32).cast("int")).alias("prefix")), "lines").where(F.col("n") >= least_words)
 
-    same = ["set", "n", "parity"]  # equal word sets; their first line stands for all
+    same = ["set", "n", *PARITY]  # equal word sets; their first line stands for all
     sets = stored(lines.groupBy(*same).agg(
         F.min(F.struct("doc", "line")).alias("id"), F.first("prefix").alias("prefix")), "line-sets")
     check = lambda pairs: _verified(pairs, docs, key, text, frequencies, similarity)
@@ -114,8 +125,8 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", sim
     # Most near copies resemble the first line that shares a pair of their rarest words. Finding those first
     # keeps the full join from pairing all lines of a large group with each other.
     rare = F.array(*(F.xxhash64(F.get("prefix", F.lit(i)), F.get("prefix", F.lit(i + 1))) for i in range(4)))
-    keyed = sets.select("id", "n", "parity", F.explode(rare).alias("pair"))
-    leaders = keyed.groupBy("pair").agg(F.min(F.struct("id", "n", "parity")).alias("first"), F.count("*").alias("many")).where(
+    keyed = sets.select("id", "n", *PARITY, F.explode(rare).alias("pair"))
+    leaders = keyed.groupBy("pair").agg(F.min(F.struct("id", "n", *PARITY)).alias("first"), F.count("*").alias("many")).where(
         "many > 1").select("pair", "first.*")
     led = leaders.alias("a").join(keyed.alias("b"), (F.col("a.pair") == F.col("b.pair")) & (F.col("a.id") < F.col("b.id")) & _may_match("a", "b", similarity))
     found = stored(check(led.select(F.col("a.id").alias("early"), F.col("b.id").alias("late"), _apart("a", "b").alias("apart"))), "led-lines")
@@ -123,7 +134,7 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", sim
     # The longer line of a pair shares one of its whole prefix; the shorter one, one of a prefix that
     # is as short as two lines of its own length would need.
     meets = sets.join(found.withColumn("done", F.lit(True)), "id", "left").select(
-        "id", "n", "parity", F.coalesce("done", F.lit(False)).alias("done"), F.posexplode("prefix").alias("at", "token"))
+        "id", "n", *PARITY, F.coalesce("done", F.lit(False)).alias("done"), F.posexplode("prefix").alias("at", "token"))
     n, m = F.col("a.n"), F.col("b.n")
     first_is_early = F.col("a.id") < F.col("b.id")
     short = meets.where(F.col("at") <= F.col("n") - _shared(F.col("n"), F.col("n"), similarity))
