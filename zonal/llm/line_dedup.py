@@ -23,15 +23,12 @@ BROADCAST_ROWS = 1_000_000
 
 
 def word_frequencies(docs: DataFrame, text: str) -> Column:
-    """An array that holds, for each hash bucket, a step from 0 to 127 for how often its words occur in all texts.
-
-    Steps are stored in the upper bits of a long number.
-    """
+    """An array that holds, for each hash bucket, a step from 0 to 127 for how often its words occur in all texts."""
     bucket = F.hash("word").bitwiseAND(F.lit(BUCKETS - 1)).alias("bucket")
     counts = docs.select(F.explode(words(F.lower(text))).alias("word")).groupBy(bucket).agg(F.count("*").alias("n"))
     steps = ["0"] * BUCKETS
     for r in counts.select("bucket", F.least(F.lit(127), F.floor(4 * F.log2("n"))).alias("step")).collect():
-        steps[r["bucket"]] = str(r["step"] << 56)
+        steps[r["bucket"]] = str(r["step"])
     return F.split(F.lit(",".join(steps)), ",").cast("array<long>")
 
 
@@ -46,7 +43,7 @@ def line_sets(lines: DataFrame, frequencies: Column) -> DataFrame:
 
     A token is a word's hash below its frequency step, so that sorted tokens run from rare to frequent.
     """
-    step = lambda w: F.get(frequencies, F.hash(w).bitwiseAND(F.lit(BUCKETS - 1)))
+    step = lambda w: F.shiftleft(F.get(frequencies, F.hash(w).bitwiseAND(F.lit(BUCKETS - 1))), 56)
     token = lambda w: step(w).bitwiseOR(F.shiftrightunsigned(F.xxhash64(w), 8))
     return lines.select("doc", "line", F.sort_array(F.array_distinct(
         F.transform(words(F.col("body")), lambda w: token(w)))).alias("tokens"))

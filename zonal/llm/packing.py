@@ -11,12 +11,12 @@ places by their rank among pieces of equal length, all in parallel.
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -26,7 +26,7 @@ from tokenizers import Tokenizer
 from zonal.llm.common import stored
 
 #: Words whose ids each Python worker remembers.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 1_500_000
 #: White space after which a space may belong to a longer token.
 _SPACES = [c for c in map(chr, range(0x3001)) if c.isspace()]
 _ASCII_SPACES = [c for c in _SPACES if c.isascii()]
@@ -47,7 +47,7 @@ class WordEncoder:
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+        return [struct.pack(f"<{len(e)}I", *e.ids) for e in found]
 
     def __call__(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit numbers."""
@@ -69,7 +69,7 @@ def tokenised_pieces(docs: DataFrame, tokenizer_json: str, key: str, text: str,
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encode, seen, part = WordEncoder(shared.value), Counter(), TaskContext.get().partitionId()
-        closing = np.array([end_id], "<u4").tobytes()
+        closing = struct.pack("<I", end_id)
         for b in batches:
             rows = []
             for k, t in zip(b["k"], b["t"]):
