@@ -184,7 +184,8 @@ def read_records(index: DataFrame) -> DataFrame:
         if source:
             source.close()
 
-    ordered = index.repartition("path", F.floor(F.col("offset") / (64 << 20))).sortWithinPartitions("path", "offset")
+    parts = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = index.repartition(parts, "path", F.floor(F.col("offset") / (64 << 20))).sortWithinPartitions("path", "offset")
     return ordered.select("path", "offset", "length").mapInPandas(run, schema)
 
 
@@ -201,7 +202,8 @@ def archive_pages(pages: DataFrame, folder: str, key: str = "page_id", html: str
     records = with_record_types(pages.select(key, url, html), key, html)
     write_archives(records, f"{run}/records", key, url).write.parquet(f"{run}/written")
     written = spark.read.schema("path string").parquet(f"{run}/written")
-    normalise_archives(written.repartition("path")).write.parquet(f"{run}/normalised")
+    each = written.repartition(max(1, written.count()))  # a task for every archive; a number keeps Spark from merging them
+    normalise_archives(each).write.parquet(f"{run}/normalised")
     indexes = spark.read.schema("path string, index_path string").parquet(f"{run}/normalised")
     if indexes.isEmpty():
         return spark.createDataFrame([], "path string, record string, offset long, length long")
