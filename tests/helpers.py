@@ -6,6 +6,7 @@ import duckdb
 TABLES = (
     "mutations", "districts", "blocks", "rent_refs", "income_blocks", "social_programs", "crime_rates",
     "facilities", "trees", "practitioners", "opendata_records", "feed_polls",
+    "population", "noise_levels", "air_exposure",
 )
 
 

@@ -42,6 +42,10 @@ CASES = [
     ("practitioner_profession_counts", "top_city_professions"),
     ("top_social_housing_districts", "top_social_housing_district_values"),
     ("poll_validation", "unusable_polls"),
+    ("counter_hourly_traffic", "newest_hourly_counts"),
+    ("no2_exposed_share", "residents_above_no2_limit"),
+    ("whole_sale_prices", "prices_of_whole_sales"),
+    ("price_by_station_distance", "median_price_by_station_distance"),
 ]
 
 SILVER = {"silver_sales": "sales", "silver_rents": "rents", "silver_social_housing": "social_housing",

@@ -15,9 +15,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zonal.plans import analysis
+from zonal.plans import analysis, environment, whole_sales
 from zonal.plans import gold as gold_plans
 from zonal.plans.build import CityBuild
+from zonal.plans.silver import point_coordinates
 from zonal.sources.tables import RawTables
 
 
@@ -113,6 +114,16 @@ def silver_cycle_lanes(spark, data_dir):
     return _silver(spark, data_dir, "cycle_lanes", drop_geometry=True)
 
 
+def silver_noise(spark, data_dir):
+    """Yearly road-noise levels, each the mean of the measuring stations; stored."""
+    return _silver(spark, data_dir, "noise")
+
+
+def silver_air_exposure(spark, data_dir):
+    """Residents above the air-pollution reference values per year, one column per district; stored."""
+    return _silver(spark, data_dir, "air_exposure")
+
+
 # --- gold -----------------------------------------------------------------------------------
 def gold_prices(spark, data_dir):
     """Per district: median price per m², sale lines, median area and the 2021-2024 change."""
@@ -544,3 +555,55 @@ def social_housing_share(spark, data_dir):
     """Financed social dwellings per district, per km² and per thousand sale lines."""
     b = _b(spark, data_dir)
     return analysis.social_housing_share(b.zones, b.social_housing, b.sales)
+
+
+# --- living conditions ----------------------------------------------------------------------
+def green_area_per_resident(spark, data_dir):
+    """Green area and trees per resident of each district."""
+    return environment.green_area_per_resident(_b(spark, data_dir).gold_green, RawTables(spark, data_dir).population)
+
+
+def no2_exposed_share(spark, data_dir):
+    """Residents above the NO2 reference value per year and district, in numbers and percent."""
+    raw = RawTables(spark, data_dir)
+    return environment.no2_exposed_share(raw.air_exposure, raw.population)
+
+
+def nuisance_trends(spark, data_dir):
+    """Yearly road noise, air-pollution exposure and crime rates, each against its first year."""
+    raw = RawTables(spark, data_dir)
+    return environment.nuisance_trends(raw.noise_levels, raw.air_exposure, _b(spark, data_dir).crime)
+
+
+# --- whole sales ----------------------------------------------------------------------------
+def whole_sale_prices(spark, data_dir):
+    """Price per m² of whole sales, all lots of a sale taken together."""
+    return whole_sales.whole_sale_prices(RawTables(spark, data_dir).mutations)
+
+
+def sale_price_estimate(spark, data_dir):
+    """Estimated price per m² of every sale of the last year, learned from earlier years."""
+    return whole_sales.sale_price_estimate(whole_sale_prices(spark, data_dir))
+
+
+def price_by_station_distance(spark, data_dir):
+    """Median price per m² by distance to the nearest transit station."""
+    stations = point_coordinates(RawTables(spark, data_dir).layer("transit_stations"))
+    return analysis.price_by_station_distance(_b(spark, data_dir).sales, stations)
+
+
+def source_periods(spark, data_dir):
+    """Public page, update frequency and years covered of every dated source."""
+    from zonal.plans.quality import source_periods as periods
+
+    return periods(spark, data_dir)
+
+
+def counter_hourly_traffic(spark, data_dir):
+    """Bicycles per counter and hour from overlapping polls read as a stream, the newest reading winning."""
+    from zonal.plans.publish import output_dir
+    from zonal.streaming.traffic import hourly_traffic, run_readings
+
+    root = output_dir(spark, data_dir)
+    return hourly_traffic(run_readings(
+        spark, f"{data_dir}/feed_polls.parquet", f"{root}/history/counter_readings", f"{root}/checkpoints/counter_readings"))

@@ -140,6 +140,14 @@ class CityBuild:
         ]
         return silver.silver_crime(self.raw.crime_rates, silver.crime_column_order(found))
 
+    @cached_property
+    def noise(self) -> DataFrame:
+        return self._stored("noise") or silver.silver_noise(self.raw.noise_levels)
+
+    @cached_property
+    def air_exposure(self) -> DataFrame:
+        return self._stored("air_exposure") or silver.silver_air_exposure(self.raw.air_exposure)
+
     # -- gold -------------------------------------------------------------------------------
     @cached_property
     def gold_prices(self) -> DataFrame:

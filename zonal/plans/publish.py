@@ -50,8 +50,13 @@ def store_silver(
     spark: SparkSession, data_dir: str, name: str, out_dir: str | None = None, build: CityBuild | None = None
 ) -> DataFrame:
     """Write one silver table (replacing it) and return the stored table, columns in their usual order."""
-    path = f"{output_dir(spark, data_dir, out_dir)}/silver/{name}"
     table = (build or CityBuild(spark, data_dir)).silver(name)
+    return write_silver(table, name, output_dir(spark, data_dir, out_dir))
+
+
+def write_silver(table: DataFrame, name: str, root: str) -> DataFrame:
+    """Write ``table`` as the silver table ``name`` under ``root`` and return it as stored."""
+    path = f"{root}/silver/{name}"
     if name in POINT_TABLES:
         table = table.withColumn("geometry", make_point("longitude", "latitude"))
     layout = SILVER_LAYOUT.get(name)
@@ -61,7 +66,7 @@ def store_silver(
         write_parquet(laid_out.sortWithinPartitions(*cluster), path, partition_by=cluster[:1])
     else:
         write_parquet(table, path)
-    return spark.read.schema(table.schema).parquet(path).select(*table.columns)
+    return table.sparkSession.read.schema(table.schema).parquet(path).select(*table.columns)
 
 
 SPATIAL_SILVER = ("green_spaces", "transit_stations", "facilities", "monuments", "restaurants", "health",

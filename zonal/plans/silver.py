@@ -7,8 +7,11 @@ that Catalyst pushes them into the Parquet scan.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from zonal.functions.columns import (
     column_slug,
@@ -21,6 +24,7 @@ from zonal.functions.columns import (
 )
 from zonal.functions.geometry import (
     LAMBERT93,
+    WGS84,
     geometry_from_geojson,
     lambert93_to_wgs84,
     reproject_to_wgs84,
@@ -128,6 +132,13 @@ def silver_income(raw: DataFrame, prefix: str = CITY_PREFIX) -> DataFrame:
 
 
 # --- zones and blocks ----------------------------------------------------------------------
+def _polygons(raw: DataFrame, srid: int) -> F.Column:
+    """The polygon of each row: GeoJSON text is parsed, a geometry struct from a file reader is taken as it is."""
+    if isinstance(raw.schema["geometry"].dataType, StructType):
+        return F.col("geometry")
+    return geometry_from_geojson("geometry", srid=srid, expected="Polygon")
+
+
 def silver_zones(raw: DataFrame) -> DataFrame:
     """District polygons with number, commune code, name and area."""
     return raw.select(
@@ -135,7 +146,7 @@ def silver_zones(raw: DataFrame) -> DataFrame:
         F.col("c_arinsee").alias("code_insee"),
         F.col("l_ar").alias("nom_arrondissement"),
         F.col("surface").alias("surface_m2"),
-        geometry_from_geojson("geometry", expected="Polygon").alias("geometry"),
+        _polygons(raw, WGS84).alias("geometry"),
     )
 
 
@@ -145,15 +156,9 @@ def silver_blocks(raw: DataFrame, prefix: str = CITY_PREFIX) -> DataFrame:
     ``raw`` holds GeoJSON text in Lambert-93, or a geometry struct as read by
     the shapefile source.
     """
-    from pyspark.sql.types import StructType
-
-    if isinstance(raw.schema["geometry"].dataType, StructType):
-        geometry = F.col("geometry")
-    else:
-        geometry = geometry_from_geojson("geometry", srid=LAMBERT93, expected="Polygon")
     return raw.where(F.col("insee_com").startswith(prefix)).select(
         *[F.col(c).alias(c) for c in ("code_iris", "nom_iris", "insee_com", "nom_com")],
-        reproject_to_wgs84(geometry).alias("geometry"),
+        reproject_to_wgs84(_polygons(raw, LAMBERT93)).alias("geometry"),
     )
 
 
@@ -183,7 +188,7 @@ def silver_green_spaces(raw: DataFrame, zones: ZoneGrid) -> DataFrame:
     )
 
 
-def _points(raw: DataFrame) -> DataFrame:
+def point_coordinates(raw: DataFrame) -> DataFrame:
     """Longitude and latitude of GeoJSON Point geometries (NULL for other types or junk).
 
     The text is parsed once into a column, then both coordinates are read from it.
@@ -200,7 +205,7 @@ def _points(raw: DataFrame) -> DataFrame:
 def silver_transit_stations(raw: DataFrame, zones: ZoneGrid) -> DataFrame:
     """Transit stations strictly inside a district, tagged with it."""
     f = _fields("nom_gares string, mode string, res_com string")
-    pts = _points(raw).select(
+    pts = point_coordinates(raw).select(
         "record_id", f["nom_gares"].alias("nom_station"), f["mode"].alias("mode"),
         f["res_com"].alias("ligne"), "longitude", "latitude",
     )
@@ -215,7 +220,7 @@ def silver_bike_stations(raw: DataFrame, prefix: str = CITY_PREFIX) -> DataFrame
         "code_insee_commune string"
     )
     return (
-        _points(raw)
+        point_coordinates(raw)
         .select("record_id", f.alias("f"), "longitude", "latitude")
         .where(F.col("f.code_insee_commune").startswith(prefix))
         .select(
@@ -276,7 +281,7 @@ def silver_monuments(raw: DataFrame, zones: ZoneGrid, department: str = CITY_PRE
 def silver_restaurants(raw: DataFrame, zones: ZoneGrid) -> DataFrame:
     """Restaurants and bars strictly inside a district; name and cuisine where present."""
     f = _fields("type string, name string, cuisine string")
-    pts = _points(raw).select(
+    pts = point_coordinates(raw).select(
         "record_id", f["name"].alias("name"), f["type"].alias("type"), f["cuisine"].alias("cuisine"),
         "longitude", "latitude",
     )
@@ -398,23 +403,27 @@ def silver_noise(raw: DataFrame, year_col: str = "annee") -> DataFrame:
     return out.where(F.col("lden_moyen").isNotNull())
 
 
-def silver_air_exposure(raw: DataFrame, year_col: str = "annee") -> DataFrame:
-    """Per-district NO2 exposure columns renamed ``arr_NN_nb_personnes_no2`` plus two city totals.
+def exposure_columns(columns: list[str]) -> tuple[dict[str, int], dict[str, str]]:
+    """Columns of the wide air-exposure file: district columns with their number, and city totals by pollutant.
 
-    A column is a district column when its name contains ``ardt soumis`` and
-    ``NO2``; ``NN`` is every digit before ``ardt``.
+    The source spells its headings with blanks and capitals or in lower case with underscores; both are read.
     """
-    import re
-
-    renamed = []
-    for c in raw.columns:
-        if "ardt soumis" in c and "NO2" in c:
-            digits = "".join(re.findall(r"[0-9]", c.split("ardt")[0]))
-            renamed.append(plain_number(F.col(f"`{c}`").cast("string")).alias(f"arr_{digits.zfill(2)}_nb_personnes_no2"))
-    totals = {
-        "Nbre Parisiens soumis à dépassement VR PM2.5": "pm25_parisiens_depasse_vr",
-        "Nbre Parisiens soumis à dépassement VR NO2": "no2_parisiens_depasse_vr",
-    }
-    extra = [plain_number(F.col(f"`{k}`").cast("string")).alias(v) for k, v in totals.items() if k in raw.columns]
-    out = raw.select(F.col(year_col).cast("int").alias("annee"), *renamed, *extra)
+    districts, totals = {}, {}
+    for c in columns:
+        key = re.sub(r"[^a-z0-9]+", "_", c.lower())
+        if "ardt_soumis" in key and "no2" in key:
+            districts[c] = int("".join(re.findall("[0-9]", key.split("ardt")[0])))
+        elif "parisiens_soumis" in key:
+            totals["no2" if "no2" in key else "pm25"] = c
+    return districts, totals
+
+
+def silver_air_exposure(raw: DataFrame, year_col: str = "annee") -> DataFrame:
+    """Per-district NO2 exposure columns renamed ``arr_NN_nb_personnes_no2`` plus two city totals."""
+    districts, totals = exposure_columns(raw.columns)
+    names = {c: f"arr_{n:02d}_nb_personnes_no2" for c, n in districts.items()}
+    names |= {totals[p]: f"{p}_parisiens_depasse_vr" for p in ("pm25", "no2") if p in totals}
+    out = raw.select(
+        F.col(year_col).cast("int").alias("annee"),
+        *[plain_number(F.col(f"`{c}`").cast("string")).alias(name) for c, name in names.items()])
     return out.where(F.col("annee").isNotNull())

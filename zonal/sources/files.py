@@ -6,20 +6,23 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from zonal.functions.geometry import geometry_from_geojson
 
 
 def scan_csv(spark: SparkSession, path: str, sep: str = ",", columns: Sequence[str] | None = None,
-             multiline: bool = False) -> DataFrame:
-    """A headed delimited file, every column read as text (codes keep their leading zeros).
+             multiline: bool = False, schema: StructType | str | None = None) -> DataFrame:
+    """A headed delimited file, read with ``schema`` or else as text (codes keep their leading zeros).
 
-    A ``.gz`` suffix is read as gzip. ``columns`` selects a subset by name.
+    A ``.gz`` suffix is read as gzip. ``columns`` selects a subset by name. A header that differs from the
+    schema is an error. ``multiline`` lets quoted values hold line breaks; each file is then read by one task.
     """
-    df = (
+    reader = (
         spark.read.option("header", True).option("sep", sep).option("escape", '"')
-        .option("multiLine", multiline).option("inferSchema", False).csv(path)
+        .option("multiLine", multiline).option("inferSchema", False)
     )
+    df = (reader.schema(schema).option("enforceSchema", False) if schema else reader).csv(path)
     return df.select(*[F.col(f"`{c}`") for c in columns]) if columns else df
 
 

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import struct
 
+from pyarrow import fs
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from zonal.functions.geometry import GEOMETRY_DDL
@@ -27,9 +28,24 @@ from zonal.functions.geometry import GEOMETRY_DDL
 RECORDS_PER_PARTITION = 2000
 
 
+def _open(path: str):
+    """Open a file by local path or by the address of a shared store."""
+    store, name = fs.FileSystem.from_uri(path)
+    return store.open_input_file(name)
+
+
+def _encoding(base: str) -> str:
+    """Text encoding named by the optional ``.cpg`` file."""
+    try:
+        with _open(base + ".cpg") as f:
+            return f.read().decode("ascii").strip() or "latin-1"
+    except FileNotFoundError:
+        return "latin-1"
+
+
 def _dbf_fields(path: str) -> tuple[list[tuple[str, int]], int, int, int]:
     """Field names and widths, header length, record length and record count of a ``.dbf`` file."""
-    with open(path, "rb") as f:
+    with _open(path) as f:
         head = f.read(32)
         n_records = struct.unpack("<I", head[4:8])[0]
         header_len, record_len = struct.unpack("<HH", head[8:12])
@@ -78,16 +94,17 @@ class ShapefileReader(DataSourceReader):
         self.path, self.srid, self.per_partition = path, srid, per_partition
         base = path[:-4] if path.lower().endswith(".shp") else path
         self.shp, self.shx, self.dbf = base + ".shp", base + ".shx", base + ".dbf"
+        self.encoding = _encoding(base)
 
     def partitions(self):
-        with open(self.shx, "rb") as f:
+        with _open(self.shx) as f:
             file_words = struct.unpack(">i", f.read(28)[24:28])[0]
         n = (file_words * 2 - 100) // 8
         return [_Range(s, min(s + self.per_partition, n)) for s in range(0, n, self.per_partition)] or [_Range(0, 0)]
 
     def read(self, partition):
         fields, header_len, record_len, _ = _dbf_fields(self.dbf)
-        with open(self.shx, "rb") as shx, open(self.shp, "rb") as shp, open(self.dbf, "rb") as dbf:
+        with _open(self.shx) as shx, _open(self.shp) as shp, _open(self.dbf) as dbf:
             for i in range(partition.start, partition.stop):
                 shx.seek(100 + 8 * i)
                 offset, length = struct.unpack(">ii", shx.read(8))
@@ -97,7 +114,7 @@ class ShapefileReader(DataSourceReader):
                 raw = dbf.read(record_len)
                 values, pos = [], 1
                 for _, width in fields:
-                    text = raw[pos:pos + width].decode("latin-1").strip()
+                    text = raw[pos:pos + width].decode(self.encoding).rstrip(" \x00")
                     values.append(text or None)
                     pos += width
                 yield (*values, geometry)

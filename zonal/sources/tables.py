@@ -54,9 +54,11 @@ RAW_SCHEMAS: dict[str, str] = {
     "feed_polls": (
         "poll_id long, feed string, polled_at timestamp, landed_at timestamp, payload string"
     ),
+    "population": "iris string, annee int, population double",
 }
 
-INPUT_TABLES = tuple(RAW_SCHEMAS)
+#: Yearly measurement files with one column per place; their columns change as places are added.
+WIDE_TABLES = ("noise_levels", "air_exposure")
 
 
 def raw_schema(name: str) -> StructType:
@@ -70,7 +72,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one raw table from ``data_dir`` with its declared schema."""
+    """Read one raw table from ``data_dir`` with its declared schema; wide tables keep the file's own columns."""
+    if name in WIDE_TABLES:
+        return spark.read.parquet(table_path(data_dir, name))
     return spark.read.schema(raw_schema(name)).parquet(table_path(data_dir, name))
 
 
@@ -89,7 +93,7 @@ class RawTables:
         self.data_dir = data_dir
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in RAW_SCHEMAS:
+        if name in RAW_SCHEMAS or name in WIDE_TABLES:
             return read_table(self.spark, self.data_dir, name)
         raise AttributeError(name)
 
