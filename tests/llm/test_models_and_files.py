@@ -5,6 +5,7 @@ import hashlib
 import io
 import os
 import random
+import struct
 import zlib
 from collections import Counter, defaultdict
 
@@ -51,6 +52,20 @@ def test_toxicity_finds_documents_and_sentences(spark):
     assert all(got[400 + i]["score"] < 0.5 for i in range(len(ODD)))
 
 
+def test_word_encoder_gives_the_ids_of_whole_texts():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer, draw = Tokenizer.from_file(path), random.Random(5)
+    tokenizer.encode_special_tokens = True
+    with open(path, encoding="utf-8") as f:
+        encode = packing.WordEncoder(f.read())
+    # made up for the test: white space of many kinds between words, marks and other scripts
+    parts = ["", " ", "\n", "\t", "\u00a0", "\u3000", "\x85", "a", "l'été", "'s", "12", "!?", "Ġ", "<|endoftext|>", "中文", "🙂"]
+    for _ in range(5000):
+        text = draw.choice(["", " "]).join(draw.choice(parts) for _ in range(draw.randint(0, 9)))
+        ids = tokenizer.encode(text, add_special_tokens=False).ids
+        assert encode(text) == struct.pack(f"<{len(ids)}I", *ids), repr(text)
+
+
 @pytest.mark.parametrize("seed", range(4))
 def test_packing_plan_places_every_piece_once(seed):
     rng = random.Random(seed)

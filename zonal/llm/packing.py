@@ -17,6 +17,7 @@ from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -27,9 +28,18 @@ from zonal.llm.common import stored
 
 #: Words whose ids each Python worker remembers.
 REMEMBERED_WORDS = 1_500_000
-#: White space after which a space may belong to a longer token.
-_SPACES = [c for c in map(chr, range(0x3001)) if c.isspace()]
-_ASCII_SPACES = [c for c in _SPACES if c.isascii()]
+
+
+class _WordIds(dict):
+    """Ids by word; words asked for but not known are noted in ``new``."""
+
+    def __init__(self):
+        super().__init__()
+        self.new: list[str] = []
+
+    def __missing__(self, word: str) -> bytes:
+        self.new.append(word)
+        return b""
 
 
 class WordEncoder:
@@ -43,23 +53,35 @@ class WordEncoder:
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
+        self.known = _WordIds()
+        names = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
+        self.opens_word = np.array([(name or "").startswith("Ġ") for name in names])  # Ġ stands for the space
+
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [struct.pack(f"<{len(e)}I", *e.ids) for e in found]
+    def _learn(self, words: list[str]) -> None:
+        ids = self._encode(" " + " ".join(words))
+        at = [*np.flatnonzero(self.opens_word[ids]).tolist(), len(ids)]
+        raw = ids.tobytes()
+        self.known.update(zip(words, [raw[4 * a:4 * b] for a, b in zip(at, at[1:])], strict=True))
 
     def __call__(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit numbers."""
-        if any(s + " " in text for s in (_ASCII_SPACES if text.isascii() else _SPACES)):
-            return self._encode([text])[0]
-        first, *rest = text.split(" ")
-        new = list(set(rest).difference(self.known))
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
+        first, *inner = text.split(" ")
+        if not inner or first[-1:].isspace():
+            return self._encode(text).tobytes()
+        last = inner.pop()
+        if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-            new = list(set(rest))
-        self.known.update(zip(new, self._encode([" " + w for w in new])))
-        return b"".join([*self._encode([first]), *map(self.known.__getitem__, rest)])
+        ids = b"".join(map(self.known.__getitem__, inner))
+        if self.known.new:
+            new, self.known.new = self.known.new, []
+            if any(not w or w[-1].isspace() for w in new):  # a space follows white space
+                return self._encode(text).tobytes()
+            self._learn(new)
+            ids = b"".join(map(self.known.__getitem__, inner))
+        return self._encode(first).tobytes() + ids + self._encode(" " + last).tobytes()
 
 
 def tokenised_pieces(docs: DataFrame, tokenizer_json: str, key: str, text: str, max_tokens: int, end_id: int) -> DataFrame:
