@@ -93,7 +93,7 @@ def test_repeated_lines_match_all_pairs(spark):
              *("\n".join(phrase(i % 7, 10 + (i * j) % 6) for j in range(4)) for i in range(20))]
     lines = [(i, k, frozenset(x for x in re.split(r"[ \t-\r]+", line) if x))
              for i, t in enumerate(texts) if t is not None for k, line in enumerate(t.lower().split("\n"))]
-    lines = [x for x in lines if len(x[2]) >= 5]
+    lines = [x for x in lines if x[2]]
     late = {(d, k) for n, (d, k, s) in enumerate(lines) if any(len(s & o[2]) >= 0.8 * len(s | o[2]) for o in lines[:n])}
     rows = {r["doc_id"]: r for r in line_dedup.remove_repeated_lines(documents(spark, texts)).collect()}
     assert {(d, k) for d, r in rows.items() for k in r["removed_lines"]} == late and late
@@ -103,6 +103,13 @@ def test_repeated_lines_match_all_pairs(spark):
     assert line_dedup.remove_repeated_lines(documents(spark, [])).count() == 0
 
 
+def test_short_lines_are_removed_when_they_repeat(spark):
+    texts = ["All rights reserved.\nHome", "new text\nall rights RESERVED.", "ha ha ha ha ha ha ha\n\nHome page", "one two three four\nHa ha",
+             "one two three four five\n\none two three"]
+    rows = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_lines(documents(spark, texts)).collect()}
+    assert rows == {0: texts[0], 1: "new text", 2: texts[2], 3: "one two three four", 4: "\none two three"}
+
+
 @pytest.mark.parametrize("most_pattern_chars", [decontamination.MOST_PATTERN_CHARS, 2000])
 def test_contamination_matches_a_direct_search(spark, most_pattern_chars):
     questions = [phrase(i, 20) for i in range(5)] + ["Short QUESTION, here?", None, "", questions_tail := phrase(2, 20)]

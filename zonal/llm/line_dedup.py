@@ -99,11 +99,11 @@ def _verified(pairs: DataFrame, docs: DataFrame, key: str, text: str, frequencie
     return found.union(similar(others)).withColumnRenamed("late", "id")
 
 
-def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = 0.8, least_words: int = 5) -> DataFrame:
+def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = 0.8) -> DataFrame:
     """Lines (doc, line from 0) that have an earlier line of at least the given Jaccard similarity of their word sets.
 
     Earlier means in a document of smaller key, or higher up in the same one.
-    Words are compared in lower case; lines of fewer than ``least_words`` different words are left alone.
+    Words are compared in lower case; lines without a word are left alone.
     """
     docs = docs.select(key, text)
     frequencies = word_frequencies(docs, text)
@@ -112,7 +112,7 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", sim
     lines = stored(line_sets(split_lines(docs, key, text), frequencies).select(
         "doc", "line", n.alias("n"), F.xxhash64("tokens").alias("set"),
         *(_parity(tokens, i).alias(half) for i, half in enumerate(PARITY)),
-        F.transform(prefix, lambda t: F.shiftright(t, 32).cast("int")).alias("prefix")), "lines").where(F.col("n") >= least_words)
+        F.transform(prefix, lambda t: F.shiftright(t, 32).cast("int")).alias("prefix")), "lines").where("n > 0")
 
     same = ["set", "n", *PARITY]  # equal word sets; their first line stands for all
     sets = stored(lines.groupBy(*same).agg(
@@ -121,7 +121,8 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", sim
 
     # Most near copies resemble the first line that shares a pair of their rarest words. Finding those first
     # keeps the full join from pairing all lines of a large group with each other.
-    rare = F.array(*(F.xxhash64(F.get("prefix", F.lit(i)), F.get("prefix", F.lit(i + 1))) for i in range(4)))
+    pair = lambda i: F.when(F.size("prefix") > i, F.xxhash64(F.get("prefix", F.lit(i)), F.get("prefix", F.lit(i + 1))))
+    rare = F.array_compact(F.array(*map(pair, range(4))))
     keyed = sets.select("id", "n", *PARITY, F.explode(rare).alias("pair"))
     leaders = keyed.groupBy("pair").agg(F.min(F.struct("id", "n", *PARITY)).alias("first"), F.count("*").alias("many")).where(
         "many > 1").select("pair", "first.*")
@@ -147,16 +148,14 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", sim
         F.col("late") | (F.struct("doc", "line") != F.col("id"))).select("doc", "line")
 
 
-def remove_repeated_lines(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = 0.8, least_words: int = 5,
-) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = 0.8) -> DataFrame:
     """Return ``docs`` without the lines that :func:`repeated_lines` finds, and their numbers in ``removed_lines``.
 
     Null texts stay null, and a text that loses all lines becomes empty. Documents
     with a null key are left alone; rows that share a key lose the lines that any of them loses. A column named
     ``removed_lines`` is replaced.
     """
-    removed = stored(repeated_lines(docs, key, text, similarity, least_words).groupBy(F.col("doc").alias("_doc")).agg(
+    removed = stored(repeated_lines(docs, key, text, similarity).groupBy(F.col("doc").alias("_doc")).agg(
         F.sort_array(F.collect_set("line")).alias("removed_lines")), "removed-lines")
     few = removed.agg(F.sum(F.size("removed_lines") + 1)).first()[0] or 0
     removed = F.broadcast(removed) if few <= BROADCAST_ROWS else removed
