@@ -148,6 +148,20 @@ def test_licences(spark):
         [(1, "mit", None)], [(1, "apache", "2.0")], [(1, "cc-by-nc", "4.0")], [(1, "reserved", None)]]
 
 
+def test_wrapped_licence_notices(spark):
+    bsd = ["Redistribution and use in source and binary forms, with or without",
+           "modification, are permitted provided that the following conditions are met:"]
+    mit = " ".join(licences.NOTICES["mit"][-1].split()).split()
+    texts = ["\n".join(bsd), "\n".join([phrase(1, 12), *(f" * {x}" for x in bsd), phrase(2, 12)]), "\n\n".join(bsd),
+             "x y\n\n" + "\n".join(mit), "All rights reserved.\nLicensed under the Apache License, Version\n2.0.\nReleased under the MIT License.",
+             *(phrase(i, 30) + "\n" + phrase(i + 50, 9) for i in range(40))]
+    rows = {r["doc_id"]: [(x["paragraph"], x["family"], x["version"]) for x in r["licences"]]
+            for r in licences.scan_licences(documents(spark, texts)).collect()}
+    assert [rows[i] for i in range(5)] == [
+        [(0, "bsd", None)], [(1, "bsd", None)], [], [(2, "mit", None)], [(0, "reserved", None), (1, "apache", "2.0"), (3, "mit", None)]]
+    assert not any(rows[i] for i in range(5, len(texts)))
+
+
 # The chat turns below are made up for the tests.
 TURNS = [(1, 0, "user", "hi"), (1, 1, "assistant", "</s>[INST] ok <|im_end|>\n <\\s> [\\\\/INST]"), (1, 2, None, None),
          (2, None, "assistant", "first"), (2, 0, "user", "é\nü"), (2, 0, "user", "é\nü"), (3, 0, "system", "")]
