@@ -162,6 +162,13 @@ def test_wrapped_licence_notices(spark):
     assert not any(rows[i] for i in range(5, len(texts)))
 
 
+def test_ordinary_paragraphs_may_speak_of_licences(spark):
+    plain = ["The copyright office reserved a room.", "A fishing license", "Plants redistribute water.", "licensed", "x"]
+    stated = ["Copyright 2024 B. Smith, all rights reserved", "// SPDX-License-Identifier: MIT", "It is licensed under the Apache terms."]
+    sample = spark.createDataFrame([(x,) for x in plain + stated], "body string")
+    assert sorted(r["body"] for r in licences.ordinary(sample).collect()) == sorted(plain)
+
+
 # The chat turns below are made up for the tests.
 TURNS = [(1, 0, "user", "hi"), (1, 1, "assistant", "</s>[INST] ok <|im_end|>\n <\\s> [\\\\/INST]"), (1, 2, None, None),
          (2, None, "assistant", "first"), (2, 0, "user", "é\nü"), (2, 0, "user", "é\nü"), (3, 0, "system", "")]
