@@ -20,10 +20,20 @@ from zonal.llm.packing import pack_documents
 from zonal.llm.quality_rules import judge_documents
 
 
+def _with_row_hash(docs: DataFrame) -> DataFrame:
+    """Add ``row_hash``, a 64-bit hash of id, language, source and text; rows equal in these share it."""
+    labels = F.to_json(F.struct("doc_id", "lang", "source"))  # leaves out nulls but names the others
+    return docs.withColumn("row_hash", F.xxhash64(labels, "text"))
+
+
 def quality_rules(spark, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that fail the base rules or lie far outside their language and source."""
-    kept = judge_documents(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Drop documents that fail the base rules or lie far outside their language and source.
+
+    Every row is judged by itself, also if its id is null or occurs more than once.
+    """
+    rows = _with_row_hash(docs)
+    kept = judge_documents(rows).where("kept").select("row_hash").distinct()
+    return rows.join(kept, "row_hash", "left_semi").select(docs.columns)
 
 
 def line_dedup(spark, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -33,9 +43,17 @@ def line_dedup(spark, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document of the smallest id of every near-duplicate group."""
-    first = near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """Keep the document of the smallest id of every near-duplicate group.
+
+    One row is kept of several that share this id; a null id counts as the largest.
+    """
+    rows = _with_row_hash(docs).withColumn("_key", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_hash"))
+    first = stored(near_duplicate_groups(rows, "_key").where("_key = component_id").groupBy("_key.row_hash").agg(
+        F.count("*").alias("copies")), "first-of-group")
+    kept = rows.drop("_key").join(first.select("row_hash"), "row_hash", "left_semi")
+    if not first.where("copies > 1").isEmpty():
+        kept = kept.dropDuplicates(["row_hash"])
+    return kept.select(docs.columns)
 
 
 def decontamination(spark, docs: DataFrame, data_dir: str) -> DataFrame:
