@@ -10,11 +10,12 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.test_text_operators import ODD, documents, phrase
-from zonal.llm import packing, quality_classifier, toxicity, warc
+from zonal.llm import packing, quality_classifier, token_ids, toxicity, warc
 from zonal.llm.components import connected_components
 
 
@@ -52,18 +53,20 @@ def test_toxicity_finds_documents_and_sentences(spark):
     assert all(got[400 + i]["score"] < 0.5 for i in range(len(ODD)))
 
 
-def test_word_encoder_gives_the_ids_of_whole_texts():
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    tokenizer, draw = Tokenizer.from_file(path), random.Random(5)
-    tokenizer.encode_special_tokens = True
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_text_encoder_gives_the_ids_of_whole_texts(name):
+    path, draw = os.path.join(os.environ["TOKENIZER_DIR"], name), random.Random(5)
+    tokenizer = Tokenizer.from_file(path)
     with open(path, encoding="utf-8") as f:
-        encode = packing.WordEncoder(f.read())
+        encode = token_ids.TextEncoder(f.read())
     # made up for the test: white space of many kinds between words, marks and other scripts
-    parts = ["", " ", "\n", "\t", "\u00a0", "\u3000", "\x85", "a", "l'été", "'s", "12", "!?", "Ġ", "<|endoftext|>", "中文", "🙂"]
-    for _ in range(5000):
-        text = draw.choice(["", " "]).join(draw.choice(parts) for _ in range(draw.randint(0, 9)))
-        ids = tokenizer.encode(text, add_special_tokens=False).ids
-        assert encode(text) == struct.pack(f"<{len(ids)}I", *ids), repr(text)
+    parts = ["", " ", "\n", "\t", "\u00a0", "\u3000", "\x85", "\x1f", "a", "l'été", "'s", "12", "!?", "Ġ", "<|endoftext|>",
+             "中文", "🙂", "é", "\u0301", "Σ"]
+    texts = [draw.choice(["", " "]).join(draw.choice(parts) for _ in range(draw.randint(0, 9))) for _ in range(10000)]
+    ids, lengths = encode(pa.array([None, *texts]))
+    assert lengths[0] == 0 and len(lengths) == len(texts) + 1
+    for text, own in zip(texts, np.split(ids, np.cumsum(lengths[1:]))):
+        assert own.tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
 
 
 @pytest.mark.parametrize("seed", range(4))
@@ -94,7 +97,6 @@ def test_packed_documents(spark):
     texts = [*ODD[:-2], "two  spaces\n and  more <|endoftext|>", " lead", "trail ", phrase(5, 300), "a\n\n b\t c", *(phrase(i, i) for i in range(40))]
     rows = packing.pack_documents(documents(spark, texts), path, max_tokens=128).collect()
     whole = Tokenizer.from_file(path)
-    whole.encode_special_tokens = True
     ids = [np.array([*whole.encode(t or "", add_special_tokens=False).ids, 0], "<u4") for t in texts]
     pieces = defaultdict(list)
     for r in rows:

@@ -18,94 +18,39 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from pyspark.sql.types import LongType, StructField, StructType
 
 from zonal.llm.common import stored
-
-#: Words whose ids each Python worker remembers.
-REMEMBERED_WORDS = 1_500_000
-
-
-class _WordIds(dict):
-    """Ids by word; words asked for but not known are noted in ``new``."""
-
-    def __init__(self):
-        super().__init__()
-        self.new: list[str] = []
-
-    def __missing__(self, word: str) -> bytes:
-        self.new.append(word)
-        return b""
-
-
-class WordEncoder:
-    """Ids of texts under a byte-level BPE tokenizer whose tokens never reach across a single space.
-
-    Such a tokenizer starts a new token at a space between two words, so a text's
-    ids are those of its words, each with the space before it, and frequent words are
-    encoded once. Texts where a space follows other white space are encoded whole.
-    """
-
-    def __init__(self, tokenizer_json: str):
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
-        self.known = _WordIds()
-        names = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
-        self.opens_word = np.array([(name or "").startswith("Ġ") for name in names])  # Ġ stands for the space
-
-    def _encode(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
-
-    def _learn(self, words: list[str]) -> None:
-        ids = self._encode(" " + " ".join(words))
-        at = [*np.flatnonzero(self.opens_word[ids]).tolist(), len(ids)]
-        raw = ids.tobytes()
-        self.known.update(zip(words, [raw[4 * a:4 * b] for a, b in zip(at, at[1:])], strict=True))
-
-    def __call__(self, text: str) -> bytes:
-        """Ids as little-endian unsigned 32-bit numbers."""
-        first, *inner = text.split(" ")
-        if not inner or first[-1:].isspace():
-            return self._encode(text).tobytes()
-        last = inner.pop()
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        ids = b"".join(map(self.known.__getitem__, inner))
-        if self.known.new:
-            new, self.known.new = self.known.new, []
-            if any(not w or w[-1].isspace() for w in new):  # a space follows white space
-                return self._encode(text).tobytes()
-            self._learn(new)
-            ids = b"".join(map(self.known.__getitem__, inner))
-        return self._encode(first).tobytes() + ids + self._encode(" " + last).tobytes()
-
+from zonal.llm.token_ids import text_encoder
 
 def tokenised_pieces(docs: DataFrame, tokenizer_json: str, key: str, text: str, max_tokens: int, end_id: int) -> DataFrame:
     """One row per piece of every document, with its rank among the task's pieces of equal length."""
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
+    keyed = docs.select(F.col(key).alias("k"), F.col(text).alias("t"))
+    kind = keyed.schema["k"].dataType
+    schema = StructType([StructField("k", kind), *(
+        StructField(c, LongType()) for c in ("piece", "start", "length", "ids_crc32", "part", "rank"))])
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encode, seen, part = WordEncoder(shared.value), Counter(), TaskContext.get().partitionId()
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode, seen, part = text_encoder(shared.value), Counter(), TaskContext.get().partitionId()
         closing = struct.pack("<I", end_id)
         for b in batches:
-            rows = []
-            for k, t in zip(b["k"], b["t"]):
-                ids = encode(t) + closing
-                cuts = [0, *range((len(ids) // 4 - 1) % max_tokens + 1, len(ids) // 4 + 1, max_tokens)]
+            ids, lengths = encode(b.column("t"))
+            ends, rows = np.cumsum(lengths).tolist(), []
+            for i, (n, end) in enumerate(zip(lengths.tolist(), ends)):
+                own = ids[end - n:end].tobytes() + closing
+                cuts = [0, *range(n % max_tokens + 1, n + 2, max_tokens)]
                 for piece, (lo, hi) in enumerate(zip(cuts, cuts[1:])):
-                    rows.append((k, piece, lo, hi - lo, zlib.crc32(ids[4 * lo:4 * hi]), part, seen[hi - lo]))
+                    rows.append((i, piece, lo, hi - lo, zlib.crc32(own[4 * lo:4 * hi]), part, seen[hi - lo]))
                     seen[hi - lo] += 1
-            yield pd.DataFrame(rows, columns=["k", "piece", "start", "length", "ids_crc32", "part", "rank"])
+            doc, *numbers = np.array(rows, np.int64).reshape(-1, 7).T
+            yield pa.RecordBatch.from_arrays([b.column("k").take(pa.array(doc)), *map(pa.array, numbers)], names=schema.names)
 
-    keyed = docs.select(F.col(key).alias("k"), F.coalesce(F.col(text), F.lit("")).alias("t"))
-    kind = keyed.schema["k"].dataType.simpleString()
-    return keyed.mapInPandas(
-        run, f"k {kind}, piece int, start long, length long, ids_crc32 long, part int, rank long")
+    return keyed.mapInArrow(run, schema)
 
 
 def packing_plan(counts: dict[int, int], size: int) -> list[tuple[int, int, int, int, int]]:
@@ -198,7 +143,7 @@ def pack_documents(
     placed = ranked.join(F.broadcast(plan), "length").where(  # the plan's size is bounded by max_tokens
         (F.col("rank") >= F.col("first")) & (F.col("rank") < F.col("first") + F.col("n")))
     return placed.select(
-        F.col("k").alias(key), "piece", "start", "length", "ids_crc32",
+        F.col("k").alias(key), F.col("piece").cast("int"), "start", "length", "ids_crc32",
         (F.col("sequence") + F.col("rank") - F.col("first")).alias("sequence_id"), "offset")
 
 
