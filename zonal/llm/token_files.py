@@ -64,12 +64,12 @@ def read_token_files(spark, path: str, only: list | None = None) -> DataFrame:
     """
     files = spark.read.orc(path)
     key = files.columns[0]
-    # One row for each file, whatever the number of documents.
+    # One row for each file, whatever the number of documents, so it is sent to all tasks.
     sizes = files.groupBy("file").agg(F.max(F.col("before") + F.size("ids")).alias("size"))
     earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("file", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("first"))
     chosen = files if only is None else files.where(F.col(key).isin(only))
-    return chosen.join(starts, "file").select(key, (F.col("first") + F.col("before")).alias("start"), "ids")
+    return chosen.join(F.broadcast(starts), "file").select(key, (F.col("first") + F.col("before")).alias("start"), "ids")
 
 
 def id_checksums(documents: DataFrame) -> DataFrame:

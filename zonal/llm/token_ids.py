@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: Words whose ids a Python worker remembers before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 600_000
 #: Bytes of text that are encoded together.
 CHUNK_BYTES = 8_000_000
 #: Put between words; texts that hold it are encoded whole.
