@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Callable
 from functools import lru_cache
 from itertools import chain
 
@@ -17,13 +18,17 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: Words whose ids a Python worker remembers before it starts afresh.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 1_000_000
 #: Bytes of text that are encoded together.
 CHUNK_BYTES = 8_000_000
 #: Put between words; texts that hold it are encoded whole.
 _GAP = "\x1f"
+#: Words of which Python objects are made at the same time.
+_ENCODED_TOGETHER = 10_000
 #: White space in the sense of the tokenizers' own patterns.
 _SPACE = r"\s\v\x{1c}-\x{1f}\x{85}\pZ"
+#: A letter or digit and a punctuation mark, between which tokens never reach. Apostrophes may open a token with letters.
+_BEFORE_MARK = r"([\p{Latin}0-9])([!-&(-/:-@\[-`{-~])"
 
 
 def _join(parts: list[np.ndarray]) -> np.ndarray:
@@ -36,6 +41,16 @@ def _gather(pool: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nda
     return pool[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)]
 
 
+def _by_parts(marked: pa.Array, ids_of: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all texts and how many each has, from those of the distinct parts between gaps (pool, starts, lengths)."""
+    split = pc.split_pattern(marked, _GAP)
+    parts = split.flatten().dictionary_encode()
+    pool, starts, lengths = ids_of(parts.dictionary.to_numpy(zero_copy_only=False))
+    at = parts.indices.to_numpy()
+    ends = np.concatenate([[0], np.cumsum(lengths[at])])[split.offsets.to_numpy() - split.offsets[0].as_py()]
+    return _gather(pool, starts[at], lengths[at]), np.diff(ends)
+
+
 class TextEncoder:
     """Ids of texts under one tokenizer; words met before are looked up."""
 
@@ -52,8 +67,12 @@ class TextEncoder:
 
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and how many each has."""
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        return np.fromiter(chain.from_iterable(ids), "<u4"), np.fromiter(map(len, ids), np.int64, len(ids))
+        ids, lengths = [], []
+        for i in range(0, len(texts), _ENCODED_TOGETHER):
+            some = [e.ids for e in self.tokenizer.encode_batch_fast(texts[i:i + _ENCODED_TOGETHER], add_special_tokens=False)]
+            ids.append(np.fromiter(chain.from_iterable(some), "<u4"))
+            lengths += map(len, some)
+        return _join(ids), np.array(lengths, np.int64)
 
     def _places(self, words: np.ndarray) -> np.ndarray:
         """Where the ids of each word are kept; new words are encoded first."""
@@ -74,12 +93,15 @@ class TextEncoder:
         if pc.any(runs).as_py():
             marked = pc.replace_with_mask(marked, runs, pc.replace_substring_regex(
                 texts.filter(runs), rf"([^{_SPACE}])([ \n])", rf"\1{_GAP}\2"))
-        split = pc.split_pattern(marked, _GAP)
-        words = split.flatten().dictionary_encode()
-        place = self._places(words.dictionary.to_numpy(zero_copy_only=False))[words.indices.to_numpy()]
-        lengths = self.lengths[place]
-        ends = np.concatenate([[0], np.cumsum(lengths)])[split.offsets.to_numpy() - split.offsets[0].as_py()]
-        return _gather(self.pool, self.starts[place], lengths), np.diff(ends)
+        def known_ids(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            place = self._places(words)
+            return self.pool, self.starts[place], self.lengths[place]
+
+        def parts_ids(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            ids, lengths = _by_parts(pc.replace_substring_regex(pa.array(words, pa.string()), _BEFORE_MARK, rf"\1{_GAP}\2"), known_ids)
+            return ids, np.cumsum(lengths) - lengths, lengths
+
+        return _by_parts(marked, parts_ids)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row as unsigned 32-bit numbers, and how many each text has; null texts have none."""
