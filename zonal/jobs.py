@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zonal.plans import analysis, environment, whole_sales
+from zonal.plans import analysis, environment, green, whole_sales
 from zonal.plans import gold as gold_plans
 from zonal.plans.build import CityBuild
 from zonal.plans.silver import point_coordinates
@@ -563,6 +563,20 @@ def green_area_per_resident(spark, data_dir):
     return environment.green_area_per_resident(_b(spark, data_dir).gold_green, RawTables(spark, data_dir).population)
 
 
+def green_area_inside(spark, data_dir):
+    """Green area that lies in each district, parks on a border being divided between the districts."""
+    b = _b(spark, data_dir)
+    return green.green_area_inside(b.raw.layer("green_spaces"), b.zones, b.district_grid)
+
+
+def cycle_routes(spark, data_dir):
+    """Shortest route between any two districts along the city's cycle lanes."""
+    from zonal.plans.cycling import cycle_routes as routes
+
+    b = _b(spark, data_dir)
+    return routes(b.raw.layer("cycle_lanes"), b.zones)
+
+
 def no2_exposed_share(spark, data_dir):
     """Residents above the NO2 reference value per year and district, in numbers and percent."""
     raw = RawTables(spark, data_dir)
@@ -586,6 +600,11 @@ def sale_price_estimate(spark, data_dir):
     return whole_sales.sale_price_estimate(whole_sale_prices(spark, data_dir))
 
 
+def home_price_index(spark, data_dir):
+    """Yearly price index from homes sold more than once."""
+    return whole_sales.home_price_index(whole_sales.whole_sales(RawTables(spark, data_dir).mutations))
+
+
 def price_by_station_distance(spark, data_dir):
     """Median price per m² by distance to the nearest transit station."""
     stations = point_coordinates(RawTables(spark, data_dir).layer("transit_stations"))
@@ -599,11 +618,26 @@ def source_periods(spark, data_dir):
     return periods(spark, data_dir)
 
 
+def _readings(spark, data_dir, readings_of) -> DataFrame:
+    """Table of the feeds' readings, brought up to date with the landed polls."""
+    from zonal.plans.publish import output_dir
+    from zonal.streaming.traffic import run_readings
+
+    root, name = output_dir(spark, data_dir), readings_of.__name__
+    return run_readings(
+        spark, f"{data_dir}/feed_polls.parquet", f"{root}/history/{name}", f"{root}/checkpoints/{name}", readings_of)
+
+
 def counter_hourly_traffic(spark, data_dir):
     """Bicycles per counter and hour from overlapping polls read as a stream, the newest reading winning."""
-    from zonal.plans.publish import output_dir
-    from zonal.streaming.traffic import hourly_traffic, run_readings
+    from zonal.streaming.feeds import counter_readings
+    from zonal.streaming.traffic import hourly_traffic
 
-    root = output_dir(spark, data_dir)
-    return hourly_traffic(run_readings(
-        spark, f"{data_dir}/feed_polls.parquet", f"{root}/history/counter_readings", f"{root}/checkpoints/counter_readings"))
+    return hourly_traffic(_readings(spark, data_dir, counter_readings))
+
+
+def station_outages(spark, data_dir):
+    """When each bike-share station stood empty or full, from station polls read as a stream."""
+    from zonal.streaming import outages
+
+    return outages.station_outages(_readings(spark, data_dir, outages.station_readings))

@@ -7,10 +7,13 @@ lots of a sale are taken together.
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonal.functions.columns import district_from_commune
@@ -19,12 +22,19 @@ from zonal.session import materialize
 
 ACCESSORY_TYPE = "Dépendance"
 SALE_KEY = ("id_mutation", "date_mutation", "code_commune")
+#: What tells one home of a commune from another.
+HOME_COLUMNS = ("adresse_nom_voie", "type_local", "surface_reelle_bati", "nombre_pieces_principales")
 
 
 def whole_sale_prices(raw: DataFrame) -> DataFrame:
-    """Price per m² of every sale that consists of homes and their accessories only.
+    """Price per m² of every sale that consists of homes and their accessories only; see :func:`whole_sales`."""
+    return whole_sales(raw).drop("home")
+
+
+def whole_sales(raw: DataFrame) -> DataFrame:
+    """Price per m² of every sale that consists of homes and their accessories only, with one of its homes.
 
-    Repeated lines count once. A sale with any other kind of property, a home without a usable area or a price
+    ``home`` is what the source tells of the home: street, type, area and rooms. Repeated lines count once. A sale with any other kind of property, a home without a usable area or a price
     per m² outside the accepted range is left out whole.
     """
     kind, area = F.col("type_local"), F.col("surface_reelle_bati")
@@ -37,13 +47,53 @@ def whole_sale_prices(raw: DataFrame) -> DataFrame:
         F.count_if(~(home | accessory) | (home & ~usable)).alias("_unfit"),
         F.sum(F.when(home, area)).alias("surface"),
         F.max("valeur_fonciere").alias("valeur"),
+        F.max(F.when(home, F.struct(*HOME_COLUMNS))).alias("home"),
     )
     price = F.try_divide("valeur", "surface")
     return sales.where((F.col("nb_logements") > 0) & (F.col("_unfit") == 0) & (F.col("valeur") > 0)
                        & price.between(*PRICE_M2_BOUNDS)).select(
         "id_mutation", F.try_to_date("date_mutation", "yyyy-MM-dd").alias("date_mutation"), "code_commune",
         district_from_commune("code_commune").alias("arrondissement"),
-        "nb_logements", "nb_annexes", "surface", "valeur", price.alias("prix_m2"))
+        "nb_logements", "nb_annexes", "surface", "valeur", price.alias("prix_m2"), "home")
+
+
+def repeat_sales(sales: DataFrame) -> DataFrame:
+    """Successive sales of the same home in different years: ``first`` and ``then`` (years) and ``growth``, the log of the price ratio.
+
+    ``sales`` come from :func:`whole_sales`. There are no house numbers, so homes that agree in commune, street, type, area and
+    rooms count as one. Homes of which any of these is unknown, and sales of several homes, are left out.
+    """
+    known = sales.where((F.col("nb_logements") == 1) & F.concat(*(F.col(f"home.{c}").cast("string") for c in HOME_COLUMNS)).isNotNull())
+    before = lambda c: F.lag(c).over(Window.partitionBy("code_commune", "home").orderBy("date_mutation", "id_mutation"))
+    return known.select(
+        before(F.year("date_mutation")).alias("first"), F.year("date_mutation").alias("then"),
+        F.log(F.col("prix_m2") / before("prix_m2")).alias("growth")).where("first <> then")
+
+
+def home_price_index(sales: DataFrame) -> DataFrame:
+    """Yearly price index from homes sold more than once, 100 in the first year, so that a changing mix of homes doesn't move it.
+
+    The years' levels are those that fit the price changes of all pairs of sales best, by least squares. A year that
+    no chain of pairs links to the first one has no index.
+    """
+    pairs = repeat_sales(sales).groupBy("first", "then").agg(F.count("*").alias("n"), F.sum("growth").alias("growth")).collect()
+    years = sorted({y for p in pairs for y in (p["first"], p["then"])})  # one row for each two years, however many sales
+    at = {year: i for i, year in enumerate(years)}
+    links, growth = np.zeros((len(years), len(years))), np.zeros(len(years))
+    for p in pairs:
+        a, b = at[p["first"]], at[p["then"]]
+        links[[a, b], [b, a]] += p["n"]
+        growth[a] -= p["growth"]
+        growth[b] += p["growth"]
+    linked = [0] if years else []
+    for i in linked:
+        linked += [j for j in np.flatnonzero(links[i]).tolist() if j not in linked]
+    level, free = {0: 0.0}, linked[1:]
+    if free:
+        equations = np.diag(links.sum(axis=1)) - links
+        level |= zip(free, np.linalg.solve(equations[np.ix_(free, free)], growth[free]).tolist())
+    rows = [(year, int(links[i].sum()), 100 * math.exp(level[i]) if i in level else None) for year, i in at.items()]
+    return sales.sparkSession.createDataFrame(rows, "annee int, nb_paires long, indice double")
 
 
 #: What the price model knows of a sale beside its commune.

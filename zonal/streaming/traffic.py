@@ -8,6 +8,8 @@ polls, and polls landed twice, need no streaming state and change no result.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,12 +17,15 @@ from zonal.streaming.feeds import counter_readings
 from zonal.streaming.history import check_not_rewritten, read_polls_stream
 
 
-def run_readings(spark: SparkSession, source: str, table_path: str, checkpoint_path: str) -> DataFrame:
+def run_readings(
+    spark: SparkSession, source: str, table_path: str, checkpoint_path: str,
+    readings_of: Callable[[DataFrame], DataFrame] = counter_readings,
+) -> DataFrame:
     """Append the readings of all polls landed since the last run, then return the table of readings."""
     check_not_rewritten(spark, source, checkpoint_path)
-    readings = counter_readings(read_polls_stream(spark, source))
+    readings = readings_of(read_polls_stream(spark, source))
     query = (
-        readings.writeStream.format("parquet").outputMode("append").queryName("counter_readings")
+        readings.writeStream.format("parquet").outputMode("append").queryName(readings_of.__name__)
         .option("checkpointLocation", checkpoint_path).trigger(availableNow=True).start(table_path)
     )
     query.awaitTermination()
