@@ -337,6 +337,13 @@ def restaurant_type_counts(spark, data_dir):
     return analysis.restaurant_type_counts(_b(spark, data_dir).restaurants)
 
 
+def restaurant_quarters(spark, data_dir):
+    """Areas where restaurants and bars lie close together, whatever district they are in."""
+    from zonal.plans.quarters import restaurant_quarters as quarters
+
+    return quarters(_b(spark, data_dir).restaurants)
+
+
 def practitioner_profession_counts(spark, data_dir):
     """The ten most frequent professions among the city's practitioners."""
     return analysis.practitioner_profession_counts(RawTables(spark, data_dir).practitioners)
@@ -372,6 +379,14 @@ def block_choropleth(spark, data_dir):
     return analysis.block_choropleth(b.gold_blocks, b.blocks)
 
 
+def block_price_hotspots(spark, data_dir):
+    """Groups of neighbouring census blocks that are dearer or cheaper than chance would explain."""
+    from zonal.plans.hotspots import block_price_hotspots as hotspots
+
+    b = _b(spark, data_dir)
+    return hotspots(b.gold_blocks, b.blocks)
+
+
 def block_price_summary(spark, data_dir):
     """Blocks loaded, blocks with sales and the median of block medians."""
     return analysis.block_price_summary(_b(spark, data_dir).gold_blocks)
@@ -641,3 +656,19 @@ def station_outages(spark, data_dir):
     from zonal.streaming import outages
 
     return outages.station_outages(_readings(spark, data_dir, outages.station_readings))
+
+
+def unusual_traffic_hours(spark, data_dir):
+    """Hours in which a bicycle counter saw far more or fewer riders than is normal for that weekday and hour."""
+    from zonal.streaming.traffic import unusual_hours
+
+    return unusual_hours(counter_hourly_traffic(spark, data_dir))
+
+
+def bikes_and_traffic(spark, data_dir):
+    """Each bike-share reading next to the latest earlier count of the nearest bicycle counter."""
+    from zonal.streaming import feeds, outages, traffic
+
+    stations = _readings(spark, data_dir, outages.station_readings)
+    counters = feeds.counter_positions(RawTables(spark, data_dir).feed_polls)
+    return traffic.bikes_and_traffic(stations, counters, counter_hourly_traffic(spark, data_dir))
