@@ -620,6 +620,25 @@ def home_price_index(spark, data_dir):
     return whole_sales.home_price_index(whole_sales.whole_sales(RawTables(spark, data_dir).mutations))
 
 
+def price_medians_by_span(spark, data_dir):
+    """Median price per m² of each district for any span of months, from stored monthly summaries."""
+    from zonal.plans import price_spans
+    from zonal.plans.publish import output_dir
+    from zonal.sources.sinks import write_parquet
+
+    path = f"{output_dir(spark, data_dir)}/gold/monthly_prices"
+    write_parquet(price_spans.monthly_prices(_b(spark, data_dir).sales), path)
+    return price_spans.price_medians_by_span(spark.read.parquet(path))
+
+
+def social_housing_street_prices(spark, data_dir):
+    """What homes cost on the streets where social housing is financed."""
+    from zonal.plans.streets import social_housing_street_prices as street_prices
+
+    b = _b(spark, data_dir)
+    return street_prices(b.raw.social_programs, b.sales)
+
+
 def price_by_station_distance(spark, data_dir):
     """Median price per m² by distance to the nearest transit station."""
     stations = point_coordinates(RawTables(spark, data_dir).layer("transit_stations"))
