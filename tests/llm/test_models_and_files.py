@@ -128,6 +128,13 @@ def test_archives_round_trip(spark, tmp_path):
     assert warc.archive_pages(pages.limit(0), f"file://{tmp_path}").count() == 0
 
 
+def test_pages_without_an_id_are_reported(spark, tmp_path):
+    pages = spark.createDataFrame([(None, "u", "a"), (4, "u", "b" * 200), (5, "u", "b" * 200)], "page_id long, url string, html string")
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    got = {r["page_id"]: (r["payload_bytes"], r["record_type"], r["refers_to"]) for r in warc.archived_pages(spark, str(tmp_path)).collect()}
+    assert got == {None: (1, "response", None), 4: (200, "response", None), 5: (200, "revisit", 4)}
+
+
 def test_normalised_members_open_alone():
     records = [warc.warc_record(f"urn:page:{i}", "http://a/", b"p" * i, "d", None, "2020-01-01T00:00:00Z") for i in range(5)]
     out = io.BytesIO()

@@ -137,7 +137,7 @@ def score_toxicity(
     known = labels.where(learn_from if learn_from is not None else F.lit(True)).where(F.col(label).isNotNull())
     chosen = known.select(F.col(key).alias("k"), F.col(label).cast("int").alias("y")).orderBy(
         F.xxhash64("k"), "k").limit(most_documents)
-    taught = stored(keyed.join(chosen, "k"), "labelled")
+    taught = stored(keyed.join(F.broadcast(chosen), "k"), "labelled")  # at most most_documents ids and labels
     model = SentenceModel(telling_terms(taught))
 
     def described(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

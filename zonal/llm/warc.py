@@ -212,10 +212,13 @@ def archive_pages(pages: DataFrame, folder: str, key: str = "page_id", html: str
 
 
 def archived_pages(spark, data_dir: str) -> DataFrame:
-    """Archive every crawled page under the work folder and report what reading the archives back gives."""
+    """Archive every crawled page under the work folder and report what reading the archives back gives.
+
+    A page without an id is reported without one.
+    """
     folder = work_dir(spark, "zonal", "llm", "archives")
     folder = folder if "://" in folder or folder.startswith("file:") else f"file://{folder}"
-    number = lambda name: F.substring_index(name, ":", -1).cast("long")
+    number = lambda name: F.substring_index(name, ":", -1).try_cast("long")
     records = read_records(archive_pages(spark.read.parquet(f"{data_dir}/pages.parquet"), folder))
     return records.select(
         number("record").alias("page_id"), F.coalesce(F.octet_length("payload").cast("long"), "payload_bytes").alias("payload_bytes"),
