@@ -592,6 +592,14 @@ def cycle_routes(spark, data_dir):
     return routes(b.raw.layer("cycle_lanes"), b.zones)
 
 
+def health_access(spark, data_dir):
+    """Health practitioners within reach per 1,000 residents, by census block and profession."""
+    from zonal.plans.health import health_access as access
+
+    b = _b(spark, data_dir)
+    return access(b.health, b.raw.blocks, b.raw.population)
+
+
 def no2_exposed_share(spark, data_dir):
     """Residents above the NO2 reference value per year and district, in numbers and percent."""
     raw = RawTables(spark, data_dir)
