@@ -6,7 +6,7 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from zonal.operators.median import median_by
+from zonal.operators.median import grouped_medians, median_by
 
 
 def _python_medians(rows):
@@ -67,3 +67,20 @@ def test_median_of_many_values_equals_the_built_in_aggregate(spark):
     df = wide.union(skewed)
     got = {r.k: r.m for r in median_by(df, ["k"], {"m": "v"}).collect()}
     assert got == {r.k: r.m for r in df.groupBy("k").agg(F.median("v").alias("m")).collect()}
+
+
+def test_medians_and_other_aggregates_of_groups_with_and_without_values(spark):
+    rows = [(1, 2.0, 5), (1, 4.0, 6), (None, 3.0, 1), (2, None, 7), (2, None, 9)]
+    df = spark.createDataFrame(rows, "k int, v double, w int")
+    got = grouped_medians(df, ["k"], {"v_mid": "v", "w_mid": "w"}, [F.count("*").alias("n"), F.max("w").alias("top")])
+    assert got.columns == ["k", "n", "top", "v_mid", "w_mid"]
+    assert {tuple(r) for r in got.collect()} == {(1, 2, 6, 3.0, 5.5), (None, 1, 1, 3.0, 1.0), (2, 2, 9, None, 8.0)}
+    assert median_by(df.where("k = 9"), [], {"m": "v"}).first().m is None
+
+
+def test_input_is_read_twice_for_any_number_of_medians(spark, tmp_path):
+    spark.range(100).selectExpr("id % 3 as k", "id as v").write.parquet(f"{tmp_path}/t")
+    df = spark.read.parquet(f"{tmp_path}/t")
+    got = grouped_medians(df, ["k"], {"a": "v", "b": F.col("v") * 2}, [F.count("*").alias("n")])
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 2

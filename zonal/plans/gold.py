@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonal.functions.rounding import round_half_even
-from zonal.operators.median import median_by
+from zonal.operators.median import grouped_medians
 from zonal.operators.scoring import add_scores as add_weighted_scores
 from zonal.operators.spatial import ZoneGrid
 from zonal.session import materialize
@@ -55,11 +55,7 @@ def grouped_with_medians(
     if drop_null_keys:
         for k in keys:
             kept = kept.where(F.col(k).isNotNull())
-    groups = kept.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"), *aggs)
-    med = median_by(kept, keys, medians)
-    med = med.select(*[F.col(k).alias(f"_m_{k}") for k in keys], *[F.col(n) for n in medians])
-    on = [F.col(k).eqNullSafe(F.col(f"_m_{k}")) for k in keys]
-    return groups.join(med, on, "left").drop("_rows", *[f"_m_{k}" for k in keys])
+    return grouped_medians(kept, keys, medians, aggs)
 
 
 def gold_prices(sales: DataFrame, years: tuple[int, int] = CHANGE_YEARS) -> DataFrame:
