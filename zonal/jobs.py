@@ -428,6 +428,20 @@ def zone_geojson_export(spark, data_dir):
     return export(spark, data_dir)
 
 
+def map_layers_export(spark, data_dir):
+    """Every map layer as one GeoJSON document, and what each document holds."""
+    from zonal.plans.map_layers import map_layers_export as export
+
+    return export(spark, data_dir)
+
+
+def rejected_rows(spark, data_dir):
+    """Raw rows that cleaning drops, stored with the reason, and the share lost per source."""
+    from zonal.plans.rejections import rejected_rows as rejected
+
+    return rejected(spark, data_dir)
+
+
 def serving_export(spark, data_dir):
     """Replace the serving store's tables with the current build; returns their row counts."""
     from zonal.plans.publish import serving_export as export

@@ -163,13 +163,13 @@ def silver_blocks(raw: DataFrame, prefix: str = CITY_PREFIX) -> DataFrame:
 
 
 # --- located layers ------------------------------------------------------------------------
-def _fields(ddl: str) -> F.Column:
+def record_fields(ddl: str) -> F.Column:
     return F.from_json(F.col("fields"), ddl)
 
 
 def silver_green_spaces(raw: DataFrame, zones: ZoneGrid) -> DataFrame:
     """Each green space once per district its polygon touches, whole area each time."""
-    f = _fields(
+    f = record_fields(
         "nsq_espace_vert long, nom_ev string, type_ev string, categorie string, "
         "surface_totale_reelle double, ouvert_ferme string"
     )
@@ -204,7 +204,7 @@ def point_coordinates(raw: DataFrame) -> DataFrame:
 
 def silver_transit_stations(raw: DataFrame, zones: ZoneGrid) -> DataFrame:
     """Transit stations strictly inside a district, tagged with it."""
-    f = _fields("nom_gares string, mode string, res_com string")
+    f = record_fields("nom_gares string, mode string, res_com string")
     pts = point_coordinates(raw).select(
         "record_id", f["nom_gares"].alias("nom_station"), f["mode"].alias("mode"),
         f["res_com"].alias("ligne"), "longitude", "latitude",
@@ -215,7 +215,7 @@ def silver_transit_stations(raw: DataFrame, zones: ZoneGrid) -> DataFrame:
 
 def silver_bike_stations(raw: DataFrame, prefix: str = CITY_PREFIX) -> DataFrame:
     """Bike-share stations of the city's communes with their capacity (district attached later)."""
-    f = _fields(
+    f = record_fields(
         "stationcode string, name string, capacity string, nom_arrondissement_communes string, "
         "code_insee_commune string"
     )
@@ -267,7 +267,7 @@ def silver_monuments(raw: DataFrame, zones: ZoneGrid, department: str = CITY_PRE
     """Listed monuments of the department that have a position, tagged with their district."""
     ddl = ", ".join(f"{k} string" for k in [*MONUMENT_FIELDS, "Departement_format_numerique",
                                                 "coordonnees_au_format_WGS84"])
-    f = _fields(ddl)
+    f = record_fields(ddl)
     pos = f["coordonnees_au_format_WGS84"]
     lat, lon = lat_lon(pos)
     kept = raw.where((f["Departement_format_numerique"] == department) & pos.isNotNull()).select(
@@ -280,7 +280,7 @@ def silver_monuments(raw: DataFrame, zones: ZoneGrid, department: str = CITY_PRE
 
 def silver_restaurants(raw: DataFrame, zones: ZoneGrid) -> DataFrame:
     """Restaurants and bars strictly inside a district; name and cuisine where present."""
-    f = _fields("type string, name string, cuisine string")
+    f = record_fields("type string, name string, cuisine string")
     pts = point_coordinates(raw).select(
         "record_id", f["name"].alias("name"), f["type"].alias("type"), f["cuisine"].alias("cuisine"),
         "longitude", "latitude",
@@ -311,7 +311,7 @@ LANE_FIELDS = ("nom", "amenagement", "cote_amenagement", "sens", "coronapiste",
 
 def silver_cycle_lanes(raw: DataFrame, zones: ZoneGrid) -> DataFrame:
     """Each cycle-lane segment once per district its line touches; the source's district is ignored."""
-    f = _fields(", ".join(f"{k} string" for k in LANE_FIELDS))
+    f = record_fields(", ".join(f"{k} string" for k in LANE_FIELDS))
     lanes = raw.select("record_id", *[f[k].alias(k) for k in LANE_FIELDS],
                        geometry_from_geojson("geometry", expected="LineString").alias("geometry"))
     return zones.join_intersecting(lanes, "record_id", "geometry", "arrondissement").select(

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonal.functions.geometry import geometry_to_geojson
+from zonal.session import materialize
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -43,6 +44,21 @@ def write_geojson_features(df: DataFrame, path: str, geometry: str = "geometry")
     df.select(feature_column(df, geometry).alias("value")).write.mode("overwrite").text(path)
 
 
+def write_feature_collection(df: DataFrame, path: str, geometry: str = "geometry") -> None:
+    """One standard GeoJSON document: a feature collection in a single file inside the folder ``path``.
+
+    The features are made in parallel and stored first. One task then copies them into
+    the document, a line each, in an order that keeps the opening and closing lines in place.
+    """
+    features = materialize(df.select(
+        F.monotonically_increasing_id().alias("at"), feature_column(df, geometry).alias("value")))
+    first = features.select(F.min("at")).scalar()
+    listed = features.select("at", F.when(F.col("at") == first, F.col("value")).otherwise(F.concat(F.lit(","), "value")).alias("value"))
+    frame = df.sparkSession.createDataFrame(
+        [(-1, '{"type":"FeatureCollection","features":['), (2**63 - 1, "]}")], "at long, value string")
+    listed.union(frame).coalesce(1).sortWithinPartitions("at").select("value").write.mode("overwrite").text(path)
+
+
 def check_unique(df: DataFrame, key: str) -> None:
     """Fail when a key value occurs twice (the check aggregates; it collects at most one row)."""
     dup = df.groupBy(key).count().where(F.col("count") > 1).limit(1).collect()
