@@ -9,6 +9,8 @@ import pytest
 from tests.helpers import assert_same_rows
 from tests.test_traffic import metres
 from zonal.functions.geometry import geometry_from_geojson
+from zonal.operators.nearest import near_pairs
+from zonal.plans import quarters
 from zonal.plans.hotspots import block_price_hotspots
 from zonal.plans.quarters import restaurant_quarters
 
@@ -40,6 +42,33 @@ def test_quarters_equal_a_comparison_of_all_pairs(spark):
     assert restaurant_quarters(table.limit(0)).count() == 0
 
 
+def test_crowded_places_are_not_paired_with_each_other(spark, monkeypatch):
+    draw = random.Random(4)  # made up for the test: a crowd around one square
+    rows = [(i, 1, 2.35 + draw.random() * 0.003, 48.86 + draw.random() * 0.002) for i in range(1500)]
+    table = spark.createDataFrame(rows, "record_id long, arrondissement int, longitude double, latitude double")
+    found = []
+
+    def counted(*args, **options):
+        pairs = near_pairs(*args, **options)
+        found.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(quarters, "near_pairs", counted)
+    assert {(r.quartier, r.nb_restos) for r in restaurant_quarters(table).collect()} == {(0, 1500)}
+    assert found and sum(found) < 20 * len(rows)
+
+
+def test_crowds_that_only_just_touch_share_a_quarter(spark):
+    draw = random.Random(3)  # made up for the test: two crowds, one bar between them and one out of reach
+    crowd = lambda x: [(x + draw.random() * 0.0003, 48.86 + draw.random() * 0.0003) for _ in range(60)]
+    left, right = crowd(2.35), crowd(2.3514)
+    gap = min(metres(a, b) for a in left for b in right)
+    rows = [(i, 1, *p) for i, p in enumerate([*left, *right, (2.37, 48.86)])]
+    table = spark.createDataFrame(rows, "record_id long, arrondissement int, longitude double, latitude double")
+    for reach, expected in ((gap + 0.01, {(0, 120), (None, None)}), (gap - 0.01, {(0, 60), (60, 60), (None, None)})):
+        assert {(r.quartier, r.nb_restos) for r in restaurant_quarters(table, metres=reach).collect()} == expected
+
+
 def test_hotspots_equal_all_draws(spark):
     square = lambda x, y: [[(x, y), (x, y + 1), (x + 1, y + 1), (x + 1, y), (x, y)]]
     shapes = {f"b{x}{y}": square(x, y) for x in range(4) for y in range(4)}

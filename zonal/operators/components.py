@@ -5,22 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonal.session import materialize
+from zonal.llm.components import connected_components
 
 
 def connected_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """``nodes`` (``id``) with ``group``, the smallest id that a chain of ``links`` (``a``, ``b``) leads to.
 
-    In each round a node takes the smallest group among its neighbours' and then the group that this group's own node has
-    come to, so long chains shrink fast. Rounds are stored, and only minima per node are aggregated. Links work both ways.
+    Links work both ways; a node without any is a group of its own.
     """
-    both = materialize(links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
-    groups = materialize(nodes.select("id", F.col("id").alias("group")))
-    while True:
-        near = both.join(groups, F.col("b") == F.col("id")).groupBy("a").agg(F.min("group").alias("near"))
-        nearer = groups.join(near, F.col("id") == F.col("a"), "left").select("id", F.col("group").alias("old"), F.least("group", "near").alias("group"))
-        heads = nearer.select(F.col("id").alias("head"), F.col("group").alias("further"))
-        found = materialize(nearer.join(heads, F.col("group") == F.col("head"), "left").select("id", "old", F.least("group", "further").alias("group")))
-        groups = found.drop("old")
-        if found.where("old <> group").isEmpty():
-            return groups
+    roots = connected_components(links)
+    return nodes.join(roots, F.col("id") == F.col("node"), "left").select("id", F.coalesce("root", "id").alias("group"))
