@@ -1,16 +1,18 @@
 """Map layer documents are valid GeoJSON with every row; rejected and kept raw rows add up."""
 
+import itertools
 import json
 import os
 from pathlib import Path
 
+import pandas as pd
 import pytest
 
 from tests.conftest import data_root
 from zonal.plans.build import CityBuild
 from zonal.plans.map_layers import map_layers_export, read_features
 from zonal.plans.rejections import rejected_rows
-from zonal.sources.sinks import write_feature_collection
+from zonal.sources.sinks import _collection_lines, write_feature_collection
 from zonal.functions.geometry import make_point
 
 
@@ -32,6 +34,12 @@ def test_feature_collection_keeps_texts_nulls_and_repeated_rows(spark, tmp_path)
             assert sorted(got, key=str) == sorted([(a, None if x is None else (x, y)) for a, x, y in rows], key=str)
 
 
+def test_document_is_written_as_its_features_come():
+    endless = (pd.DataFrame({"value": [f'{{"n":{i}}}'] * (i % 2)}) for i in itertools.count())  # no task could hold them all
+    lines = itertools.chain.from_iterable(batch["value"] for batch in _collection_lines(endless))
+    assert list(itertools.islice(lines, 3)) == ['{"type":"FeatureCollection","features":[', '{"n":1}', ',{"n":3}']
+
+
 def test_report_describes_the_written_layers(spark, sf0001, tmp_path):
     report = map_layers_export(spark, sf0001, str(tmp_path)).collect()
     build = CityBuild(spark, sf0001)

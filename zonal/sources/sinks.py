@@ -5,8 +5,9 @@ Every writer replaces what was at the target (``mode('overwrite')``).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,19 +45,26 @@ def write_geojson_features(df: DataFrame, path: str, geometry: str = "geometry")
     df.select(feature_column(df, geometry).alias("value")).write.mode("overwrite").text(path)
 
 
+def _collection_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Lines of a feature collection, from the batches of its features."""
+    yield pd.DataFrame({"value": ['{"type":"FeatureCollection","features":[']})
+    first = True
+    for batch in batches:
+        lines = "," + batch["value"]
+        if first and len(lines):
+            lines.iloc[0], first = lines.iloc[0][1:], False
+        yield lines.to_frame()
+    yield pd.DataFrame({"value": ["]}"]})
+
+
 def write_feature_collection(df: DataFrame, path: str, geometry: str = "geometry") -> None:
     """One standard GeoJSON document: a feature collection in a single file inside the folder ``path``.
 
     The features are made in parallel and stored first. One task then copies them into
-    the document, a line each, in an order that keeps the opening and closing lines in place.
+    the document, a line each, as they come: it holds a batch of them at a time.
     """
-    features = materialize(df.select(
-        F.monotonically_increasing_id().alias("at"), feature_column(df, geometry).alias("value")))
-    first = features.select(F.min("at")).scalar()
-    listed = features.select("at", F.when(F.col("at") == first, F.col("value")).otherwise(F.concat(F.lit(","), "value")).alias("value"))
-    frame = df.sparkSession.createDataFrame(
-        [(-1, '{"type":"FeatureCollection","features":['), (2**63 - 1, "]}")], "at long, value string")
-    listed.union(frame).coalesce(1).sortWithinPartitions("at").select("value").write.mode("overwrite").text(path)
+    features = materialize(df.select(feature_column(df, geometry).alias("value")))
+    features.coalesce(1).mapInPandas(_collection_lines, "value string").write.mode("overwrite").text(path)
 
 
 def check_unique(df: DataFrame, key: str) -> None:
