@@ -162,6 +162,13 @@ def test_wrapped_licence_notices(spark):
     assert not any(rows[i] for i in range(5, len(texts)))
 
 
+def test_licence_model_learns_from_every_document(spark, monkeypatch):
+    seen, fit = [], licences.fit
+    monkeypatch.setattr(licences, "fit", lambda bodies: seen.append(bodies.count()) or fit(bodies))
+    texts = spark.range(2_500).selectExpr("id AS doc_id", "concat('plain words about number ', id) AS text")
+    assert licences.scan_licences(texts).where("size(licences) > 0").isEmpty() and seen == [2_500]
+
+
 def test_ordinary_paragraphs_may_speak_of_licences(spark):
     plain = ["The copyright office reserved a room.", "A fishing license", "Plants redistribute water.", "licensed", "x"]
     stated = ["Copyright 2024 B. Smith, all rights reserved", "// SPDX-License-Identifier: MIT", "It is licensed under the Apache terms."]

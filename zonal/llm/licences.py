@@ -150,41 +150,56 @@ def _closest(found: Column) -> Column:
     return F.aggregate(F.array_sort(found), F.slice(found, F.lit(1), F.lit(0)), add)
 
 
+def _stated(spark, body: Column, grams: Column) -> Column:
+    """Whether a paragraph with these grams shares three words in a row with a notice or holds a whole shorter one."""
+    known = notices(spark)
+    runs = [r["run"] for r in known.select(F.explode(_threes(F.col("notice"))).alias("run")).distinct().collect()]
+    long, short = ([r for r in runs if (r.count(" ") == 2) == three] for three in (True, False))
+    listed = lambda values: F.array(*map(F.lit, sorted(set(values))))
+    pairs = listed(pair for r in long for pair in (r.rsplit(" ", 1)[0], r.split(" ", 1)[1]))
+    # Three words in a row hold two pairs, so most paragraphs need no closer look.
+    near = F.when(F.size(F.array_intersect(grams, pairs)) > 1, F.arrays_overlap(_threes(body), listed(long))).otherwise(False)
+    return near | F.arrays_overlap(grams, listed(short))
+
+
 def ordinary(sample: DataFrame) -> DataFrame:
     """Paragraphs (body) that neither share three words in a row with a notice nor hold a whole shorter one."""
-    runs = notices(sample.sparkSession).select(F.explode(_threes(F.col("notice"))).alias("run")).distinct().collect()
-    long, short = ([r["run"] for r in runs if (r["run"].count(" ") == 2) == three] for three in (True, False))
-    shared = F.arrays_overlap(_threes(F.col("body")), F.array(*map(F.lit, long)))
-    return sample.where(~shared & ~F.arrays_overlap(_grams(F.col("body")), F.array(*map(F.lit, short))))
+    return sample.where(~_stated(sample.sparkSession, F.col("body"), _grams(F.col("body"))))
 
 
-def fit(sample: DataFrame, mistakes: float = 0.001) -> tuple[PipelineModel, float]:
+def fit(bodies: DataFrame, mistakes: float = 0.001, weight: float = 1_000.0) -> tuple[PipelineModel, float]:
     """Classifier of paragraphs, and the probability from which on a family is believed.
 
-    ``sample`` holds ordinary paragraphs (body); those that share three words in a
+    ``bodies`` holds ordinary paragraphs (body); those that share three words in a
     row with a notice, or hold a whole shorter notice, are set aside. Half of them teach the class "unknown"; of the
     other half at most a share of ``mistakes`` lies above the bound, which is at least 0.5.
-    Features are the words and word pairs of notices and near misses; ordinary paragraphs hold few of them.
+    Features are the words and word pairs of notices and near misses; ordinary paragraphs hold few of them,
+    and those that hold the same ones are counted and learned as one example. Together they weigh ``weight`` at most, so that a
+    large corpus doesn't drown the notices.
     """
-    spark = sample.sparkSession
+    spark = bodies.sparkSession
     known = notices(spark)
     families = [UNKNOWN, *NOTICES]
     label = F.array_position(F.array(*map(F.lit, families)), F.col("family")).cast("double") - 1
-    plain = stored(ordinary(sample).select(
-        _grams(F.col("body")).alias("grams"), F.pmod(F.xxhash64("body"), F.lit(2)).alias("half")), "ordinary-paragraphs")
     misses = spark.createDataFrame([(x,) for x in NEAR_MISSES], "body string").select(_grams(F.col("body")).alias("grams"))
-    examples = known.select("grams", label.alias("label"), F.lit(10.0).alias("weight")).unionByName(
-        misses.select("grams", F.lit(0.0).alias("label"), F.lit(10.0).alias("weight"))).unionByName(
-        plain.where("half = 0").select("grams", F.lit(0.0).alias("label"), F.lit(0.1).alias("weight")))
     vocabulary = [r["gram"] for r in known.select("grams").union(misses).select(
         F.explode("grams").alias("gram")).distinct().orderBy("gram").collect()]
+    held = F.array_sort(F.array_intersect(_grams(F.col("body")), F.array(*map(F.lit, vocabulary))))
+    plain = stored(bodies.select("body", held.alias("grams")).groupBy(
+        "grams", F.pmod(F.xxhash64("body"), F.lit(2)).alias("half"), _stated(spark, F.col("body"), F.col("grams")).alias("stated")).agg(
+        F.count("*").alias("n")), "ordinary-paragraphs").where("not stated")
+    taught = plain.where("half = 0")
+    each = min(0.1, weight / (taught.agg(F.sum("n")).first()[0] or 1))
+    examples = known.select("grams", label.alias("label"), F.lit(10.0).alias("weight")).unionByName(
+        misses.select("grams", F.lit(0.0).alias("label"), F.lit(10.0).alias("weight"))).unionByName(
+        taught.select("grams", F.lit(0.0).alias("label"), (each * F.col("n")).alias("weight")))
     vectors = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="grams", outputCol="features").setBinary(True)
     regression = LogisticRegression(family="multinomial", weightCol="weight", regParam=1e-3, maxIter=25)
-    ready = vectors.transform(examples).coalesce(4).cache()
+    ready = vectors.transform(examples).cache()
     model = PipelineModel([vectors, regression.fit(ready)])
     ready.unpersist()
-    bound = _predicted(model, plain.where("half = 1")).agg(
-        F.percentile_approx(F.when(F.col("family") == UNKNOWN, 0.0).otherwise(F.col("score")), 1 - mistakes, 10_000)).first()[0]
+    believed = F.when((F.col("family") != UNKNOWN) & (F.col("score") > 0.5), F.col("score")).otherwise(0.0)
+    bound = _predicted(model, plain.where("half = 1")).agg(F.percentile(believed, 1 - mistakes, F.col("n"))).first()[0]
     return model, max(0.5, bound or 0.0)
 
 
@@ -197,7 +212,7 @@ def _predicted(model: PipelineModel, grams: DataFrame) -> DataFrame:
 
 
 def scan_licences(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", sample_documents: int = 2_000, likeness: float = 0.6,
+    docs: DataFrame, key: str = "doc_id", text: str = "text", likeness: float = 0.6,
 ) -> DataFrame:
     """Return key and ``licences`` (paragraph, family, version, score, likeness) for every document.
 
@@ -206,7 +221,7 @@ def scan_licences(
     overlapping findings the one closest to a known notice counts. ``likeness`` is the largest share of a
     notice's words and word pairs, of those of its family, that the lines hold; below the
     given bound a prediction is dropped. The classifier learns ordinary language from
-    the paragraphs of ``sample_documents`` documents, taken by hash of the key.
+    the paragraphs of all documents.
 
     Documents without a licence, null and empty texts have an empty list. Rows that
     share a key share their findings. Other columns of ``docs`` play no part.
@@ -214,8 +229,7 @@ def scan_licences(
     docs = docs.select(key, text)
     templates = notices(docs.sparkSession).select("family", F.array_distinct("grams").alias("known"))
     telling = _telling_words([r["known"] for r in templates.collect()], likeness)
-    chosen = stored(docs.select(key).distinct().orderBy(F.xxhash64(key)).limit(sample_documents), "sample")
-    model, bound = fit(paragraphs(docs.join(F.broadcast(chosen), key, "left_semi"), key, text))
+    model, bound = fit(paragraphs(docs, key, text))
     likely = _predicted(model, passages(docs, key, text, telling).withColumn("grams", _grams(F.col("body")))).where(
         (F.col("family") != UNKNOWN) & (F.col("score") >= bound))
     common = F.size(F.array_intersect("grams", "known"))
