@@ -35,7 +35,7 @@ def test_feature_collection_keeps_texts_nulls_and_repeated_rows(spark, tmp_path)
 
 
 def test_document_is_written_as_its_features_come():
-    endless = (pd.DataFrame({"value": [f'{{"n":{i}}}'] * (i % 2)}) for i in itertools.count())  # no task could hold them all
+    endless = (pd.DataFrame({"value": [f'{{"n":{i}}}'] * (i % 2)}, dtype=object) for i in itertools.count())  # no task could hold them all
     lines = itertools.chain.from_iterable(batch["value"] for batch in _collection_lines(endless))
     assert list(itertools.islice(lines, 3)) == ['{"type":"FeatureCollection","features":[', '{"n":1}', ',{"n":3}']
 
