@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonal.llm.common import stored, words
+from zonal.llm.common import stored
 
 #: Word counts are kept for this many hash buckets, a table of fixed size whatever the vocabulary.
 BUCKETS = 1 << 16
@@ -20,12 +20,28 @@ BUCKETS = 1 << 16
 PARITY = ("even", "odd")
 #: Largest number of ids of lines or documents that are broadcast; more are joined by shuffle.
 BROADCAST_ROWS = 1_000_000
+#: Word sets that share a pair of rare words are a crowd if there are more of them than this.
+CROWD = 8
 
 
-def word_frequencies(docs: DataFrame, text: str) -> Column:
-    """An array that holds, for each hash bucket, a step from 0 to 127 for how often its words occur in all texts."""
-    bucket = F.hash("word").bitwiseAND(F.lit(BUCKETS - 1)).alias("bucket")
-    counts = docs.select(F.explode(words(F.lower(text))).alias("word")).groupBy(bucket).agg(F.count("*").alias("n"))
+def _broadcast_if_small(ids: DataFrame) -> DataFrame:
+    return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
+
+
+def _line_words(body: Column) -> Column:
+    """Words of a line as an array. Gaps other than spaces are rare, and splitting at a plain space is much faster."""
+    spaced = F.when(body.rlike(r"[\t-\r]"), F.regexp_replace(body, r"[\t-\r]", " ")).otherwise(body)
+    return F.array_remove(F.split(spaced, " "), "")
+
+
+def _bucket(word_hash: Column) -> Column:
+    return word_hash.bitwiseAND(F.lit(BUCKETS - 1)).cast("int")
+
+
+def word_frequencies(lines: DataFrame) -> Column:
+    """An array that holds, for each hash bucket, a step from 0 to 127 for how often its words occur in all lines."""
+    counts = lines.select(F.explode(_line_words(F.col("body"))).alias("word")).groupBy(
+        _bucket(F.xxhash64("word")).alias("bucket")).agg(F.count("*").alias("n"))
     steps = ["0"] * BUCKETS
     for r in counts.select("bucket", F.least(F.lit(127), F.floor(4 * F.log2("n"))).alias("step")).collect():
         steps[r["bucket"]] = str(r["step"])
@@ -43,10 +59,11 @@ def line_sets(lines: DataFrame, frequencies: Column) -> DataFrame:
 
     A token is a word's hash below its frequency step, so that sorted tokens run from rare to frequent.
     """
-    step = lambda w: F.shiftleft(F.get(frequencies, F.hash(w).bitwiseAND(F.lit(BUCKETS - 1))), 56)
-    token = lambda w: step(w).bitwiseOR(F.shiftrightunsigned(F.xxhash64(w), 8))
-    return lines.select("doc", "line", F.sort_array(F.array_distinct(
-        F.transform(words(F.col("body")), lambda w: token(w)))).alias("tokens"))
+    hashes = F.transform(_line_words(F.col("body")), lambda w: F.xxhash64(w))
+    # An array that cannot hold nulls is sorted much faster.
+    step = lambda h: F.coalesce(F.get(frequencies, _bucket(h)), F.lit(0).cast("long"))
+    token = lambda h: F.shiftleft(step(h), 56).bitwiseOR(F.shiftrightunsigned(h, 8))
+    return lines.select("doc", "line", F.sort_array(F.array_distinct(F.transform(hashes, token))).alias("tokens"))
 
 
 def _may_match(a: str, b: str, similarity: float) -> Column:
@@ -106,7 +123,7 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", sim
     Words are compared in lower case; lines without a word are left alone.
     """
     docs = docs.select(key, text)
-    frequencies = word_frequencies(docs, text)
+    frequencies = word_frequencies(split_lines(docs, key, text))
     tokens, n = F.col("tokens"), F.size("tokens")
     prefix = F.slice(tokens, F.lit(1), (n - F.ceil(similarity * n - 1e-9) + 1).cast("int"))
     lines = stored(line_sets(split_lines(docs, key, text), frequencies).select(
@@ -119,33 +136,35 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", sim
         F.min(F.struct("doc", "line")).alias("id"), F.first("prefix").alias("prefix")), "line-sets")
     check = lambda pairs: _verified(pairs, docs, key, text, frequencies, similarity)
 
-    # Most near copies resemble the first line that shares a pair of their rarest words. Finding those first
+    # A set that differs from this one has at least one word more or less, which is too much for the smallest sets.
+    near = sets.where(F.col("n") >= similarity * (F.col("n") + 1) - 1e-9)
+
+    # In a crowd that shares a pair of its rarest words, most near copies resemble the first line. Finding those first
     # keeps the full join from pairing all lines of a large group with each other.
     pair = lambda i: F.when(F.size("prefix") > i, F.xxhash64(F.get("prefix", F.lit(i)), F.get("prefix", F.lit(i + 1))))
-    rare = F.array_compact(F.array(*map(pair, range(4))))
-    keyed = sets.select("id", "n", *PARITY, F.explode(rare).alias("pair"))
-    leaders = keyed.groupBy("pair").agg(F.min(F.struct("id", "n", *PARITY)).alias("first"), F.count("*").alias("many")).where(
-        "many > 1").select("pair", "first.*")
+    rare = F.explode(F.array_compact(F.array(*map(pair, range(4))))).alias("pair")
+    crowds = stored(near.select(rare).groupBy("pair").agg(F.count("*").alias("many")).where(F.col("many") > CROWD).select("pair"), "crowds")
+    keyed = stored(near.select("id", "n", *PARITY, rare).join(_broadcast_if_small(crowds), "pair", "left_semi"), "crowded-lines")
+    leaders = keyed.groupBy("pair").agg(F.min(F.struct("id", "n", *PARITY)).alias("first")).select("pair", "first.*")
     led = leaders.alias("a").join(keyed.alias("b"), (F.col("a.pair") == F.col("b.pair")) & (F.col("a.id") < F.col("b.id")) & _may_match("a", "b", similarity))
     found = stored(check(led.select(F.col("a.id").alias("early"), F.col("b.id").alias("late"), _apart("a", "b").alias("apart"))), "led-lines")
 
-    # The longer line of a pair shares one of its whole prefix; the shorter one, one of a prefix that
-    # is as short as two lines of its own length would need.
-    meets = sets.join(found.withColumn("done", F.lit(True)), "id", "left").select(
+    # Both lines of a pair have their first common word so early that enough others can follow. Both sides of the
+    # join are the same rows, which are therefore shuffled once.
+    meets = near.join(_broadcast_if_small(found).withColumn("done", F.lit(True)), "id", "left").select(
         "id", "n", *PARITY, F.coalesce("done", F.lit(False)).alias("done"), F.posexplode("prefix").alias("at", "token"))
     n, m = F.col("a.n"), F.col("b.n")
     first_is_early = F.col("a.id") < F.col("b.id")
-    short = meets.where(F.col("at") <= F.col("n") - _shared(F.col("n"), F.col("n"), similarity))
-    joined = meets.alias("a").join(short.alias("b"), (
+    joined = meets.alias("a").join(meets.alias("b"), (
         (F.col("a.token") == F.col("b.token")) & ((n > m) | ((n == m) & first_is_early)) & _may_match("a", "b", similarity)
         & (F.least(n - F.col("a.at"), m - F.col("b.at")) >= _shared(n, m, similarity))
         & ~F.when(first_is_early, F.col("b.done")).otherwise(F.col("a.done"))))
     other = joined.select(F.least("a.id", "b.id").alias("early"), F.greatest("a.id", "b.id").alias("late"), _apart("a", "b").alias("apart"))
-    found = found.union(check(other)).withColumn("late", F.lit(True))
+    late = stored(found.union(check(other)), "late-lines")
 
-    late = sets.select(*same, "id").join(found, "id", "left")
-    return lines.select("doc", "line", *same).join(late, same).where(
-        F.col("late") | (F.struct("doc", "line") != F.col("id"))).select("doc", "line")
+    # What stays is the first line of each word set, unless it is late itself.
+    stays = sets.select("id", "set").join(_broadcast_if_small(late), "id", "left_anti").select("id.*", "set")
+    return lines.select("doc", "line", "set").join(stays, ["doc", "line", "set"], "left_anti").select("doc", "line")
 
 
 def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = 0.8) -> DataFrame:
