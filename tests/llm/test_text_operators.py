@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+import random
 import re
 import zlib
 from collections import Counter
@@ -110,6 +111,23 @@ def test_short_lines_are_removed_when_they_repeat(spark):
     assert rows == {0: texts[0], 1: "new text", 2: texts[2], 3: "one two three four", 4: "\none two three"}
 
 
+def shuffled_bytes(spark):
+    gateway = spark.sparkContext._gateway
+    stages = spark.sparkContext._jsc.sc().statusStore().stageList(
+        None, False, False, gateway.new_array(gateway.jvm.double, 0), gateway.jvm.java.util.ArrayList())
+    return sum(stages.apply(i).shuffleWriteBytes() for i in range(stages.size()))
+
+
+def test_finding_repeated_lines_shuffles_little(spark):
+    draw = random.Random(5)  # made up for the test: lines of 40 words, the last ones with one word changed
+    lines = [[f"word{int(draw.paretovariate(0.4)) % 50_000}" for _ in range(40)] for _ in range(20_000)]
+    lines += [["changed", *line[1:]] for line in lines[:100]]
+    texts = ["\n".join(map(" ".join, lines[i:i + 10])) for i in range(0, len(lines), 10)]
+    docs, before = documents(spark, texts), shuffled_bytes(spark)
+    assert line_dedup.repeated_lines(docs).count() >= 100
+    assert shuffled_bytes(spark) - before < 1.6 * sum(map(len, texts))
+
+
 @pytest.mark.parametrize("most_pattern_chars", [decontamination.MOST_PATTERN_CHARS, 2000])
 def test_contamination_matches_a_direct_search(spark, most_pattern_chars):
     questions = [phrase(i, 20) for i in range(5)] + ["Short QUESTION, here?", None, "", questions_tail := phrase(2, 20)]

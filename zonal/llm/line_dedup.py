@@ -20,8 +20,6 @@ BUCKETS = 1 << 16
 PARITY = ("even", "odd")
 #: Largest number of ids of lines or documents that are broadcast; more are joined by shuffle.
 BROADCAST_ROWS = 1_000_000
-#: Word sets that share a pair of rare words are a crowd if there are more of them than this.
-CROWD = 8
 
 
 def _broadcast_if_small(ids: DataFrame) -> DataFrame:
@@ -139,12 +137,12 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", sim
     # A set that differs from this one has at least one word more or less, which is too much for the smallest sets.
     near = sets.where(F.col("n") >= similarity * (F.col("n") + 1) - 1e-9)
 
-    # In a crowd that shares a pair of its rarest words, most near copies resemble the first line. Finding those first
+    # Most near copies resemble the first line that shares a pair of their rarest words. Finding those first
     # keeps the full join from pairing all lines of a large group with each other.
     pair = lambda i: F.when(F.size("prefix") > i, F.xxhash64(F.get("prefix", F.lit(i)), F.get("prefix", F.lit(i + 1))))
     rare = F.explode(F.array_compact(F.array(*map(pair, range(4))))).alias("pair")
-    crowds = stored(near.select(rare).groupBy("pair").agg(F.count("*").alias("many")).where(F.col("many") > CROWD).select("pair"), "crowds")
-    keyed = stored(near.select("id", "n", *PARITY, rare).join(_broadcast_if_small(crowds), "pair", "left_semi"), "crowded-lines")
+    common = stored(near.select(rare).groupBy("pair").agg(F.count("*").alias("many")).where("many > 1").select("pair"), "common-pairs")
+    keyed = stored(near.select("id", "n", *PARITY, rare).join(_broadcast_if_small(common), "pair", "left_semi"), "lines-with-common-pairs")
     leaders = keyed.groupBy("pair").agg(F.min(F.struct("id", "n", *PARITY)).alias("first")).select("pair", "first.*")
     led = leaders.alias("a").join(keyed.alias("b"), (F.col("a.pair") == F.col("b.pair")) & (F.col("a.id") < F.col("b.id")) & _may_match("a", "b", similarity))
     found = stored(check(led.select(F.col("a.id").alias("early"), F.col("b.id").alias("late"), _apart("a", "b").alias("apart"))), "led-lines")
